@@ -2,14 +2,19 @@
 
 import datetime as dt
 import json
+from collections.abc import Callable
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import schemas
+from wattledger.operators.hourly import add_local_calendar
 from wattledger.sources.datasets import INPUT_TABLES
 
 ARROW_TYPES = {
@@ -65,6 +70,12 @@ def frame(spark: SparkSession, rows: list[dict], columns=schemas.OBSERVATIONS) -
     return spark.createDataFrame(arrow_table(rows, columns))
 
 
+def wide_hours(spark: SparkSession, hours: list[tuple]) -> DataFrame:
+    """Pivoted hours from tuples of country, hour, actual and forecast."""
+    columns = {"country": "string", "hour_utc": "timestamp", "actual_mw": "double", "tso_forecast_mw": "double"}
+    return add_local_calendar(frame(spark, [dict(zip(columns, hour)) for hour in hours], columns))
+
+
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with instants in UTC."""
     table = _plain((df.select(*columns) if columns else df).toArrow())
@@ -72,6 +83,24 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True):
+    """Expect the block to be stopped just before a call of the method whose arguments satisfy ``when``."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments):
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(*arguments)
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 class Dataset:
     """A dataset folder, with its tables registered in an in-process DuckDB."""
 

@@ -49,7 +49,7 @@ def correct_bias(accuracy: DataFrame, weight: float = 0.1, known_after_days: int
         "correction_mw", F.zeroifnull(F.last("level_mw").over(known))
     )
     return (
-        errors.join(levels, day, "left")
+        errors.join(levels, day)
         .groupBy(day)
         .agg(
             *(F.max(c).alias(c) for c in ("hours", "bias_mw", "level_mw", "correction_mw")),

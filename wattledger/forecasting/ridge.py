@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.domain import COUNTRY, MIN_TRAIN_MONTHS
-from wattledger.forecasting.features import DAY_AHEAD_FEATURES, TARGET, feature_matrix
+from wattledger.forecasting.features import DAY_AHEAD_FEATURES, TARGET
+from wattledger.forecasting.tasks import feature_matrix, predict_in_groups
 from wattledger.operators.scoring import add_month_start
 from wattledger.session import checkpointed
 
@@ -58,8 +59,7 @@ def backtest_ridge(
         products = _products(_design(month.sort_by("hour_utc"), features))
         return month.select(FOLD).slice(0, 1).append_column("products", pa.array([products.ravel()]))
 
-    def predict_month(month: pa.Table, history: pa.Table) -> pa.Table:
-        month = month.sort_by("hour_utc")
+    def predict_month(month: pa.Table, history: pa.Table) -> list[np.ndarray]:
         design = _design(month, features)
         products = np.reshape(history["products"][0].as_py(), (design.shape[1], -1))
         steps = month["date_local"].to_numpy() if refit == "day" else np.zeros(len(month))
@@ -68,8 +68,7 @@ def backtest_ridge(
             now = steps == step
             predicted[now], train_rows[now] = _predict(design[now], products, penalty), products[0, 0]
             products += _products(design[now])
-        month = month.append_column("train_rows", pa.array(train_rows))
-        return month.append_column("model_mw", pa.array(predicted, mask=np.isnan(predicted)))
+        return [train_rows, predicted]
 
     rows = add_month_start(table)
     months = rows.groupBy(*FOLD).applyInArrow(
@@ -83,5 +82,5 @@ def backtest_ridge(
         .select(*FOLD, F.expr(total).alias("products"))
     )
     tested = rows.join(histories, list(FOLD), "left_semi")
-    schema = tested.schema.toNullable().add("train_rows", "long").add("model_mw", "double")
-    return tested.groupBy(*FOLD).cogroup(histories.groupBy(*FOLD)).applyInArrow(predict_month, schema)
+    outputs = {"train_rows": "long", "model_mw": "double"}
+    return predict_in_groups(tested, histories, FOLD, predict_month, outputs)

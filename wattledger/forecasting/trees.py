@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wattledger.forecasting.boosting import Tree, TreeSettings, apply_trees, fit_trees
-from wattledger.forecasting.features import TARGET, feature_matrix
+from wattledger.forecasting.features import TARGET
+from wattledger.forecasting.tasks import feature_matrix, predict_in_groups
 from wattledger.session import parallelism, scratch_folder
 
 MAX_TASK_ROWS = 500_000
@@ -73,16 +74,12 @@ def apply_models(
     The rows of a key meet their model in one task, so this is for a month or a day at a time.
     """
 
-    def predict(group: pa.Table, model: pa.Table) -> pa.Table:
-        if len(model) == 0 or len(group) == 0:
-            return group.append_column(output, pa.nulls(len(group), pa.float64()))
+    def predict(group: pa.Table, model: pa.Table) -> list[np.ndarray]:
         model = model.sort_by("tree_no")
         trees = [Tree(*arrays) for arrays in zip(*(model[name].to_numpy() for name in Tree._fields))]
-        inputs = feature_matrix(group, model["features"][0].as_py())
-        return group.append_column(output, pa.array(apply_trees(trees, inputs)))
+        return [apply_trees(trees, feature_matrix(group, model["features"][0].as_py()))]
 
-    schema = rows.schema.toNullable().add(output, "double")
-    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(predict, schema)
+    return predict_in_groups(rows, models, keys, predict, {output: "double"})
 
 
 def rank_features(models: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,6 +25,7 @@ from wattledger.functions.clock import (
 from wattledger.functions.values import finite, freshness_status
 from wattledger.operators.sequences import compare_with_previous
 from wattledger.operators.versions import select_series
+from wattledger.session import checkpointed
 
 # 2^14 sketch registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -78,7 +79,7 @@ def _count_and_span() -> list:
 
 def find_unusual_units(observations: DataFrame) -> DataFrame:
     """Rows whose unit is missing, or is not the one that their series mostly has."""
-    by_unit = observations.groupBy(*FEED, "series_id", "unit").agg(*_count_and_span())
+    by_unit = checkpointed(observations.groupBy(*FEED, "series_id", "unit").agg(*_count_and_span()))
     usual = (
         by_unit.where("unit is not null")
         .groupBy("series_id", "unit")

@@ -201,6 +201,8 @@ group by country, ingested_at, available_at"""
 MODEL_STATUSES = f"""
 with failed as (
     select distinct country, model, check_name, severity from ({FAILING_ROWS})
+    qualify check_name not like 'unique%'
+        or count(*) over (partition by country, model, check_name, bad_value) > 1
     union select country, 'hourly', 'no_missing_hours', 'warn' from ({MISSING_HOURS})),
 sizes as (
     select country, 'staged' as model, count(*) as size from ({STAGED_LOAD}) group by 1

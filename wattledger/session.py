@@ -15,6 +15,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def build_session(name: str = "wattledger", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. The master comes from ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return tune(running)
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
