@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wattledger.plans import features, ingestion, layers, models, quality, reports, revisions, warehouse
+from wattledger.session import broadcast_if_small
 
 
 def executed_plan(df) -> str:
@@ -37,6 +38,15 @@ def test_the_unit_audit_works_from_its_saved_counts_alone(spark, sample):
     assert "FileScan" not in executed_plan(quality.unit_audit(spark, sample.folder))
 
 
+def test_a_table_is_broadcast_only_below_its_counted_limit(spark):
+    def first_plan(max_rows):
+        joined = spark.range(10**6).join(broadcast_if_small(spark.range(10), max_rows), "id")
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    assert "Broadcast" in first_plan(10)
+    assert "Broadcast" not in first_plan(9)
+
+
 def test_a_body_is_parsed_once(spark, sample):
     assert executed_plan(ingestion.batch_profile(spark, sample.folder)).count("parseJson") == 1
 
@@ -52,6 +62,7 @@ def test_a_body_is_parsed_once(spark, sample):
         quality.definition_mismatch,
         quality.outage_spans,
         reports.segment_report,
+        reports.warm_headline,
         revisions.settlement_time,
     ],
     ids=lambda query: query.__name__,

@@ -19,7 +19,8 @@ from wattledger.jobs.forecast import (
     run_backtest,
     train_models,
 )
-from wattledger.jobs.ingest import LoadError, backfill, ingest_range
+from wattledger.jobs.ingest import LoadError, backfill
+from wattledger.jobs.requests import ingest_range
 from wattledger.operators.audits import check_freshness
 from wattledger.operators.hourly import pivot_actual_forecast
 from wattledger.operators.scoring import report_backtest
@@ -156,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)
 
     option = command("freshness", _freshness)
-    option("--now", type=dt.datetime.fromisoformat, help="judge as of this instant")
+    option("--now", type=dt.datetime.fromisoformat, help="the present, for a result that repeats")
 
     option = command("backtest", _backtest)
     option("--country", action="append", help="may be repeated; all countries by default")

@@ -1,12 +1,13 @@
 """Model input for hours that have not happened yet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.domain import COUNTRY, COUNTRY_HOUR
+from wattledger.forecasting.features import LAG_FEATURES
 from wattledger.functions.clock import plus_hours, whole_units_between
 from wattledger.operators.hourly import add_local_calendar
-from wattledger.operators.lags import LAG_DAYS, add_day_features, add_lags
+from wattledger.operators.lags import LAG_DAYS, WEEK_HOURS, add_day_features, seasonal_lags
 
 HORIZON_HOURS = 24
 
@@ -37,11 +38,13 @@ def coming_hours(wide: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
         .groupBy(*COUNTRY_HOUR, "horizon_hours", "last_mw")
         .agg(*(F.max(load).alias(load) for load in ("actual_mw", "tso_forecast_mw")))
     )
-    bridged = {lag: F.coalesce(lag, *SUBSTITUTES) for lag in ("lag_2d", "lag_7d", "lag_14d")}
+    # Only two weeks and a day of each country are left here.
+    window = Window.partitionBy(*COUNTRY).orderBy("horizon_hours")
+    week_mean = F.avg("actual_mw").over(window.rangeBetween(-23 - WEEK_HOURS, -24))
     return (
-        add_lags(hours, mode="time", min_hours=1)
+        hours.withColumns({**seasonal_lags(window, "time"), "lag_7d_mean": week_mean})
         .where("horizon_hours > 0")
-        .withColumns({**bridged, "lag_7d_mean": F.coalesce("lag_7d_mean", "last_mw")})
+        .withColumns({lag: F.coalesce(lag, *SUBSTITUTES) for lag in LAG_FEATURES})
         .transform(add_local_calendar)
         .transform(add_day_features)
     )

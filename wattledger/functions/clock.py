@@ -106,4 +106,6 @@ def parse_instant(text: Column) -> Column:
     ending = F.when(text.substr(17, 1) == ":", "Z").otherwise(":00Z")
     wall_clock = F.concat(F.left(text, F.length(text) - suffix), ending).try_cast("timestamp")
     micros = F.unix_micros(wall_clock) - F.coalesce(offset_minutes, F.lit(0)) * MINUTE
-    return F.when(text.rlike(ISO_TIMESTAMP), F.timestamp_micros(micros))
+    # The usual form, with seconds and an offset, is one that Spark's own cast reads directly.
+    directly = F.when(text.substr(20, 1).isin("+", "-", "Z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TIMESTAMP), F.coalesce(directly, F.timestamp_micros(micros)))

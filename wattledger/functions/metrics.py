@@ -42,6 +42,6 @@ def error_metrics(
 
 
 def approx_quantiles(column: str, shares: Mapping[str, float]) -> list[Column]:
-    """Named quantiles from one mergeable sketch. Each is a value of the group, off by 0.1% in rank at most."""
+    """Named quantiles from one mergeable sketch: values of the group, within 0.1% of their rank."""
     sketch = F.percentile_approx(column, list(shares.values()), accuracy=1000)
     return [sketch[index].alias(name) for index, name in enumerate(shares)]

@@ -2,17 +2,19 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.domain import (
     ACCEPTED_INTERVALS,
     ACTUALS_FEED,
+    COUNTRY_HOUR,
     FEED,
     FRESHNESS_ERROR_HOURS,
     FRESHNESS_WARN_HOURS,
     READING,
     SERIES,
+    SERIES_TYPES,
 )
 from wattledger.functions.clock import (
     MINUTE,
@@ -25,7 +27,7 @@ from wattledger.functions.clock import (
 from wattledger.functions.values import finite, freshness_status
 from wattledger.operators.sequences import compare_with_previous
 from wattledger.operators.versions import select_series
-from wattledger.session import checkpointed
+from wattledger.session import broadcast_if_small, checkpointed
 
 # 2^14 sketch registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -52,24 +54,35 @@ def check_freshness(
 
 
 def find_grain_duplicates(observations: DataFrame) -> DataFrame:
-    """Readings that one fetch stored several times: retries if they agree, conflicts if not."""
-    grain = (*FEED, "series_id", "ts_utc", "ingested_at")
-    return (
-        observations.groupBy(*grain, finite("value").alias("value"))
-        .count()
-        .groupBy(*grain)
+    """Readings that one fetch stored several times: retries if they agree, conflicts if not.
+
+    Distinct values are counted only where the least and the greatest differ, which is rare.
+    """
+    grain = [*FEED, "series_id", "ts_utc", "ingested_at"]
+    rows = observations.select(*grain, finite("value").alias("value"))
+    repeated = checkpointed(
+        rows.groupBy(grain)
         .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("distinct_values"),
+            F.count("*").alias("copies"),
+            F.expr("max(int(value is null)) as nulls"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            (F.count("*") > 1).alias("is_conflict"),
         )
         .where("copies > 1")
     )
+    disagreeing = broadcast_if_small(repeated.where("min_value < max_value").select(grain))
+    numbers = rows.dropna().join(disagreeing, grain, "left_semi").distinct().groupBy(grain).count()
+    return repeated.join(numbers, grain, "left").selectExpr(
+        *grain,
+        "copies",
+        "nvl(count, int(min_value is not null)) + nulls as distinct_values",
+        "min_value",
+        "max_value",
+        "distinct_values > 1 as is_conflict",
+    )
 
 
-def _count_and_span() -> list:
+def _count_and_span() -> list[Column]:
     return [
         F.count("*").alias("row_count"),
         F.min("ts_utc").alias("first_ts"),
@@ -174,3 +187,24 @@ def estimate_redundancy(observations: DataFrame) -> DataFrame:
         )
         .withColumn("copies_per_reading", F.expr("row_count / readings"))
     )
+
+
+def reconcile_sources(hourly: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
+    """How closely each other source of load follows the actuals, before anyone relies on it.
+
+    Hourly means are compared, as the sources need not share an interval.
+    """
+    actual = F.max(F.expr("if(series_type = 'actual', load_mw, null)"))
+    return (
+        hourly.withColumn("actual_mw", actual.over(Window.partitionBy(*COUNTRY_HOUR)))
+        .where(~F.col("series_type").isin(*SERIES_TYPES.values()))
+        .withColumn("gap", F.expr("load_mw - actual_mw"))
+        .groupBy("country", F.col("series_type").alias("source"))
+        .agg(
+            F.count("gap").alias("shared_hours"),
+            F.count_if(F.abs("gap") * 100 <= F.abs("actual_mw") * tolerance_pct).alias("agreeing_hours"),
+            (F.count("load_mw") - F.count("gap")).alias("extra_hours"),
+            F.avg("gap").alias("mean_gap_mw"),
+            F.max(F.abs("gap")).alias("max_abs_gap_mw"),
+        )
+    )

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.domain import DEFAULT_ZONE, SERIES_HOUR
 from wattledger.functions.clock import local_date
 from wattledger.functions.easter import easter_sunday
 from wattledger.operators.hourly import add_local_calendar
+from wattledger.session import broadcast_if_small, checkpointed, known_time_zones
 
 SPECIAL_DAY_FLAGS = (
     "is_holiday",
@@ -70,7 +71,7 @@ def flag_special_days(rows: DataFrame, holidays: Holidays = GERMANY) -> DataFram
         f"int({holidays.include('date_local', 'easter')}) as is_holiday",
         f"if(is_holiday = 0 and {holidays.include('neighbour', 'easter')}, 1, 0) as is_bridge_day",
         f"int(datediff(date_local, easter) in {EASTER_PERIOD}) as is_easter_period",
-        "int(dayofyear(date_add(date_local, 8)) <= 9) as is_christmas_period",
+        "int(100 * month(date_local) + day(date_local) not between 102 and 1223) as is_christmas_period",
         "is_holiday | is_bridge_day | is_easter_period | is_christmas_period as is_special_day",
     )
     return flagged.drop("easter", "neighbour")
@@ -123,27 +124,23 @@ def add_bridge_days(calendar: DataFrame) -> DataFrame:
 
 def flag_holidays(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``is_holiday`` and ``is_bridge_day`` by each row's ``calendar_name`` and ``date_local``."""
-    flagged = rows.join(add_bridge_days(calendar), ["calendar_name", "date_local"], "left")
+    days = broadcast_if_small(checkpointed(add_bridge_days(calendar)))
+    flagged = rows.join(days, ["calendar_name", "date_local"], "left")
     return flagged.fillna(0, ["is_holiday", "is_bridge_day"])
 
 
-def _is_zone_name(spark: SparkSession, name: str) -> Column:
-    """Whether a text is an IANA zone that Spark knows. Offsets and abbreviations are not."""
-    zones = spark._jvm.java.lang.String.join(",", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
-    return (F.find_in_set(name, F.lit(zones)) > 0) & ~F.col(name).startswith("SystemV/")
-
-
 def localize(
     hourly: DataFrame, zones: DataFrame, calendar: DataFrame, default_zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Give hourly load the clock and holidays of each country's own place.
 
-    A country is looked up by its code, the text before any hyphen.
+    A country is looked up by its code, the text before any hyphen. Without a known zone it gets the default.
     """
-    usable_zone = F.when(_is_zone_name(zones.sparkSession, "time_zone"), F.col("time_zone"))
+    is_known = F.find_in_set("time_zone", F.lit(",".join(known_time_zones(zones.sparkSession)))) > 0
+    places = broadcast_if_small(zones.withColumn("time_zone", F.when(is_known, F.col("time_zone"))))
     placed = (
         hourly.selectExpr(*SERIES_HOUR, "load_mw", "substring_index(country, '-', 1) as country_code")
-        .join(zones.withColumn("time_zone", usable_zone), "country_code", "left")
+        .join(places, "country_code", "left")
         .fillna({"time_zone": default_zone})
     )
     return flag_holidays(add_local_calendar(placed, zone=F.col("time_zone")), calendar).select(

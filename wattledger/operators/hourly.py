@@ -93,27 +93,40 @@ def hourly_means(observations: DataFrame) -> DataFrame:
     return resample_hourly(latest_values(observations, carry=["unit"]), keys, "value")
 
 
-def _of(series_type: str, column: str, aggregate: str = "max") -> Column:
-    return F.expr(f"{aggregate}(if(series_type = '{series_type}', {column}, null))")
+def _of(series_type: str, aggregate: str) -> Column:
+    return F.expr(f"{aggregate} filter (where series_type = '{series_type}')")
 
 
-def align_actual_forecast(hourly: DataFrame) -> DataFrame:
-    """The hours that have both an actual and a forecast row, even if a load is null.
+def _pair_loads(rows: DataFrame, ts: str, zone: str, forecast: str, *also: Column) -> DataFrame:
+    """Each hour's mean actual and forecast load. One pass does the work of a self-join.
 
-    One pass over the table does the work of joining it to itself.
+    ``rows`` are hourly rows or, with ``ts="ts_utc"``, readings, which saves resampling them first.
     """
-    from_actual = (*LOCAL_CALENDAR, "is_complete_hour")
-    return (
-        hourly.groupBy(*COUNTRY_HOUR)
-        .agg(
-            _of("actual", "load_mw").alias("actual_mw"),
-            _of("forecast", "load_mw").alias("forecast_mw"),
-            *(_of("actual", column).alias(column) for column in from_actual),
-            (_of("actual", "true") & _of("forecast", "true")).alias("has_both"),
-        )
-        .where("has_both")
-        .drop("has_both")
+    hour = "hour_utc" if ts == "hour_utc" else hour_start(ts).alias("hour_utc")
+    pairs = rows.groupBy(*COUNTRY, hour).agg(
+        _of("actual", "avg(load_mw)").alias("actual_mw"),
+        _of("forecast", "avg(load_mw)").alias(forecast),
+        *also,
     )
+    measures = pairs.columns[len(COUNTRY_HOUR) :]
+    # Like a join, this drops null keys. Saying so here keeps later joins from adding the filter to just
+    # one of two branches, which could then no longer share their scan.
+    keyed = pairs.where("country is not null and hour_utc is not null")
+    return add_local_calendar(keyed, zone=zone).select(*COUNTRY_HOUR, *LOCAL_CALENDAR, *measures)
+
+
+def pivot_actual_forecast(rows: DataFrame, ts: str = "hour_utc", zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One row for each hour that has an actual load, a forecast load or both."""
+    pairs = _pair_loads(rows, ts, zone, "tso_forecast_mw")
+    return pairs.where("actual_mw is not null or tso_forecast_mw is not null")
+
+
+def align_actual_forecast(
+    rows: DataFrame, *also: Column, ts: str = "hour_utc", zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """The hours that have both an actual and a forecast row, even if a load is null."""
+    has_both = F.expr("any(series_type = 'actual') and any(series_type = 'forecast') as has_both")
+    return _pair_loads(rows, ts, zone, "forecast_mw", has_both, *also).where("has_both").drop("has_both")
 
 
 def add_forecast_errors(
@@ -130,28 +143,16 @@ def add_forecast_errors(
     )
 
 
-def forecast_accuracy(hourly: DataFrame) -> DataFrame:
-    """The accuracy table: the operator's error in every hour."""
+def forecast_accuracy(hourly: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The accuracy table: the operator's error in every hour. Completeness is that of the actual."""
+    is_complete = _of("actual", "max(is_complete_hour)").alias("is_complete_hour")
     return (
-        add_forecast_errors(align_actual_forecast(hourly))
+        add_forecast_errors(align_actual_forecast(hourly, is_complete, zone=zone))
         .withColumn("accuracy_key", surrogate_key(COUNTRY, "hour_utc"))
         .select(*schemas.FORECAST_ACCURACY)
     )
 
 
-def pivot_actual_forecast(hourly: DataFrame) -> DataFrame:
-    """One row for each hour that has an actual load, a forecast load or both."""
-    return (
-        hourly.groupBy(*COUNTRY_HOUR)
-        .agg(
-            *(F.max(column).alias(column) for column in LOCAL_CALENDAR),
-            _of("actual", "load_mw", "avg").alias("actual_mw"),
-            _of("forecast", "load_mw", "avg").alias("tso_forecast_mw"),
-        )
-        .where("actual_mw is not null or tso_forecast_mw is not null")
-    )
-
-
 def local_day_totals(hourly: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Energy, peak and base load of each local day. An hour's mean in MW is its energy in MWh."""
     day_length = local_day_hours("date_local", zone)

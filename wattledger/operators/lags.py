@@ -42,30 +42,52 @@ def _segmented(wide: DataFrame, mode: LagMode, reach: int) -> tuple[DataFrame, W
     return into_segments(placed, reach, SEGMENT_HOURS), window
 
 
-def seasonal_lag(window: WindowSpec, days: int, value: str = "actual_mw") -> Column:
-    """The value 24 positions back for each day; null if nothing is there."""
-    return F.max(value).over(window.rangeBetween(-24 * days, -24 * days))
+def look_back(column: str, positions: int, window: WindowSpec, mode: LagMode) -> Column:
+    """The value so many positions back; null if nothing is there."""
+    if mode == "rows":
+        return F.lag(column, positions).over(window)
+    return F.first(column).over(window.rangeBetween(-positions, -positions))
 
 
-def add_lags(
-    wide: DataFrame, mode: LagMode = "rows", mean_offset: int = 24, min_hours: int = WEEK_HOURS
-) -> DataFrame:
+def seasonal_lags(window: WindowSpec, mode: LagMode) -> dict[str, Column]:
+    return {f"lag_{days}d": look_back("actual_mw", 24 * days, window, mode) for days in LAG_DAYS}
+
+
+def trailing_mean(rows: DataFrame, window: WindowSpec, mode: LagMode, offset: int) -> DataFrame:
+    """Add the number of actuals in the week that ends ``offset`` back, and their mean if none is missing.
+
+    Spark sums a sliding frame anew for every row, so the week is put together from seven daily sums. A
+    difference of running sums would be cheaper still, but one huge value would blur all later means.
+    """
+
+    def actuals_until(back: int) -> Column:
+        return F.count("actual_mw").over(window.rangeBetween(Window.unboundedPreceding, -back))
+
+    summed = rows.withColumns(
+        {
+            "day_sum": F.sum("actual_mw").over(window.rangeBetween(-23, 0)),
+            "window_hours": actuals_until(offset) - actuals_until(offset + WEEK_HOURS),
+        }
+    )
+    week_sum = sum(look_back("day_sum", offset + back, window, mode) for back in range(0, WEEK_HOURS, 24))
+    mean = F.when(F.col("window_hours") == WEEK_HOURS, week_sum / WEEK_HOURS)
+    return summed.withColumn("lag_7d_mean", mean).drop("day_sum")
+
+
+def add_lags(wide: DataFrame, mode: LagMode = "rows", mean_offset: int = 24) -> DataFrame:
     """Add the seasonal lags, and the mean of the week that ends ``mean_offset`` hours back.
 
     In ``rows`` mode a day is 24 rows, so a missing hour shifts the lags; in ``time`` mode it is 24
-    elapsed hours. The mean needs ``min_hours`` values, and ``window_hours`` says how many it had. An
-    offset of 48 keeps yesterday's unsettled load out of it.
+    elapsed hours. An offset of 48 keeps yesterday's unsettled load out of the mean.
     """
     reach = max(24 * max(LAG_DAYS), mean_offset + WEEK_HOURS - 1)
     segments, window = _segmented(wide, mode, reach)
-    week = window.rangeBetween(1 - mean_offset - WEEK_HOURS, -mean_offset)
-    hours = F.count("actual_mw").over(week)
-    history = {
-        **{f"lag_{days}d": seasonal_lag(window, days) for days in LAG_DAYS},
-        "window_hours": hours,
-        "lag_7d_mean": F.when(hours >= min_hours, F.sum("actual_mw").over(week) / hours),
-    }
-    return segments.withColumns(history).where("is_own").select(*wide.columns, *history)
+    return (
+        trailing_mean(segments, window, mode, mean_offset)
+        .withColumns(seasonal_lags(window, mode))
+        .where("is_own")
+        .select(*wide.columns, *LAG_COLUMNS, "window_hours", "lag_7d_mean")
+    )
 
 
 def drop_incomplete_history(rows: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From landed responses to raw rows: parse, judge, fingerprint and flatten.
+"""From landed responses to raw rows: parse, validate, fingerprint and flatten.
 
 A body is parsed once, into a variant, and every later step reads that.
 """
@@ -20,6 +20,13 @@ SAMPLE_SIZE = 200
 SAMPLE_ORDER = ("source", "ts_utc", "series_id", "country", "ingested_at", "value", "unit")
 
 
+def one_per_response(payloads: DataFrame) -> DataFrame:
+    """Collapse redeliveries, which are copies of one row, and count them as ``deliveries``."""
+    others = (F.first(c).alias(c) for c in payloads.columns if c != "payload_id")
+    identified = payloads.where("payload_id is not null or raise_error('a response has no payload_id')")
+    return identified.groupBy("payload_id").agg(*others, F.count("*").alias("deliveries"))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add to each response its header fields, its ``records`` and, if it cannot load, a ``reason``.
 
@@ -104,8 +111,9 @@ def _rejection_reason() -> Column:
 
 
 def _is_no_number(text: Column) -> Column:
+    """Null for a null. A number too large for a double reads as the word Infinity, yet is one."""
     overflowed = text.isin("Infinity", "-Infinity") & ~F.col("body").contains("Infinity")
-    return ~text.rlike(JSON_NUMBER) & ~overflowed
+    return F.when(~text.rlike(JSON_NUMBER), ~overflowed)
 
 
 def flatten_payloads(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -132,9 +140,13 @@ def flatten_payloads(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return entries.selectExpr(*(f"{resolved.get(c, c)} as {c}" for c in schemas.OBSERVATIONS), *carry)
 
 
-def written_date() -> Column:
-    """The local date of a raw row, as the feed wrote it."""
-    return F.expr("date(left(ts_local, 10))")
+def within_dates(parsed: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Keep only the records whose local date, as the feed wrote it, lies from ``start`` to ``end``."""
+
+    def is_inside(record: Column) -> Column:
+        return record["timestamp"].substr(1, 10).try_cast("date").between(start, end)
+
+    return parsed.withColumn("records", F.filter("records", is_inside))
 
 
 def enforce_raw_schema(rows: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def exclude_warmup(scored: DataFrame, months: int = WARMUP_MONTHS) -> DataFrame:
     """Drop each country's first predicted months, for any report that should be warm only."""
     keys = [*COUNTRY, "month_start"]
     numbered = scored.select(keys).distinct().withColumn("ordinal", month_ordinal())
-    return scored.join(numbered.where(F.col("ordinal") >= months), keys, "left_semi")
+    return scored.join(numbered.where(F.col("ordinal") < months), keys, "left_anti")
 
 
 def headline_deltas(scored: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def waiting_times(revisions: DataFrame, percent: int = 95) -> DataFrame:
     )
 
 
-def judge_finality(
+def assess_finality(
     days: DataFrame, revisions: DataFrame, now: dt.datetime, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Whether each day has outlasted its country's waiting time, and how often that was too short.
@@ -114,12 +114,13 @@ def judge_finality(
         add_final_at(revisions.withColumn("date_local", local_date("ts_utc", zone)))
         .where("revised_at > final_at")
         .groupBy(*day)
-        .count()
+        .agg(F.count("*").alias("late_revisions"))
     )
     return (
         add_final_at(days)
         .join(late, day, "left")
-        .select(*day, "wait_hours", "final_at", status.alias("status"), F.expr("nvl(count, 0) late_revisions"))
+        .fillna({"late_revisions": 0})
+        .select(*day, "wait_hours", "final_at", status.alias("status"), "late_revisions")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger import schemas
-from wattledger.domain import READING, REVISION_TOLERANCE_MW, SERIES_TYPES
+from wattledger.domain import READING, REVISION_TOLERANCE_MW, SERIES, SERIES_TYPES
 from wattledger.functions.clock import epoch_period, instant, whole_units_between
 from wattledger.functions.values import finite, surrogate_key
 from wattledger.operators.sequences import (
@@ -43,12 +43,8 @@ def label_series_type(rows: DataFrame, labels: Mapping[str, str] = SERIES_TYPES)
 
 
 def load_versions(observations: DataFrame, labels: Mapping[str, str] = SERIES_TYPES) -> DataFrame:
-    """Every version of every load reading."""
-    return label_series_type(select_series(observations), labels).select(
-        *READING,
-        finite("value").alias("load_mw"),
-        *(column for column in VERSION_ORDER if column != "load_mw"),
-    )
+    """Every version of every load reading, with its ``series_type`` and its value as ``load_mw``."""
+    return label_series_type(select_series(observations), labels).withColumn("load_mw", finite("value"))
 
 
 def latest_version(
@@ -61,7 +57,7 @@ def latest_version(
 def latest_load(observations: DataFrame) -> DataFrame:
     """The latest load of each reading, without the text columns that hourly work never reads."""
     versions = load_versions(observations).select(*READING, *INTERVAL_ORDER)
-    return latest_version(versions, order=INTERVAL_ORDER)
+    return latest_version(versions, order=INTERVAL_ORDER).drop("payload_sha256")
 
 
 def latest_values(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -74,15 +70,12 @@ def latest_values(observations: DataFrame, carry: Sequence[str] = ()) -> DataFra
 
 
 def add_observation_key(readings: DataFrame) -> DataFrame:
-    key = surrogate_key(("country", "series_type"), "ts_utc", with_minutes=True)
-    return readings.withColumn("observation_key", key)
+    return readings.withColumn("observation_key", surrogate_key(SERIES, "ts_utc", with_minutes=True))
 
 
-def staged_load(
-    observations: DataFrame, columns: Sequence[str] = tuple(schemas.STAGED_LOAD)
-) -> DataFrame:
+def staged_load(observations: DataFrame) -> DataFrame:
     """The staging layer: one row for each load reading, in its latest version."""
-    return add_observation_key(latest_version(load_versions(observations))).select(*columns)
+    return add_observation_key(latest_version(load_versions(observations))).select(*schemas.STAGED_LOAD)
 
 
 def latest_load_where(condition: Column | None = None) -> Column:

@@ -1,6 +1,9 @@
 """DuckDB SQL for the ingestion queries."""
 
-TIMESTAMP = r"(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d(?::[0-5]\d(?:\.\d+)?)?)(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?"
+TIMESTAMP = (
+    r"(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d(?::[0-5]\d(?:\.\d+)?)?)"
+    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?"
+)
 NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 
 
@@ -72,6 +75,10 @@ LANDED_ROWS = f"""
 select * exclude (payload_id, request_id, deliveries, delivery)
 from (select *, unnest(range(deliveries)) as delivery from ({RESPONSE_ROWS}))"""
 
+LANDED_READINGS = f"select country, source, ts_utc, series_id, value, unit, ingested_at from ({LANDED_ROWS})"
+LANDED_ACTUALS = f"{LANDED_READINGS} where source = 'public_power'"
+LANDED_FORECASTS = f"{LANDED_READINGS} where source = 'public_power_forecast'"
+
 REQUESTED_ROWS = f"""
 select r.* from ({RESPONSE_ROWS}) r join ingest_requests using (request_id)
 where source in ('public_power', 'public_power_forecast')

@@ -4,7 +4,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators.hourly import forecast_accuracy, hourly_load, pivot_actual_forecast
+from wattledger.operators.hourly import (
+    add_forecast_errors,
+    align_actual_forecast,
+    forecast_accuracy,
+    hourly_load,
+    pivot_actual_forecast,
+)
 from wattledger.operators.lags import feature_table
 from wattledger.operators.payloads import flatten_payloads, parse_payloads
 from wattledger.operators.scoring import score_predictions
@@ -44,8 +50,13 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_accuracy(hourly(spark, data_dir))
 
 
+def errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy table without its key and completeness, which need the hourly table."""
+    return add_forecast_errors(align_actual_forecast(readings(spark, data_dir), ts="ts_utc"))
+
+
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pivot_actual_forecast(hourly(spark, data_dir))
+    return pivot_actual_forecast(readings(spark, data_dir), ts="ts_utc")
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

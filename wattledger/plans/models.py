@@ -105,12 +105,12 @@ def advantage_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """90% bands for the operator's error, learned from earlier months, and how often they held."""
-    return uncertainty.learn_error_bands(layers.accuracy(spark, data_dir))
+    return uncertainty.learn_error_bands(layers.errors(spark, data_dir))
 
 
 def smoothed_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's drifting bias, and what removing it day by day would have gained."""
-    return corrections.correct_bias(layers.accuracy(spark, data_dir))
+    return corrections.correct_bias(layers.errors(spark, data_dir))
 
 
 def forecast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def forecast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line from each operator's forecast to actual load that dead meters cannot drag away."""
-    return fit_huber_lines(layers.accuracy(spark, data_dir))
+    return fit_huber_lines(layers.errors(spark, data_dir))
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.jobs.build import report_quality
 from wattledger.operators import audits, checks, components, gaps
 from wattledger.operators.hourly import forecast_accuracy, hourly_load
-from wattledger.operators.versions import staged_load
+from wattledger.operators.versions import add_observation_key, latest_load
 from wattledger.plans import layers
-from wattledger.session import scratch_folder
+from wattledger.session import checkpointed, scratch_folder
 from wattledger.sources.datasets import read_observations
 from wattledger.sources.tables import store
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All layers by name. Those that both checks and later layers read are computed once."""
     raw = read_observations(spark, data_dir)
-    staged = staged_load(raw)
-    hourly = hourly_load(staged)
+    staged = checkpointed(add_observation_key(latest_load(raw)))
+    hourly = checkpointed(hourly_load(staged))
     return {"raw": raw, "staged": staged, "hourly": hourly, "accuracy": forecast_accuracy(hourly)}
 
 
@@ -77,6 +78,16 @@ def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.find_outages(layers.hourly(spark, data_dir))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loader runs that would cover every outage: one for each country and range of local dates."""
+    return gaps.plan_refetches(outage_spans(spark, data_dir))
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well load from any other source agrees with the actuals, and how many gaps it could fill."""
+    return audits.reconcile_sources(layers.hourly(spark, data_dir))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load series' span, and how much of it is present and complete."""
     return gaps.series_bounds(layers.hourly(spark, data_dir))

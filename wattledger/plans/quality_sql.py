@@ -37,6 +37,31 @@ from (
     from ({HOUR_SPINE}) where load_mw is null)
 group by country, series_type, run"""
 
+REFETCH_RANGES = f"""
+with outages as (from ({OUTAGES}) where series_type in ('actual', 'forecast')),
+dates as (
+    select distinct country, unnest(generate_series(refetch_start, refetch_end, interval 1 day))::date as d
+    from outages),
+ranges as (
+    select country, min(d) as start_date, max(d) as end_date
+    from (select *, d - (row_number() over (partition by country order by d))::int as run from dates)
+    group by country, run)
+select ranges.*, count(*) as outages, sum(absent_hours + empty_hours)::bigint as lost_hours
+from ranges join outages
+    on outages.country = ranges.country and refetch_start between start_date and end_date
+group by all"""
+
+SOURCE_AGREEMENT = f"""
+with hours as ({HOURLY_LOAD})
+select country, series_type as source, count(load_mw - actual_mw) as shared_hours,
+    count(*) filter (abs(load_mw - actual_mw) * 100 <= abs(actual_mw)) as agreeing_hours,
+    count(load_mw) filter (actual_mw is null) as extra_hours,
+    avg(load_mw - actual_mw) as mean_gap_mw, max(abs(load_mw - actual_mw)) as max_abs_gap_mw
+from hours
+left join (select country, hour_utc, load_mw as actual_mw from hours where series_type = 'actual')
+    using (country, hour_utc)
+where series_type not in ('actual', 'forecast') group by all"""
+
 COVERAGE = f"""
 select country, series_type, min(hour_utc) as first_hour, max(hour_utc) as last_hour,
     {hours_from("first_hour", "last_hour")}::bigint + 1 as span_hours, count(*) as present_hours,

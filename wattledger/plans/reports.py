@@ -20,43 +20,43 @@ CHART_END = dt.date(2025, 4, 25)
 
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MAPE and bias of each operator's day-ahead forecast over its whole history."""
-    return baseline.forecast_metrics(layers.accuracy(spark, data_dir))
+    return baseline.forecast_metrics(layers.errors(spark, data_dir))
 
 
 def operator_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong the operator's forecast is at each local hour of the day."""
-    return baseline.forecast_metrics(layers.accuracy(spark, data_dir), by=["hour_of_day_local"])
+    return baseline.forecast_metrics(layers.errors(spark, data_dir), by=["hour_of_day_local"])
 
 
 def operator_error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's error in each calendar month, beside the month's special days."""
-    return baseline.metrics_by_season(layers.accuracy(spark, data_dir))
+    return baseline.metrics_by_season(layers.errors(spark, data_dir))
 
 
 def error_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real error apart from a smaller denominator, on weekends and on special days."""
-    return baseline.compare_day_types(layers.accuracy(spark, data_dir))
+    return baseline.compare_day_types(layers.errors(spark, data_dir))
 
 
 def worst_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The days on which each operator's forecast was worst."""
-    return baseline.rank_worst_days(layers.accuracy(spark, data_dir), count)
+    return baseline.rank_worst_days(layers.errors(spark, data_dir), count)
 
 
 def solar_error_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether solar output explains the operator's error, hour by hour."""
     solar = hourly_components(read_observations(spark, data_dir), ["solar"])
-    return baseline.correlate_with_solar(layers.accuracy(spark, data_dir), solar)
+    return baseline.correlate_with_solar(layers.errors(spark, data_dir), solar)
 
 
 def rolling_operator_error(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """The operator's error in a moving window, to spot a forecast that is degrading."""
-    return baseline.rolling_metrics(layers.accuracy(spark, data_dir), days)
+    return baseline.rolling_metrics(layers.errors(spark, data_dir), days)
 
 
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the operator's error at each local hour, from a quantile sketch."""
-    return baseline.estimate_error_quantiles(layers.accuracy(spark, data_dir))
+    return baseline.estimate_error_quantiles(layers.errors(spark, data_dir))
 
 
 def seasonal_naive_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,11 @@ def special_days_in_range(
     return scoring.list_special_days(layers.scored(spark, data_dir), start, end)
 
 
+def warm_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's error and its margin over the operator once its cold-start months are over."""
+    return scoring.headline_deltas(scoring.exclude_warmup(layers.scored(spark, data_dir)))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the scored hours, rebuild the dashboard's views from them, and return its headline."""
     folder = scratch_folder(spark, "dashboard")

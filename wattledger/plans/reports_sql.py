@@ -132,6 +132,8 @@ from (
         timezone('UTC', max(hour_utc))::date as last_date, {BOTH_SCORES}
     from ({SCORED_HOURS}) group by all)"""
 
+WARM_HEADLINE = HEADLINE.replace(SCORED_HOURS, f"from ({NUMBERED_HOURS}) where month_ordinal >= 2")
+
 CHARTED_HOURS = f"""
 select * from ({SCORED_HOURS})
 where timezone('UTC', hour_utc)::date between date '2025-04-15' and date '2025-04-25'"""

@@ -45,7 +45,7 @@ def day_finality(spark: SparkSession, data_dir: str, now: dt.datetime = layers.R
     actual = "series_type = 'actual'"
     days = local_day_totals(layers.hourly(spark, data_dir).where(actual))
     revisions = versions.find_revisions(layers.versions(spark, data_dir).where(actual))
-    return settling.judge_finality(days, checkpointed(revisions), now)
+    return settling.assess_finality(days, checkpointed(revisions), now)
 
 
 def first_release_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def pick(columns: Columns, *names: str) -> Columns:
+    return {name: columns[name] for name in names}
+
+
 OBSERVATIONS = {
     "country": "string",
     "bidding_zone": "string",
@@ -106,7 +110,10 @@ STAGED_LOAD = {
 }
 
 # Stored latest versions keep their digest, which settles ties with versions that arrive later.
-LATEST_LOAD = {**STAGED_LOAD, "payload_sha256": "string"}
+LATEST_LOAD = {
+    **{name: kind for name, kind in STAGED_LOAD.items() if name != "observation_key"},
+    "payload_sha256": "string",
+}
 
 HOURLY_LOAD = {
     "load_hour_key": "string",

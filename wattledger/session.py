@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MAX_BROADCAST_ROWS = 500_000
+MIN_CLUSTER_TASKS = 2000
 
 
 def build_session(name: str = "wattledger", settings: dict[str, str] | None = None) -> SparkSession:
@@ -20,6 +22,9 @@ def build_session(name: str = "wattledger", settings: dict[str, str] | None = No
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A job has hundreds of generated classes. Evicted ones would be compiled and warmed up again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
@@ -31,13 +36,20 @@ def tune(spark: SparkSession) -> SparkSession:
 
     They affect speed only, never a result.
     """
+    # A cluster may still be waiting for most of its executors.
+    tasks = 2 * parallelism(spark) if _is_local(spark) else max(2 * parallelism(spark), MIN_CLUSTER_TASKS)
     defaults = {
+        "spark.sql.shuffle.partitions": str(tasks),
         # Sorted series compress to a few bytes a row, so a megabyte is already worth a task.
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-        # List day folders in one wave of tasks rather than one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        # For the same reason file sizes say little about row counts. Joins go by measured sizes only.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # List day folders in a few tasks rather than one task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
         # Unlike the legacy encoding, this one has statistics that time filters can skip by.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
@@ -51,12 +63,22 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def known_time_zones(spark: SparkSession) -> list[str]:
+    """The IANA zone names that Spark can convert to."""
+    names = spark._jvm.java.lang.String.join(" ", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
+    return [name for name in names.split() if not name.startswith("SystemV/")] + ["EST", "HST", "MST"]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wattledger-")
     if context.getCheckpointDir() is None:
@@ -84,6 +106,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if a count proves it small, and otherwise leave it to a shuffle.
+
+    This spares the other side of a join its shuffle, which adaptive execution learns too late to do.
+    """
+    return df.hint("broadcast") if df.count() <= max_rows else df
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's stragglers leave no core idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

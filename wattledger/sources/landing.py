@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger import schemas
 from wattledger.domain import ACTUALS_FEED, FORECAST_FEED
-from wattledger.operators.payloads import flatten_payloads, parse_payloads, written_date
+from wattledger.operators.payloads import flatten_payloads, parse_payloads, within_dates
 from wattledger.sources.datasets import only_countries, spread
 from wattledger.sources.tables import writer
 
@@ -31,17 +31,13 @@ def read_feed(
     path: str,
     source: str,
     countries: Sequence[str] | None = None,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
+    start: dt.date = dt.date.min,
+    end: dt.date = dt.date.max,
 ) -> DataFrame:
     """One feed's landed readings, for local dates from ``start`` to ``end`` inclusive."""
     responses = only_countries(read_landed(spark, path), countries).where(F.col("source") == source)
-    rows = flatten_payloads(parse_payloads(responses))
-    if start is not None:
-        rows = rows.where(written_date() >= start)
-    if end is not None:
-        rows = rows.where(written_date() <= end)
-    return rows
+    dates = (F.to_date(F.lit(date.isoformat())) for date in (start, end))
+    return flatten_payloads(within_dates(parse_payloads(responses), *dates))
 
 
 def read_actuals(spark: SparkSession, path: str, **selection) -> DataFrame:

@@ -5,6 +5,7 @@ A table has one writer at a time.
 
 import datetime as dt
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -28,13 +29,24 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Data files, partition folders, and the markers and working folders of a commit.
+SPARK_OUTPUT = re.compile(r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*")
+
 
 def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).options(**NO_CHECKSUM_FILES)
 
 
+def _refuse_foreign_folder(spark: SparkSession, path: str) -> None:
+    """An overwrite clears the whole folder, so a mistyped path must not reach it."""
+    foreign = [name for name in Location(spark, path).names() if not SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is no table and is not replaced")
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet result at ``path`` and return it as stored."""
+    _refuse_foreign_folder(rows.sparkSession, path)
     sized = rows.hint("rebalance", *partition_by)
     writer(sized, "overwrite").option("partitionOverwriteMode", "static").parquet(
         path, partitionBy=list(partition_by)
@@ -171,6 +183,7 @@ class Table:
         self._writer(rows, "overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
 
     def _overwrite_all(self, rows: DataFrame) -> None:
+        _refuse_foreign_folder(self.spark, self.path)
         self._overwrite(rows, "static")
         if self.partitioning and not Location(self.spark, self.path).holds("*=*"):
             self._write_empty_partition(dt.date(1970, 1, 1))

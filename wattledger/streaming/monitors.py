@@ -53,7 +53,7 @@ RESIDUAL_ALERTS = {
 class SettledHours:
     """Keeps hourly actuals as of a settling period, and sets later versions aside in ``late``.
 
-    A watermark would drop such versions unseen, and would judge them by their arrival. Here lateness
+    A watermark would drop such versions unseen, and would go by their arrival. Here lateness
     is a property of the row.
     """
 
@@ -62,7 +62,7 @@ class SettledHours:
     def __init__(self, warehouse: Warehouse, settling_hours: int = SETTLING_HOURS):
         self.spark = warehouse.spark
         self.settling_hours = settling_hours
-        columns = {name: schemas.LATEST_LOAD[name] for name in (*INSTANT, *VALUE_ORDER)}
+        columns = schemas.pick(schemas.LATEST_LOAD, *INSTANT, *VALUE_ORDER)
         self.on_time = warehouse.table("settled_readings", columns, "ts_utc")
         self.late = warehouse.table("late_versions", columns, "ts_utc")
         self.hours = warehouse.table("settled_hours", SETTLED_HOURS, "hour_utc")
