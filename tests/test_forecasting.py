@@ -10,7 +10,7 @@ from wattledger.forecasting import backtests, trees
 from wattledger.forecasting.boosting import TreeSettings, apply_trees, fit_trees
 from wattledger.forecasting.features import DAY_AHEAD_FEATURES
 from wattledger.forecasting.outlook import coming_hours
-from wattledger.forecasting.pooled import backtest_pooled
+from wattledger.forecasting.pooled import backtest_pooled, fit_predict
 from wattledger.forecasting.ridge import backtest_ridge
 from wattledger.forecasting.weather import measure_weather
 from wattledger.jobs import forecast
@@ -114,16 +114,17 @@ def test_a_fold_without_training_rows_predicts_null(features, kind):
     ]
 
 
-def test_a_model_too_large_for_a_task_is_trained_across_the_cluster(features):
-    train, test = (features.where(f"date_local {side} '2025-04-10'") for side in ("<", ">="))
-    settings = TreeSettings(trees=6, learning_rate=0.5)
-    models_by_country = checkpointed(
-        trees.fit_models(train, ["country"], DAY_AHEAD_FEATURES, settings, max_task_rows=1000)
-    )
-    assert tuples(models_by_country.groupBy("country").count()) == [("new", 6), ("old", 6)]
-    predicted = trees.apply_models(models_by_country, test.where("country = 'old'"), ["country"])
-    assert predicted.selectExpr("avg(abs(model_mw / actual_mw - 1))").first()[0] < 0.05
-    shares = trees.rank_features(models_by_country, ["country"]).groupBy("country").sum("gain_share")
+def test_a_model_too_large_for_a_task_is_trained_by_mllib_and_predicts_as_mllib_does(features):
+    settings = TreeSettings(trees=4, learning_rate=0.5, row_share=1)
+    train = features.where("date_local >= '2025-02-01'")
+    fitted = checkpointed(trees.fit_models(train, ["country"], DAY_AHEAD_FEATURES, settings, max_task_rows=1000))
+    assert tuples(fitted.groupBy("country").count()) == [("new", 4), ("old", 4)]
+
+    large = train.where("country = 'old'")
+    ours = trees.apply_models(fitted, large, ["country"], output="prediction")
+    theirs = fit_predict(large, large, trees.mllib_trees(settings))
+    assert_same_table(ours.select("hour_utc", "prediction"), theirs.select("hour_utc", "prediction"))
+    shares = trees.rank_features(fitted, ["country"]).groupBy("country").sum("gain_share")
     assert [share for _, share in tuples(shares)] == pytest.approx([1, 1])
 
 

@@ -21,7 +21,7 @@ from wattledger.forecasting.tasks import feature_matrix, predict_in_groups
 from wattledger.session import parallelism, scratch_folder
 
 MAX_TASK_ROWS = 500_000
-TASKS_PER_CORE = 8
+TASKS_PER_CORE = 32
 
 TREE_COLUMNS = (
     "features array<string>, tree_no bigint, feature array<bigint>, threshold array<double>, "
@@ -59,10 +59,11 @@ def fit_models(
         return pa.table(columns)
 
     # Fitting costs far more than its bytes suggest, so the task count must not be left to them alone.
+    # Ranges give each task the same number of rows, where hashes would give some several models.
     spark = rows.sparkSession
     tasks = max(TASKS_PER_CORE * parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, {TREE_COLUMNS}"
-    in_tasks = rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(fit, schema)
+    in_tasks = rows.repartitionByRange(tasks, *keys).groupBy(*keys).applyInArrow(fit, schema)
     return reduce(DataFrame.unionByName, across_cluster, in_tasks)
 
 

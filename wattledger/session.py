@@ -48,6 +48,7 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List day folders in a few tasks rather than one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
         # Unlike the legacy encoding, this one has statistics that time filters can skip by.

@@ -6,16 +6,18 @@ A table has one writer at a time.
 import datetime as dt
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import utc_date
 from wattledger.schemas import Columns, ddl
+from wattledger.session import broadcast_if_small
 from wattledger.sources.files import Location, OwnedFolder
 
 Period = Literal["day", "month"]
@@ -34,7 +36,12 @@ SPARK_OUTPUT = re.compile(r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|__magic.
 
 
 def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode(mode).options(**NO_CHECKSUM_FILES)
+    """A writer with a working folder of its own.
+
+    Writes to one path normally share it, so the next one would commit the finished tasks of a killed one.
+    """
+    own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+    return rows.write.mode(mode).options(**NO_CHECKSUM_FILES, **own_attempt)
 
 
 def _refuse_foreign_folder(spark: SparkSession, path: str) -> None:
@@ -73,6 +80,8 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
+    """A folder of Parquet files with declared columns. Within a file, rows are sorted by ``cluster_by``."""
+
     spark: SparkSession
     path: str
     columns: Columns
@@ -84,11 +93,11 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions. A table that was never written has none."""
-        rows = self._scan_stored()
+        rows = self._scan_stored(partitions)
         for entry in self._unfinished_rewrites():
             replaced = _partitions_in(entry)
             untouched = F.lit(False) if replaced is None else ~self.partitioning.among(replaced)
-            rows = rows.where(untouched).unionByName(self._scan(f"{entry.uri}/rows"))
+            rows = rows.where(untouched).unionByName(self._scan_journal(entry))
         if partitions is not None:
             rows = rows.where(self.partitioning.among(partitions))
         return rows.selectExpr(*self.columns)
@@ -101,7 +110,7 @@ class Table:
         return sorted(row[0] for row in dates.collect())
 
     def append(self, rows: DataFrame) -> None:
-        self._finish_rewrites()
+        self._prepare_partial_write()
         self._writer(rows, "append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -115,7 +124,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Rebuild the partitions that ``rows`` fall in, and leave the others alone."""
-        self._finish_rewrites()
+        self._prepare_partial_write()
         self._overwrite(rows, "dynamic")
 
     def rewrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
@@ -125,7 +134,7 @@ class Table:
         that exist nowhere else. They therefore go to a journal beside the table first. Until the
         overwrite is through, ``read`` takes them from there, and the next write completes it.
         """
-        self._finish_rewrites()
+        self._prepare_partial_write()
         entry = OwnedFolder(self.spark, f"{self.path}.journal/{uuid.uuid4().hex}")
         writer(self._conform(rows), "error").parquet(f"{entry.uri}/rows")
         (entry / "partitions.json").write_text(json.dumps(partitions, default=str))
@@ -136,7 +145,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same keys, which include the time."""
         partitions = self.partitions_of(rows)
-        kept = self.read(partitions).join(rows, list(keys), "left_anti")
+        kept = self.read(partitions).join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
         self.rewrite(kept.unionByName(rows.selectExpr(*self.columns)), partitions)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Partitions:
@@ -156,11 +165,20 @@ class Table:
     def _stored_columns(self) -> Columns:
         return {**self.columns, **({self.partitioning.name: "date"} if self.partitioning else {})}
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self._stored_columns())).parquet(path)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(ddl(self._stored_columns()))
 
-    def _scan_stored(self) -> DataFrame:
-        return self._scan(self.path) if self.exists() else self._no_rows()
+    def _scan_stored(self, partitions: Partitions) -> DataFrame:
+        """Only the wanted folders are listed, so a small batch costs the same in a table of any age."""
+        if partitions is None:
+            return self._reader().parquet(self.path) if self.exists() else self._no_rows()
+        folders = f"{self.partitioning.name}={{{','.join(map(str, partitions))}}}"
+        if not Location(self.spark, self.path).holds(folders):
+            return self._no_rows()
+        return self._reader().option("basePath", self.path).parquet(f"{self.path}/{folders}")
+
+    def _scan_journal(self, entry: Location) -> DataFrame:
+        return self._reader().parquet(f"{entry.uri}/rows")
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"cast(null as {kind}) {name}" for name, kind in self._stored_columns().items())
@@ -193,17 +211,22 @@ class Table:
         writer(self._no_rows().drop(name), "overwrite").parquet(f"{self.path}/{name}={partition}")
 
     def _publish(self, entry: Location) -> None:
-        rows, partitions = self._scan(f"{entry.uri}/rows"), _partitions_in(entry)
+        rows, partitions = self._scan_journal(entry), _partitions_in(entry)
         if partitions is None:
             self._overwrite_all(rows)
             return
         self._overwrite(rows, "dynamic")
         # A dynamic overwrite skips a partition that gets no row, which would keep its old content.
         if skipped := sorted(set(partitions).difference(self.partitions_of(rows))):
-            left_over = self._scan_stored().where(self.partitioning.among(skipped))
-            for partition in self.partitions_of(left_over):
+            for partition in self.partitions_of(self._scan_stored(skipped)):
                 self._write_empty_partition(partition)
 
+    def _prepare_partial_write(self) -> None:
+        folder, layout = Location(self.spark, self.path), self.partitioning
+        if layout and folder.holds("*=*") and not folder.holds(f"{layout.name}=*"):
+            raise ValueError(f"{self.path} is not partitioned by {layout.period}")
+        self._finish_rewrites()
+
     def _unfinished_rewrites(self) -> list[Location]:
         journal = Location(self.spark, f"{self.path}.journal")
         entries = [journal / name for name in journal.names()]
