@@ -1,3 +1,5 @@
+"""Parsing and flattening. All response bodies here are made up for the tests."""
+
 import json
 import math
 

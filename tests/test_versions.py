@@ -76,6 +76,5 @@ def test_the_probe_finds_a_key_with_a_third_of_all_rows(spark):
 
 def test_plans_for_crowded_readings_give_the_same_rows(spark, awkward):
     rows = layers.versions(spark, awkward.folder)
-    assert has_crowded_key(rows, READING, limit=2)
-    assert_same_table(versions.find_revisions(rows, crowded=2), awkward.sql(warehouse_sql.LOAD_REVISIONS))
-    assert_same_table(versions.version_history(rows, crowded=2), awkward.sql(revisions_sql.VERSION_HISTORY))
+    assert_same_table(versions.find_revisions(rows, is_crowded=True), awkward.sql(warehouse_sql.LOAD_REVISIONS))
+    assert_same_table(versions.version_history(rows, is_crowded=True), awkward.sql(revisions_sql.VERSION_HISTORY))

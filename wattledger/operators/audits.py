@@ -175,7 +175,7 @@ def check_fetches(observations: DataFrame) -> DataFrame:
 def estimate_redundancy(observations: DataFrame) -> DataFrame:
     """How many times over each feed's readings are stored, from sketches and without a row shuffle."""
 
-    def distinct(value):
+    def distinct(value: Column | str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
 
     return (

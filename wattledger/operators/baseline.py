@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.domain import COUNTRY, COUNTRY_HOUR
@@ -11,7 +11,7 @@ from wattledger.operators.calendars import flag_special_days
 from wattledger.operators.sequences import top_rows
 
 
-def _scores() -> list:
+def _scores() -> list[Column]:
     counts = [F.count("*").alias("hours"), F.count("error_mw").alias("scored_hours")]
     return counts + error_metrics("forecast_mw")
 
@@ -47,7 +47,7 @@ def compare_day_types(accuracy: DataFrame) -> DataFrame:
     pair = Window.partitionBy(*COUNTRY, F.expr("day_type in ('weekend', 'weekday')"))
     is_norm = F.expr("day_type in ('weekday', 'ordinary')")
 
-    def against_norm(column: str):
+    def against_norm(column: str) -> Column:
         norm = F.max(F.when(is_norm, F.col(column))).over(pair)
         return F.when(~is_norm, F.try_divide(column, norm))
 

@@ -13,12 +13,7 @@ from wattledger import schemas
 from wattledger.domain import READING, REVISION_TOLERANCE_MW, SERIES, SERIES_TYPES
 from wattledger.functions.clock import epoch_period, instant, whole_units_between
 from wattledger.functions.values import finite, surrogate_key
-from wattledger.operators.sequences import (
-    CROWDED_KEY_ROWS,
-    compare_with_previous,
-    has_crowded_key,
-    top_rows,
-)
+from wattledger.operators.sequences import compare_with_previous, has_crowded_key, top_rows
 
 # The fetch time orders versions. The other columns settle ties, so that no result depends on row
 # order. A job needs only the prefix that ends with the last column it reads.
@@ -107,15 +102,17 @@ def add_revision_measures(restated: DataFrame) -> DataFrame:
 
 
 def find_revisions(
-    versions: DataFrame, tolerance: float = REVISION_TOLERANCE_MW, crowded: int = CROWDED_KEY_ROWS
+    versions: DataFrame, tolerance: float = REVISION_TOLERANCE_MW, is_crowded: bool | None = None
 ) -> DataFrame:
     """One row for each version that restates the one just before it.
 
-    This normally takes one shuffle. If a reading has ``crowded`` versions or more, copies are
-    collapsed on the map side and the rest is split by fetch hour.
+    This normally takes one shuffle. If some reading is crowded with versions, which a probe finds out
+    unless the caller knows, copies are collapsed on the map side and the rest is split by fetch hour.
     """
+    if is_crowded is None:
+        is_crowded = has_crowded_key(versions, READING)
     versions, block = versions.select(*READING, *VALUE_ORDER), None
-    if has_crowded_key(versions, READING, crowded):
+    if is_crowded:
         versions, block = versions.distinct(), epoch_period("ingested_at")
     restated = compare_with_previous(
         versions, READING, VALUE_ORDER, ("load_mw", "ingested_at"), is_revision(tolerance), block
@@ -146,14 +143,15 @@ def known_at(
     )
 
 
-def version_history(versions: DataFrame, crowded: int = CROWDED_KEY_ROWS) -> DataFrame:
+def version_history(versions: DataFrame, is_crowded: bool | None = None) -> DataFrame:
     """One row for each period in which a reading held one value; ``valid_to`` is exclusive.
 
-    This normally takes one shuffle. If a reading has ``crowded`` versions or more, its runs are found
-    within each fetch hour first, so that only runs meet in one task.
+    This normally takes one shuffle. If some reading is crowded with versions, runs are found within
+    each fetch hour first, so that only runs meet in one task.
     """
+    if is_crowded is None:
+        is_crowded = has_crowded_key(versions, READING)
     versions = versions.select(*READING, *VALUE_ORDER)
-    is_crowded = has_crowded_key(versions, READING, crowded)
     if not is_crowded:
         versions = versions.repartition(*READING)
     runs = latest_version(versions, (*READING, "ingested_at"), VALUE_ORDER[1:]).selectExpr(

@@ -119,7 +119,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the table from ``rows``. An empty result still gives a readable table."""
-        self._finish_rewrites()
+        self.recover()
         self._overwrite_all(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -162,6 +162,12 @@ class Table:
             self.append(merged)
         return partitions
 
+    def recover(self) -> None:
+        """Complete a rewrite that was stopped. Every write does this first."""
+        for entry in self._unfinished_rewrites():
+            self._publish(entry)
+            (entry / "applied").write_text()
+
     def _stored_columns(self) -> Columns:
         return {**self.columns, **({self.partitioning.name: "date"} if self.partitioning else {})}
 
@@ -225,18 +231,13 @@ class Table:
         folder, layout = Location(self.spark, self.path), self.partitioning
         if layout and folder.holds("*=*") and not folder.holds(f"{layout.name}=*"):
             raise ValueError(f"{self.path} is not partitioned by {layout.period}")
-        self._finish_rewrites()
+        self.recover()
 
     def _unfinished_rewrites(self) -> list[Location]:
         journal = Location(self.spark, f"{self.path}.journal")
         entries = [journal / name for name in journal.names()]
         return [e for e in entries if (e / "ready").exists() and not (e / "applied").exists()]
 
-    def _finish_rewrites(self) -> None:
-        for entry in self._unfinished_rewrites():
-            self._publish(entry)
-            (entry / "applied").write_text()
-
 
 def _partitions_in(entry: Location) -> Partitions:
     dates = json.loads((entry / "partitions.json").read_text())
