@@ -34,6 +34,17 @@ def test_loading_and_building_report_through_the_exit_status(spark, warehouse, r
     assert [run("freshness --now 2025-01-08"), run("freshness --now 2025-01-10")] == [0, 1]
 
 
+def test_a_backfill_goes_file_by_file_and_resumes(spark, warehouse, run, tmp_path):
+    body = {"data": [{"timestamp": "2025-01-06T12:00Z", "values": {"load": 5}}]}
+    for ids in ((1, 2), (2, 3)):
+        responses = frame(spark, [response(number, body) for number in ids], FEED_PAYLOADS)
+        land_payloads(responses.coalesce(1), str(tmp_path / "landing"))
+    assert run(f"backfill --landing {tmp_path}/landing --stop-after 1") == 0
+    assert warehouse.ledger.read().count() == 2
+    assert run(f"backfill --landing {tmp_path}/landing") == 0
+    assert tuples(warehouse.raw.read(), "payload_id") == [(1,), (2,), (3,)]
+
+
 def test_backtest_dashboard_and_forecast_work_from_the_hourly_table(spark, sample, warehouse, run, caplog):
     warehouse.hourly.replace(layers.hourly(spark, sample.folder))
     assert run("backtest --trees 5 --country nowhere") == 0

@@ -30,6 +30,13 @@ def test_accuracy_needs_two_shuffles_no_join_and_no_long_text(spark, sample):
     assert not re.search("Join|source_url|ts_local|available_until", plan)
 
 
+def test_a_charted_range_reaches_the_scans(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = executed_plan(reports.range_view(session, sample.folder))
+    assert "GreaterThanOrEqual(ts_utc," in plan and "GreaterThanOrEqual(hour_utc," in plan
+
+
 def test_revisions_take_one_shuffle(spark, sample):
     assert shuffles(executed_plan(layers.revisions(spark, sample.folder))) == 1
 

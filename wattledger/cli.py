@@ -25,7 +25,7 @@ from wattledger.operators.audits import check_freshness
 from wattledger.operators.hourly import pivot_actual_forecast
 from wattledger.operators.scoring import report_backtest
 from wattledger.session import build_session
-from wattledger.sources.landing import read_landed
+from wattledger.sources.landing import read_landed, read_landed_in_batches
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming import load, monitors
 from wattledger.streaming.inbox import follow
@@ -60,8 +60,8 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load a backlog of responses in batches, each exactly once."""
-    landed = read_landed(warehouse.spark, options.landing)
-    ledger = backfill(landed, warehouse, options.batches, options.stop_after)
+    batches = read_landed_in_batches(warehouse.spark, options.landing, options.batches)
+    ledger = backfill(batches, warehouse, options.stop_after)
     return _show(ledger.groupBy("status").count())
 
 
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--dry-run", action="store_true", help="write a sample instead of loading")
 
     option = command("backfill", _backfill, reads_landing=True)
-    option("--batches", type=int, default=10)
+    option("--batches", type=int, default=10, help="groups of files to load one after another")
     option("--stop-after", type=int, help="end after this many batches; a later run resumes")
 
     command("build", _build)

@@ -27,18 +27,14 @@ def one_per_response(payloads: DataFrame) -> DataFrame:
     return identified.groupBy("payload_id").agg(*others, F.count("*").alias("deliveries"))
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add to each response its header fields, its ``records`` and, if it cannot load, a ``reason``.
-
-    No body raises an error, however broken it is. Only rejected responses keep their body.
-    """
-    parsed = _computed_once(payloads, "document", _document())
-    parsed = _computed_once(parsed, "records", _records())
+def parse_headers(payloads: DataFrame) -> DataFrame:
+    """Add to each response its parsed ``document``, header fields and digest, but leave its data unread."""
     interval = _field("interval_minutes", "variant")
-    parsed = parsed.withColumns(
+    return _computed_once(payloads, "document", _document()).withColumns(
         {
             **{name: _header_text(name) for name in HEADER_TEXTS},
             "is_json_object": _is_json_object(),
+            # Reversed, so that a search finds the last declaration of a series first.
             "series": F.reverse(_field("series", "array<map<string, string>>")),
             "interval_minutes": F.when(F.schema_of_variant(interval) == "BIGINT", interval.cast("bigint")),
             "is_deprecated": F.to_json(_field("deprecated", "variant")) == "true",
@@ -46,6 +42,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             "payload_sha256": F.sha2(F.try_variant_get("document", "$[0]", "string"), 256),
         }
     )
+
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Add to each response its headers, its ``records`` and, if it cannot be loaded, a ``reason``.
+
+    No body raises an error, however broken it is. Only rejected responses keep their body.
+    """
+    parsed = _computed_once(parse_headers(payloads), "records", _records())
     parsed = _computed_once(parsed, "reason", _rejection_reason())
     return parsed.withColumn("body", F.expr("nvl2(reason, body, null)")).drop("document")
 

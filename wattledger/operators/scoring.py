@@ -150,18 +150,16 @@ def slice_date_range(rows: DataFrame, start: dt.date, end: dt.date, ts: str = "h
     return rows.where((F.col(ts) >= instant(first)) & (F.col(ts) < instant(after)))
 
 
-def chart_curves(scored: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The actual, operator and model curves of a date range, in time order."""
-    curves = slice_date_range(scored, start, end)
-    return curves.select(*COUNTRY_HOUR, "actual_mw", *FORECASTERS.values()).orderBy(*COUNTRY_HOUR)
+def chart_curves(scored: DataFrame) -> DataFrame:
+    """The actual, operator and model curves in time order, usually of a ``slice_date_range``."""
+    return scored.select(*COUNTRY_HOUR, "actual_mw", *FORECASTERS.values()).orderBy(*COUNTRY_HOUR)
 
 
-def list_special_days(scored: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The local special dates among the hours of a date range, as a caption for its chart."""
+def list_special_days(scored: DataFrame) -> DataFrame:
+    """The local special dates among some hours, as a caption for their chart."""
     dates = F.sort_array(F.collect_set("date_local"))
     return (
-        slice_date_range(scored, start, end)
-        .where("is_special_day = 1")
+        scored.where("is_special_day = 1")
         .groupBy(*COUNTRY)
         .agg(
             F.array_join(dates.cast("array<string>"), ", ").alias("special_dates"),

@@ -13,7 +13,7 @@ from wattledger.operators.hourly import (
 )
 from wattledger.operators.lags import feature_table
 from wattledger.operators.payloads import flatten_payloads, parse_payloads
-from wattledger.operators.scoring import score_predictions
+from wattledger.operators.scoring import score_predictions, slice_date_range
 from wattledger.operators.versions import latest_load, load_revisions, load_versions
 from wattledger.sources.datasets import read_input, read_observations, read_payloads
 
@@ -65,3 +65,10 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_predictions(wide(spark, data_dir), read_input(spark, data_dir, "challenger_forecasts"))
+
+
+def scored_between(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """The scored hours of a range of UTC dates. The range is applied where the scans can skip by it."""
+    observations = slice_date_range(read_observations(spark, data_dir), start, end, "ts_utc")
+    delivered = slice_date_range(read_input(spark, data_dir, "challenger_forecasts"), start, end)
+    return score_predictions(pivot_actual_forecast(latest_load(observations), ts="ts_utc"), delivered)

@@ -70,7 +70,7 @@ def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that are absent inside each load series."""
-    return gaps.find_missing_hours(layers.hourly(spark, data_dir))
+    return gaps.find_missing_hours(gaps.hours_present(layers.versions(spark, data_dir)))
 
 
 def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,14 +93,14 @@ def range_view(
     spark: SparkSession, data_dir: str, start: dt.date = CHART_START, end: dt.date = CHART_END
 ) -> DataFrame:
     """The actual, operator and model curves between two UTC dates."""
-    return scoring.chart_curves(layers.scored(spark, data_dir), start, end)
+    return scoring.chart_curves(layers.scored_between(spark, data_dir, start, end))
 
 
 def special_days_in_range(
     spark: SparkSession, data_dir: str, start: dt.date = CHART_START, end: dt.date = CHART_END
 ) -> DataFrame:
     """The holidays and bridge days inside a charted range."""
-    return scoring.list_special_days(layers.scored(spark, data_dir), start, end)
+    return scoring.list_special_days(layers.scored_between(spark, data_dir, start, end))
 
 
 def warm_headline(spark: SparkSession, data_dir: str) -> DataFrame:

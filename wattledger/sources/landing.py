@@ -1,7 +1,10 @@
 """The landing folder: one JSON line for each response, with its body as text."""
 
 import datetime as dt
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +23,21 @@ def land_payloads(payloads: DataFrame, path: str) -> None:
     writer(payloads, "append").json(path, timestampFormat=JSON_TIMESTAMP_FORMAT)
 
 
+def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    reader = spark.read.schema(schemas.ddl(schemas.FEED_PAYLOADS))
+    return reader.options(mode="FAILFAST", timeZone="UTC").json(paths)
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """All responses in the folder. A broken envelope fails the read, as nothing could identify it."""
-    reader = spark.read.schema(schemas.ddl(schemas.FEED_PAYLOADS))
-    return spread(reader.options(mode="FAILFAST", timeZone="UTC").json(path))
+    return spread(_scan(spark, path))
+
+
+def read_landed_in_batches(spark: SparkSession, path: str, batches: int) -> Iterator[DataFrame]:
+    """The folder's responses, cut by file so that no batch has to read another's bytes."""
+    files = sorted(_scan(spark, path).inputFiles())
+    for group in batched(files, max(1, math.ceil(len(files) / batches))):
+        yield _scan(spark, [unquote(file) for file in group])
 
 
 def read_feed(
