@@ -12,7 +12,7 @@ from wattledger.forecasting.features import DAY_AHEAD_FEATURES
 from wattledger.forecasting.outlook import coming_hours
 from wattledger.forecasting.pooled import backtest_pooled, fit_predict
 from wattledger.forecasting.ridge import backtest_ridge
-from wattledger.forecasting.weather import measure_weather
+from wattledger.forecasting.weather import measure_weather, persistence_outlook
 from wattledger.jobs import forecast
 from wattledger.operators.lags import feature_table
 from wattledger.plans import features_sql, models, reports_sql
@@ -153,9 +153,11 @@ def test_holiday_flags_help_where_holidays_matter(features):
 def test_weather_cuts_the_midday_error_even_with_gaps_in_it(spark, features):
     rows = [{"country": "old", "hour_utc": h, "clouds": c} for h, c in zip(HOURS, CLOUDS)][3000:]
     weather = frame(spark, rows, {"country": "string", "hour_utc": "timestamp", "clouds": "double"})
-    midday, other = measure_weather(features, weather, QUICK).orderBy("day_part").collect()
-    assert midday.hours_with_weather == midday.hours
-    assert midday.weather_gain_mw > 0.2 * midday.plain_mae_mw > other.weather_gain_mw
+    outlooks = {"right": weather, "stale": persistence_outlook(weather), "absent": weather.limit(0)}
+    midday, other = measure_weather(features, outlooks, QUICK).orderBy("day_part").collect()
+    assert midday.right_hours == midday.hours
+    assert midday.right_gain_mw > 0.2 * midday.plain_mae_mw > max(other.right_gain_mw, midday.stale_gain_mw)
+    assert (midday.absent_hours, midday.absent_gain_mw) == (0, 0)
 
 
 def test_coming_hours_get_the_features_they_later_turn_out_to_have(wide, features):

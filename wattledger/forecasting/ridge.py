@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from wattledger.domain import COUNTRY, MIN_TRAIN_MONTHS
 from wattledger.forecasting.features import DAY_AHEAD_FEATURES, TARGET
+from wattledger.forecasting.folds import FOLD
 from wattledger.forecasting.tasks import feature_matrix, predict_in_groups
 from wattledger.operators.scoring import add_month_start
 from wattledger.session import checkpointed
 
-FOLD = (*COUNTRY, "month_start")
-
 
 def _design(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
     """A constant, the features and the target."""

@@ -52,10 +52,17 @@ def holiday_feature_effect(
     return backtests.measure_holiday_flags(_features(spark, data_dir), settings)
 
 
-def weather_backtest(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Whether a weather outlook from earlier solar and wind infeed cuts the midday error."""
-    outlook = weather.persistence_outlook(read_observations(spark, data_dir))
-    return weather.measure_weather(layers.features(spark, data_dir), outlook, settings)
+def weather_backtest(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Whether weather, as measured by solar and wind infeed, cuts the midday error.
+
+    ``day_ahead`` uses only infeed that had settled in time. ``hindsight`` uses the hour's own, which no
+    forecaster has: it is no result to publish, but shows what a perfect weather feed would be worth.
+    """
+    observed = checkpointed(weather.weather_from_infeed(read_observations(spark, data_dir)))
+    outlooks = {"day_ahead": weather.persistence_outlook(observed), "hindsight": observed}
+    return weather.measure_weather(layers.features(spark, data_dir), outlooks, settings)
 
 
 def model_tuning(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -74,7 +81,9 @@ def feature_importance(
     return trees.rank_features(models, COUNTRY)
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Fit on all history, store the models, and forecast each country's next 24 hours from them."""
     wide, warehouse = checkpointed(layers.wide(spark, data_dir)), scratch_warehouse(spark, "forecast")
     forecast.train_models(wide, warehouse, settings)
