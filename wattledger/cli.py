@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger import schemas
 from wattledger.domain import DEFAULT_COUNTRY, WARMUP_MONTHS
@@ -47,6 +48,7 @@ SINKS = {
 
 
 def _show(report: DataFrame, error_when: str = "false") -> int:
+    """Print the top of a report, and return the exit status."""
     report.show(ROWS_SHOWN, truncate=False)
     return int(not report.where(error_when).isEmpty())
 
@@ -67,12 +69,14 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Rebuild and test all models."""
-    return _show(build_warehouse(warehouse), error_when="status = 'error'")
+    report = build_warehouse(warehouse).orderBy(F.col("status") == "pass", "status", "country")
+    return _show(report, error_when="status = 'error'")
 
 
 def _daily(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load what has landed, rebuild and test the models, and report each day's accuracy."""
-    return _show(run_day(read_landed(warehouse.spark, options.landing), warehouse))
+    figures = run_day(read_landed(warehouse.spark, options.landing), warehouse)
+    return _show(figures.orderBy(F.desc("date_local"), "country"))
 
 
 def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -81,7 +85,7 @@ def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> int:
     if feeds.isEmpty():
         log.error("no feed has ever arrived")
         return 1
-    return _show(feeds, error_when="table_status = 'error'")
+    return _show(feeds.orderBy(F.desc("age_hours")), error_when="table_status = 'error'")
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> int:

@@ -1 +1,4 @@
-"""Transformations that take DataFrames and return DataFrames."""
+"""Transformations that take DataFrames and return DataFrames.
+
+Most are lazy. A few run a small job first, to measure a size or to save a result that they read twice.
+"""
