@@ -129,10 +129,10 @@ def write_awkward_dataset(folder: Path) -> Path:
         start, end = (end, start) if request_id % 9 == 0 else (start, end)
         country = chance.choice(COUNTRIES)
         request = {"request_id": request_id, "country": country}
-        dates = {"start_date": start, "end_date": end, "requested_at": at("2025-05-12")}
+        dates = {"start_date": start, "end_date": end, "requested_at": at("2025-05-12", hours=request_id % 4)}
         requests.append({**request, **dates, "dry_run": request_id % 3 == 0})
         for source in chance.choice((SOURCES, SOURCES, SOURCES, SOURCES[:1], (*SOURCES, "other"), ())):
-            fetched = at(chance.choice(BUSY_DAYS), hours=30, microseconds=len(payloads) + 1)
+            fetched = at(chance.choice(BUSY_DAYS), days=request_id % 4, hours=30, microseconds=len(payloads) + 1)
             landed = response(len(payloads), _body(chance), source=source, fetched_at=fetched, **request)
             payloads += [landed] * chance.choice((1, 1, 1, 2))
 
@@ -145,6 +145,15 @@ def write_awkward_dataset(folder: Path) -> Path:
         }
         for row in steady + observations[:2000]
     ]
+    weather = [
+        {
+            "country": chance.choice(COUNTRIES),
+            "hour_utc": (hour := _moment(chance).replace(minute=0)),
+            "issued_at": at(f"{hour:%Y-%m-%d}", hours=chance.choice((-38, -14, -13, -12, 10, 11, 12))),
+            **{name: chance.choice(ODD_VALUES) for name in ("irradiance_wm2", "temperature_c", "wind_speed_ms")},
+        }
+        for _ in range(3000)
+    ]
     zones = [
         {"country_code": "de", "time_zone": "Europe/Berlin", "calendar_name": "a"},
         {"country_code": "pt", "time_zone": "Asia/Kathmandu", "calendar_name": "b"},
@@ -167,6 +176,7 @@ def write_awkward_dataset(folder: Path) -> Path:
         feed_payloads=payloads,
         ingest_requests=requests[1:],
         challenger_forecasts=forecasts,
+        weather_forecasts=weather,
         country_zones=zones,
         holiday_rules=[{"rule_id": number, **rule} for number, rule in enumerate(rules)],
     )

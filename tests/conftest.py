@@ -1,10 +1,11 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import write_awkward_dataset, write_dataset
 from tests.support import Dataset
-from wattledger.session import build_session
+from wattledger.session import build_session, shared_folder
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -22,11 +23,14 @@ def spark():
         }
     )
     session.sparkContext.setLogLevel("OFF")
+    shared_folder(session)
     return session
 
 
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return Dataset(f"{os.environ['TEST_DATA_DIR']}/sf0.001")
 
 
@@ -48,3 +52,16 @@ def dataset(request) -> Dataset:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stored_by_query(spark):
+    """Finds the scratch folder of a given name that a query has made since the test began."""
+    root = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(root.glob("wattledger/*"))
+
+    def find(name: str) -> Path:
+        (folder,) = set(root.glob(f"wattledger/{name}-*")) - earlier
+        return folder
+
+    return find

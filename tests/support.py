@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from collections.abc import Callable
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -83,6 +84,11 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_in(folder) -> set[Path]:
+    """The data files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

@@ -6,17 +6,11 @@ from wattledger.cli import main
 from wattledger.plans import layers
 from wattledger.schemas import FEED_PAYLOADS, OBSERVATIONS
 from wattledger.sources.landing import land_payloads
-from wattledger.sources.warehouse import Warehouse
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), period="month")
 
 
 @pytest.fixture
 def run(warehouse):
-    return lambda line: main([*line.split(), "--warehouse", warehouse.root, "--period", "month"])
+    return lambda line: main([*line.split(), "--warehouse", warehouse.root])
 
 
 def test_loading_and_building_report_through_the_exit_status(spark, warehouse, run, tmp_path):
@@ -45,9 +39,18 @@ def test_a_backfill_goes_file_by_file_and_resumes(spark, warehouse, run, tmp_pat
     assert tuples(warehouse.raw.read(), "payload_id") == [(1,), (2,), (3,)]
 
 
+def test_refresh_and_retrain_take_in_what_has_landed(spark, warehouse, run, tmp_path):
+    for number, command in enumerate(("refresh", "retrain", "refresh")):
+        body = {"data": [{"timestamp": "2025-01-06T12:00Z", "values": {"load": number}}]}
+        land_payloads(frame(spark, [response(number, body)], FEED_PAYLOADS), str(tmp_path / "landing"))
+        assert run(f"{command} --landing {tmp_path}/landing") == 0
+        assert tuples(warehouse.hourly.read(), "load_mw") == [(number,)]
+    assert spark.read.parquet(warehouse.path("dashboard/headline")).isEmpty()
+
+
 def test_backtest_dashboard_and_forecast_work_from_the_hourly_table(spark, sample, warehouse, run, caplog):
     warehouse.hourly.replace(layers.hourly(spark, sample.folder))
-    assert run("backtest --trees 5 --country nowhere") == 0
+    assert run("backtest --trees 5 --country nowhere --complete-hours") == 0
     assert spark.read.parquet(warehouse.path("backtest")).isEmpty()
 
     assert [run("backtest --trees 5 --allow-leakage"), run("dashboard"), run("forecast --trees 5")] == [0, 0, 0]

@@ -18,6 +18,7 @@ from wattledger.plans import ingestion, models, quality, streams, warehouse
         models.robust_recalibration,
         models.weather_backtest,
         streams.stream_revisions,
+        warehouse.incremental_run,
         warehouse.merge_staged_load,
     ],
     ids=lambda query: query.__name__,

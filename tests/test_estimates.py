@@ -150,3 +150,8 @@ def test_rare_shapes_get_clusters_of_their_own(spark, distinct):
     days, centres = cluster_shapes(shapes)
     assert centres.count() == distinct
     assert days.where("distance > 0").isEmpty()
+
+
+def test_the_four_centres_are_stored(spark, sample, stored_by_query):
+    models.daily_shape_clusters(spark, sample.folder)
+    assert tuples(spark.read.parquet(str(stored_by_query("shape-centres"))), "cluster_id") == [(0,), (1,), (2,), (3,)]

@@ -5,17 +5,18 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, frame, tuples, wide_hours
-from wattledger.forecasting import backtests, trees
+from tests.awkward_data import write_dataset
+from tests.support import assert_same_table, at, frame, observation, tuples, wide_hours
+from wattledger.forecasting import backtests
 from wattledger.forecasting.boosting import TreeSettings, apply_trees, fit_trees
 from wattledger.forecasting.features import DAY_AHEAD_FEATURES
 from wattledger.forecasting.outlook import coming_hours
-from wattledger.forecasting.pooled import backtest_pooled, fit_predict
+from wattledger.forecasting.pooled import backtest_pooled
 from wattledger.forecasting.ridge import backtest_ridge
-from wattledger.forecasting.weather import measure_weather, persistence_outlook
+from wattledger.forecasting.weather import measure_weather
 from wattledger.jobs import forecast
 from wattledger.operators.lags import feature_table
-from wattledger.plans import features_sql, models, reports_sql
+from wattledger.plans import features_sql, models, reports_sql, warehouse_sql
 from wattledger.session import checkpointed
 
 QUICK = TreeSettings(trees=40, learning_rate=0.2)
@@ -55,6 +56,10 @@ def skill(predicted) -> float:
     return predicted.selectExpr("avg(abs(actual_mw - model_mw)) / avg(abs(actual_mw - lag_7d))").first()[0]
 
 
+def relative_error(report, column: str) -> float:
+    return report.select(F.avg(F.col(column) / F.col("naive_mae_mw"))).first()[0]
+
+
 def test_a_stump_takes_the_split_that_brute_force_finds():
     chance = np.random.default_rng(0)
     x = chance.integers(0, 12, (500, 4)).astype(float)
@@ -114,18 +119,22 @@ def test_a_fold_without_training_rows_predicts_null(features, kind):
     ]
 
 
-def test_a_model_too_large_for_a_task_is_trained_by_mllib_and_predicts_as_mllib_does(features):
-    settings = TreeSettings(trees=4, learning_rate=0.5, row_share=1)
-    train = features.where("date_local >= '2025-02-01'")
-    fitted = checkpointed(trees.fit_models(train, ["country"], DAY_AHEAD_FEATURES, settings, max_task_rows=1000))
-    assert tuples(fitted.groupBy("country").count()) == [("new", 4), ("old", 4)]
+def test_by_default_every_tree_learns_from_all_rows():
+    x, y = np.random.default_rng(0).random((2, 300))
+    first, second = (fit_trees(x[:, None], y, TreeSettings(trees=5, seed=seed)) for seed in (1, 2))
+    assert (apply_trees(first, x[:, None]) == apply_trees(second, x[:, None])).all()
+
 
-    large = train.where("country = 'old'")
-    ours = trees.apply_models(fitted, large, ["country"], output="prediction")
-    theirs = fit_predict(large, large, trees.mllib_trees(settings))
-    assert_same_table(ours.select("hour_utc", "prediction"), theirs.select("hour_utc", "prediction"))
-    shares = trees.rank_features(fitted, ["country"]).groupBy("country").sum("gain_share")
-    assert [share for _, share in tuples(shares)] == pytest.approx([1, 1])
+def test_rows_that_do_not_teach_cannot_move_a_prediction(features):
+    teaches = F.col("hour_of_day_local") != 3
+    spoiled = features.withColumn("actual_mw", F.when(teaches, F.col("actual_mw")).otherwise(-1e6))
+    honest, blind = (backtests.backtest_trees(rows, settings=QUICK, teaches=teaches) for rows in (features, spoiled))
+    assert_same_table(honest.drop("actual_mw"), blind.drop("actual_mw"))
+
+
+def test_the_pooled_model_can_predict_many_times_the_weekly_mean(features):
+    peaky = features.withColumn("actual_mw", 10 * F.col("lag_7d"))
+    assert skill(backtest_pooled(peaky, LinearRegression(regParam=1e-4), min_train_months=15)) < 0.01
 
 
 def test_the_pooled_model_serves_a_larger_country_it_has_never_seen(features):
@@ -150,14 +159,25 @@ def test_holiday_flags_help_where_holidays_matter(features):
     assert gains["special"] > 100 > abs(gains["ordinary"])
 
 
-def test_weather_cuts_the_midday_error_even_with_gaps_in_it(spark, features):
-    rows = [{"country": "old", "hour_utc": h, "clouds": c} for h, c in zip(HOURS, CLOUDS)][3000:]
-    weather = frame(spark, rows, {"country": "string", "hour_utc": "timestamp", "clouds": "double"})
-    outlooks = {"right": weather, "stale": persistence_outlook(weather), "absent": weather.limit(0)}
-    midday, other = measure_weather(features, outlooks, QUICK).orderBy("day_part").collect()
-    assert midday.right_hours == midday.hours
-    assert midday.right_gain_mw > 0.2 * midday.plain_mae_mw > max(other.right_gain_mw, midday.stale_gain_mw)
-    assert (midday.absent_hours, midday.absent_gain_mw) == (0, 0)
+def test_the_weather_backtest_finds_a_planted_gain_and_scores_nothing_without_timely_weather(spark, tmp_path):
+    def fetches(country: str, lead_hours: int) -> tuple[list[dict], list[dict]]:
+        loads = [observation(country=country, ts_utc=h, value=mw) for h, mw in zip(HOURS, simulated_load(1000, 1))]
+        runs = zip(HOURS[lead_hours:], HOURS, 1 - CLOUDS[lead_hours:])
+        runs = [{"country": country, "hour_utc": h, "issued_at": at, "irradiance_wm2": sun} for h, at, sun in runs]
+        return loads, runs[3000:-48]
+
+    (loads, timely), (other_loads, too_late) = fetches("a", 48), fetches("b", 1)
+    folder = write_dataset(tmp_path, observations=loads + other_loads, weather_forecasts=timely + too_late)
+    midday, other, *untested = models.weather_backtest(spark, str(folder)).orderBy("country", "day_part").collect()
+    assert midday.hours == midday.backtest_hours - 12
+    assert midday.weather_gain_mw > 0.2 * midday.plain_mae_mw > other.weather_gain_mw
+    assert [(row.hours, row.plain_mae_mw, row.weather_gain_mw) for row in untested] == [(0, None, None)] * 2
+
+
+def test_weather_that_no_fold_could_learn_from_is_not_scored(spark, features):
+    rows = [{"country": "old", "hour_utc": hour, "clouds": 1.0} for hour in HOURS[-48:]]
+    outlook = frame(spark, rows, {"country": "string", "hour_utc": "timestamp", "clouds": "double"})
+    assert tuples(measure_weather(features, outlook, QUICK), "hours", "weather_gain_mw") == [(0, None)] * 2
 
 
 def test_coming_hours_get_the_features_they_later_turn_out_to_have(wide, features):
@@ -185,6 +205,53 @@ def test_backtest_predicts_every_tested_hour_and_beats_last_week(spark, sample):
     assert skill(predicted) < 0.9
 
 
+def test_the_complete_hours_backtest_counts_what_it_learns_from_and_beats_last_week(spark, sample):
+    predicted = models.complete_hours_backtest(spark, sample.folder)
+    expected = sample.sql(
+        f"""with hours as (
+            select country, hour_utc, date_trunc('month', f.date_local)::date as month_start,
+                ifnull(is_complete_hour, false) as is_complete_hour, actual_mw, lag_7d
+            from ({features_sql.FEATURES}) f
+            left join (from ({warehouse_sql.HOURLY_LOAD}) where series_type = 'actual') using (country, hour_utc))
+        select *, count(actual_mw) filter (is_complete_hour) over (
+            months range between unbounded preceding and interval 1 day preceding) as train_rows
+        from hours window months as (partition by country order by month_start)
+        qualify dense_rank() over months > 12"""
+    )
+    assert_same_table(predicted.drop("model_mw"), expected)
+    assert skill(predicted) < 0.9
+
+
+def test_retraining_publishes_a_model_that_beats_last_week(spark, sample, stored_by_query):
+    headline = models.retrain_and_publish(spark, sample.folder)
+    expected = sample.sql(
+        f"""with everything as {warehouse_sql.WITH_LANDED}
+        from (with observations as (from everything)
+            select country, count(*) as hours, {reports_sql.metrics("tso_forecast_mw", "tso_")},
+                avg(abs(actual_mw - lag_7d)) as naive_mae_mw
+            from ({TESTED_HOURS}) group by all)"""
+    )
+    assert_same_table(headline.select(expected.column_names), expected)
+    assert relative_error(headline, "model_mae_mw") < 0.9
+    folder = stored_by_query("retrain")
+    for table in ("quality_report", "load_revisions", "dashboard/error_by_hour", "dashboard/error_by_day_type"):
+        assert not spark.read.parquet(str(folder / table)).isEmpty()
+
+
+def test_the_experiments_beat_last_week_at_the_default_settings(spark, sample):
+    leakage = checkpointed(models.leakage_effect(spark, sample.folder))
+    assert relative_error(leakage, "leaky_mae_mw") < relative_error(leakage, "honest_mae_mw") < 0.9
+    ordinary = checkpointed(models.holiday_feature_effect(spark, sample.folder).where("day_type = 'ordinary'"))
+    assert max(relative_error(ordinary, "flagged_mae_mw"), relative_error(ordinary, "plain_mae_mw")) < 1
+
+
+def test_the_next_day_forecast_is_near_the_operators(spark, sample):
+    forecasts = models.next_day_forecast(spark, sample.folder)
+    assert set(tuples(forecasts.groupBy("country").agg(F.count("model_mw").alias("hours")), "hours")) == {(24,)}
+    distance = F.expr("median(abs(model_mw / tso_forecast_mw - 1))")
+    assert forecasts.where("tso_forecast_mw > 0").select(distance).first()[0] < 0.15
+
+
 def test_backtest_report_scores_the_tested_hours(spark, dataset):
     report = models.backtest_report(spark, dataset.folder, warmup=1, settings=QUICK)
     expected = dataset.sql(
@@ -232,8 +299,8 @@ def test_pooled_backtest_covers_short_histories_and_beats_last_week(spark, sampl
     assert skill(predicted) < 1
 
 
-def test_tuning_validates_on_the_month_before_the_backtest(spark, dataset):
-    trials = models.model_tuning(spark, dataset.folder, TreeSettings(trees=60))
+def test_tuning_validates_on_the_month_before_the_backtest(spark, dataset, stored_by_query):
+    trials = models.model_tuning(spark, dataset.folder)
     expected = dataset.sql(
         f"""with months as (
             select *, dense_rank() over (partition by country order by date_trunc('month', date_local)) as n
@@ -245,6 +312,8 @@ def test_tuning_validates_on_the_month_before_the_backtest(spark, dataset):
         group by all having max(n) > 12"""
     )
     assert_same_table(trials.where("is_best").select(expected.column_names), expected)
+    chosen = spark.read.parquet(str(stored_by_query("tree-settings")))
+    assert_same_table(chosen, trials.where("is_best").select("country", "max_leaves", "rate_pct"))
     ranked = tuples(trials, "mae_mw", "max_leaves", "rate_pct", "is_best")
     assert {trial[1:3] for trial in ranked} == {(15, 5), (15, 10), (31, 5), (31, 10)}
     assert [trial[3] for trial in ranked] == [True, False, False, False]
@@ -252,7 +321,7 @@ def test_tuning_validates_on_the_month_before_the_backtest(spark, dataset):
 
 
 def test_importance_ranks_all_features_and_finds_the_lags(spark, sample):
-    ranked = models.feature_importance(spark, sample.folder, QUICK).toArrow().to_pandas()
+    ranked = models.feature_importance(spark, sample.folder).toArrow().to_pandas()
     for _, country in ranked.sort_values("importance_rank").groupby("country"):
         assert sorted(country.feature) == sorted(DAY_AHEAD_FEATURES)
         assert country.gain_share.is_monotonic_decreasing

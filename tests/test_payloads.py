@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from tests.awkward_data import write_dataset
 from tests.support import assert_same_table, at, frame, observation, response, tuples
 from wattledger.operators import payloads
 from wattledger.plans import ingestion, ingestion_sql, streams
@@ -73,6 +74,7 @@ BODIES = {
         with_record(),
         with_record(timestamp=None, values={"load": "n/a"}),
         with_record(timestamp=NOON, values=None),
+        json.dumps(with_value(123) | {"note": "Infinity"}).replace("123", "1e999"),
         *(with_value(value) for value in (None, "-1.5e3", "0", 1e-9, 1e30, 10**30)),
     ],
 }
@@ -133,6 +135,34 @@ def test_digest_ignores_layout_but_no_content(spark):
     ]
 
 
+def test_digest_ignores_how_a_number_is_spelled(spark):
+    classes = [
+        ["0.00001", "1e-05", "100E-7"],
+        ["50000.0", "5.0e4", "0.05e+6", f"50000.{'0' * 40}"],
+        ["-12.5", "-1.25e1"],
+        ["0.0", "0e9", "1e-999"],
+        ["1e-60", f"0.{'0' * 59}1"],
+        ["1e999"],
+        ["-1e999"],
+        ['"Infinity"'],
+        ['"1e-05"', '"1\\u0065-05"'],
+        ['"\\" 1e1"'],
+        ['"\\" 10"'],
+    ]
+    bodies = [f'{{"v": [true, {number}], "a": 1.50}}' for spellings in classes for number in spellings]
+    groups = payloads.group_by_content(payloads.fingerprint_payloads(parse(spark, bodies)))
+    firsts = [sum(map(len, classes[:place])) for place, spellings in enumerate(classes) for _ in spellings]
+    assert tuples(groups, "payload_id", "first_payload_id") == list(enumerate(firsts))
+
+
+def test_a_response_of_25_megabytes_loads(spark, tmp_path):
+    values = {f"a_series_with_a_long_name_{number}": 1234.5 for number in range(20)}
+    body = json.dumps({"data": [{"timestamp": NOON, "values": values}] * 31_000})
+    assert len(body) > 25_000_000
+    folder = write_dataset(tmp_path, feed_payloads=[response(1, body)])
+    assert ingestion.ingest_feeds(spark, str(folder)).count() == 20 * 31_000
+
+
 def test_fingerprints_group_responses_as_parsed_json_does(spark, dataset):
     by_content = {}
     for row in dataset.sql("select distinct payload_id, body from feed_payloads order by 1").to_pylist():

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from wattledger.forecasting.backtests import measure_leakage
+from wattledger.forecasting.boosting import TreeSettings
+from wattledger.operators.payloads import one_per_response
 from wattledger.plans import features, ingestion, layers, models, quality, reports, revisions, warehouse
-from wattledger.session import broadcast_if_small
+from wattledger.session import broadcast_if_small, checkpointed
+from wattledger.sources.datasets import read_input
 
 
 def executed_plan(df) -> str:
@@ -54,6 +58,22 @@ def test_a_table_is_broadcast_only_below_its_counted_limit(spark):
     assert "Broadcast" not in first_plan(9)
 
 
+def test_all_variants_of_all_folds_take_one_broadcast_join_and_one_call(spark, sample):
+    plan = executed_plan(measure_leakage(checkpointed(layers.features(spark, sample.folder)), TreeSettings(trees=1)))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+    assert plan.count("FlatMapGroupsInArrow") == 1 and shuffles(plan) == 2
+
+
+def test_revisions_are_not_shuffled_by_country_alone(spark, sample):
+    assert not re.search(r"hashpartitioning\(country#\d+, \d", executed_plan(revisions.day_finality(spark, sample.folder)))
+
+
+def test_only_redelivered_bodies_are_shuffled(spark, awkward):
+    plan = executed_plan(one_per_response(read_input(spark, awkward.folder, "feed_payloads")))
+    above, below = plan.split("- Exchange ")
+    assert re.search("BroadcastHashJoin .* LeftAnti", above) and re.search("BroadcastHashJoin .* LeftSemi", below)
+
+
 def test_a_body_is_parsed_once(spark, sample):
     assert executed_plan(ingestion.batch_profile(spark, sample.folder)).count("parseJson") == 1
 

@@ -3,11 +3,22 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, arrow_table, assert_same_table, at, frame, observation, response, tuples
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_same_table,
+    at,
+    files_in,
+    frame,
+    observation,
+    response,
+    stopped_at,
+    tuples,
+)
 from wattledger.plans import streams_sql, warehouse_sql
 from wattledger.plans.layers import REPORT_TIME
 from wattledger.schemas import FEED_PAYLOADS, OBSERVATIONS
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.tables import Table
 from wattledger.streaming import load, monitors
 from wattledger.streaming.inbox import follow
 
@@ -35,22 +46,18 @@ def stream_with_a_stop(spark, folder, sink, deliveries, columns=OBSERVATIONS) ->
     assert seen == [0, 1, *range(1, len(deliveries))]
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), period="month")
-
-
 @pytest.mark.parametrize(
     ("make_sink", "statement"),
     [
         (load.LatestLoad, warehouse_sql.STAGED_LOAD),
         (load.HourlyLoad, warehouse_sql.HOURLY_LOAD),
         (load.ForecastAccuracy, warehouse_sql.FORECAST_ACCURACY),
+        (load.RevisionLog, warehouse_sql.LOAD_REVISIONS),
         (monitors.SettledHours, streams_sql.SETTLED_HOURS),
         (lambda warehouse: monitors.FeedSilences(warehouse, REPORT_TIME), streams_sql.FEED_SILENCES),
         (monitors.ResidualAlerts, streams_sql.RESIDUAL_ALERTS),
     ],
-    ids=["latest", "hourly", "accuracy", "settled", "silences", "residual"],
+    ids=["latest", "hourly", "accuracy", "revisions", "settled", "silences", "residual"],
 )
 def test_arrival_order_and_replays_do_not_matter(spark, awkward, warehouse, tmp_path, make_sink, statement):
     shuffled = awkward.sql("select * from observations order by hash(value, ts_local, ingested_at)")
@@ -59,9 +66,9 @@ def test_arrival_order_and_replays_do_not_matter(spark, awkward, warehouse, tmp_
     assert_same_table(sink.read(), awkward.sql(statement))
 
 
-def test_each_revision_is_logged_once_across_batches(spark, warehouse, tmp_path, caplog):
+def test_each_revision_is_logged_once_and_a_held_up_version_repairs_the_log(spark, warehouse, tmp_path):
     fetches = {day: at(f"2025-01-{day}") for day in range(10, 16)}
-    deliveries = [[(10, 1)], [(12, 2), (11, 2)], [(14, 3), (11, 9)], []]
+    deliveries = [[(10, 1)], [(12, 2), (11, 2)], [(14, 3)], [(13, 9)], []]
     tables = [
         arrow_table([observation(value=v, ingested_at=fetches[day]) for day, v in rows], OBSERVATIONS)
         for rows in deliveries
@@ -70,9 +77,47 @@ def test_each_revision_is_logged_once_across_batches(spark, warehouse, tmp_path,
     stream_with_a_stop(spark, tmp_path, sink, tables)
     assert tuples(sink.read(), "previous_mw", "revised_mw", "previous_ingested_at", "revised_at") == [
         (1, 2, fetches[10], fetches[11]),
-        (2, 3, fetches[12], fetches[14]),
+        (2, 9, fetches[12], fetches[13]),
+        (9, 3, fetches[13], fetches[14]),
     ]
-    assert "1 versions arrived out of order" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "sink_type",
+    [load.LatestLoad, load.HourlyLoad, load.ForecastAccuracy, load.RevisionLog]
+    + [monitors.SettledHours, monitors.ResidualAlerts],
+)
+def test_a_batch_writes_only_where_it_changes_something(spark, warehouse, sink_type):
+    days, sink = ("2025-01-05", "2025-01-06"), sink_type(warehouse)
+    rows = frame(spark, [observation(country=f"grid-{n}", ts_utc=at(day)) for n in range(20) for day in days])
+    sink(rows, 0)
+    files = files_in(warehouse.root)
+    sink(rows, 1)
+    assert files_in(warehouse.root) == files
+
+    sink(frame(spark, [observation(country="grid-3", value=200.0)]), 2)
+    written = {file.parent for file in files ^ files_in(warehouse.root)}
+    assert written and all("utc_day=2025-01-06" in folder.parts for folder in written)
+    buckets = [folder for folder in written if folder.name.startswith("bucket")]
+    assert len(buckets) == 1 or files < files_in(warehouse.root)
+
+
+def test_a_stop_while_a_bucket_is_replaced_loses_no_other_grid(spark, warehouse):
+    sink = load.HourlyLoad(warehouse)
+    sink(frame(spark, [observation(country=f"grid-{n}") for n in range(20)]), 0)
+    correction = frame(spark, [observation(country="grid-3", value=200.0)])
+    with stopped_at(Table, "_publish"):
+        sink(correction, 1)
+    assert tuples(sink.readings.read().groupBy("load_mw").count()) == [(100, 19), (200, 1)]
+    sink(correction, 1)
+    assert tuples(sink.read().groupBy("load_mw").count()) == [(100, 19), (200, 1)]
+
+
+def test_a_late_version_is_stored_beside_the_settled_hours(spark, warehouse):
+    sink = monitors.SettledHours(warehouse)
+    sink(frame(spark, [observation(), observation(value=7.0, ingested_at=at("2025-02-01"))]), 0)
+    assert tuples(sink.read(), "load_mw", "late_versions") == [(100, 1)]
+    assert tuples(spark.read.parquet(warehouse.path("late_versions")), "load_mw") == [(7,)]
 
 
 def test_a_redelivered_response_is_appended_once(spark, warehouse, tmp_path):

@@ -13,7 +13,7 @@ from wattledger.domain import DEFAULT_COUNTRY, WARMUP_MONTHS
 from wattledger.forecasting.boosting import TreeSettings
 from wattledger.jobs.build import build_warehouse
 from wattledger.jobs.compact import compact
-from wattledger.jobs.daily import run_day
+from wattledger.jobs.daily import retrain, run_day
 from wattledger.jobs.forecast import (
     forecast_next_day,
     refresh_dashboard,
@@ -21,13 +21,14 @@ from wattledger.jobs.forecast import (
     train_models,
 )
 from wattledger.jobs.ingest import LoadError, backfill
+from wattledger.jobs.refresh import load_and_refresh
 from wattledger.jobs.requests import ingest_range
 from wattledger.operators.audits import check_freshness
 from wattledger.operators.hourly import pivot_actual_forecast
 from wattledger.operators.scoring import report_backtest
 from wattledger.session import build_session
 from wattledger.sources.landing import read_landed, read_landed_in_batches
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import COUNTRY_BUCKETS, Warehouse
 from wattledger.streaming import load, monitors
 from wattledger.streaming.inbox import follow
 
@@ -57,7 +58,7 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load one country's landed readings for a range of local dates."""
     landed = read_landed(warehouse.spark, options.landing)
     dates = (options.start, options.end)
-    return _show(ingest_range(landed, warehouse, *dates, options.country, options.dry_run))
+    return _show(ingest_range(landed, warehouse, *dates, options.country, options.dry_run, options.request))
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -79,6 +80,18 @@ def _daily(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _show(figures.orderBy(F.desc("date_local"), "country"))
 
 
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Load what has landed, and update just the affected parts of the models."""
+    days = load_and_refresh(read_landed(warehouse.spark, options.landing), warehouse)
+    return _show(days.orderBy(F.desc("ts_date"), "country"))
+
+
+def _retrain(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Load what has landed, rebuild the models, backtest, and refresh the dashboard."""
+    landed = read_landed(warehouse.spark, options.landing)
+    return _show(retrain(landed, warehouse, TreeSettings(trees=options.trees)).orderBy("country"))
+
+
 def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Tell which feeds have stopped arriving."""
     feeds = check_freshness(warehouse.observations(), options.now or dt.datetime.now(dt.UTC))
@@ -98,7 +111,7 @@ def _backtest(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Backtest the model on the hourly table, and score it against the operator."""
     output = options.output or warehouse.path("backtest")
     settings = TreeSettings(trees=options.trees)
-    saved = run_backtest(warehouse, output, options.country, options.allow_leakage, settings)
+    saved = run_backtest(warehouse, output, options.country, options.allow_leakage, settings, options.complete_hours)
     return _show(report_backtest(saved, options.warmup_months).orderBy("country", "segment"))
 
 
@@ -137,10 +150,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--warehouse", required=True, help="root folder of the tables")
         options.add_argument(
-            "--period",
-            choices=("day", "month"),
-            default="day",
-            help="partition size of the derived tables; keep to one for each warehouse",
+            "--buckets",
+            type=int,
+            default=COUNTRY_BUCKETS,
+            help="folders a day in tables of single readings; keep to one number for each warehouse",
         )
         if reads_landing:
             options.add_argument("--landing", required=True, help="folder of JSON Lines responses")
@@ -151,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=dt.date.fromisoformat, required=True, help="first local date")
     option("--end", type=dt.date.fromisoformat, required=True, help="last local date, included")
     option("--dry-run", action="store_true", help="write a sample instead of loading")
+    option("--request", type=int, help="the request whose responses to load; the newest for these dates by default")
 
     option = command("backfill", _backfill, reads_landing=True)
     option("--batches", type=int, default=10, help="groups of files to load one after another")
@@ -158,8 +172,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("build", _build)
     command("daily", _daily, reads_landing=True)
+    command("refresh", _refresh, reads_landing=True)
     command("compact", _compact)
 
+    option = command("retrain", _retrain, reads_landing=True)
+    option("--trees", type=int, default=TreeSettings().trees)
+
     option = command("freshness", _freshness)
     option("--now", type=dt.datetime.fromisoformat, help="the present, for a result that repeats")
 
@@ -167,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--country", action="append", help="may be repeated; all countries by default")
     option("--output", help="where to save the predictions")
     option("--allow-leakage", action="store_true", help="let the model see yesterday's load")
+    option("--complete-hours", action="store_true", help="learn only from hours that have all their readings")
     option("--warmup-months", type=int, default=WARMUP_MONTHS)
     option("--trees", type=int, default=TreeSettings().trees)
 
@@ -190,7 +209,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s: %(message)s")
     logging.getLogger("wattledger").setLevel(logging.INFO)
     try:
-        return options.run(Warehouse(build_session(), options.warehouse, options.period), options)
+        return options.run(Warehouse(build_session(), options.warehouse, buckets=options.buckets), options)
     except LoadError as error:
         log.error("%s", error)
         return 1

@@ -8,6 +8,7 @@ from wattledger.forecasting.features import LAG_FEATURES
 from wattledger.functions.clock import plus_hours, whole_units_between
 from wattledger.operators.hourly import add_local_calendar
 from wattledger.operators.lags import LAG_DAYS, WEEK_HOURS, add_day_features, seasonal_lags
+from wattledger.session import lookup_table
 
 HORIZON_HOURS = 24
 
@@ -20,7 +21,7 @@ def coming_hours(wide: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
 
     Lags go by elapsed time. Gaps are bridged rather than dropped, as every hour needs a forecast.
     """
-    origins = (
+    origins = lookup_table(
         wide.where("actual_mw is not null")
         .groupBy(*COUNTRY)
         .agg(F.max("hour_utc").alias("origin"), F.max_by("actual_mw", "hour_utc").alias("last_mw"))

@@ -4,29 +4,24 @@ All countries are fitted together, and each pass is one aggregation over the hou
 candidate lines per country, keeps the best, and derives the next candidates from the sums at that line.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.domain import COUNTRY
-from wattledger.session import checkpointed
-
-log = logging.getLogger(__name__)
+from wattledger.session import checkpointed, lookup_table
 
 # How much outliers count toward a step's curvature. At 1 the step is that of reweighted least squares,
 # which always lowers the loss. Near 0 it is Newton's, which lands on the optimum once it is close.
 DAMPINGS = (1.0, 0.2, 0.02, 0.0001)
 
 RELATIVE_TOLERANCE = 1e-8
-MAX_PASSES = 100
 
 FIXED = ("country", "hours", "threshold_mw", "centre")
 
 
 def _best_lines(hours: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each country's candidate with the least loss, with the gradient and curvature sums at it."""
-    terms = hours.join(candidates, "country").selectExpr(
+    terms = hours.join(lookup_table(candidates), "country").selectExpr(
         "*",
         "forecast_mw - centre as x",
         "actual_mw - (intercept_mw + slope * forecast_mw) as residual",
@@ -46,7 +41,10 @@ def _best_lines(hours: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _next_candidates(lines: DataFrame) -> DataFrame:
-    """One step from each line for each damping, unless none promises a gain worth another pass."""
+    """One step from each line for each damping, unless none promises a gain worth another pass.
+
+    A line that is no better than the one it came from has reached the limit of floating-point precision.
+    """
     promised = F.max(F.expr("lift * pull_0 + tilt * pull_1")).over(Window.partitionBy(*COUNTRY))
     return (
         lines.withColumn("damping", F.explode(F.lit(list(DAMPINGS))))
@@ -59,11 +57,14 @@ def _next_candidates(lines: DataFrame) -> DataFrame:
         )
         .withColumn("promised", promised)
         .where(
-            f"promised > {RELATIVE_TOLERANCE} * mean_loss"
+            f"promised > {RELATIVE_TOLERANCE} * mean_loss and mean_loss < earlier_loss"
             f" and mean_loss > pow({RELATIVE_TOLERANCE} * threshold_mw, 2)"
         )
         .selectExpr(
-            *FIXED, "intercept_mw + lift - tilt * centre as intercept_mw", "slope + tilt as slope"
+            *FIXED,
+            "intercept_mw + lift - tilt * centre as intercept_mw",
+            "slope + tilt as slope",
+            "mean_loss as earlier_loss",
         )
     )
 
@@ -83,18 +84,13 @@ def fit_huber_lines(accuracy: DataFrame, threshold_share: float = 0.03, min_hour
             F.expr("min(forecast_mw) < max(forecast_mw) as varies"),
         )
         .where(f"hours >= {min_hours} and varies and threshold_mw > 0")
-        .selectExpr(*FIXED, "0D as intercept_mw", "1D as slope")
+        .selectExpr(*FIXED, "0D as intercept_mw", "1D as slope", "double('infinity') as earlier_loss")
     )
     lines = checkpointed(_best_lines(hours, as_published))
     tried = lines.withColumn("plain_loss", F.col("mean_loss"))
-    for _ in range(MAX_PASSES):
-        candidates = _next_candidates(lines)
-        if candidates.isEmpty():
-            break
+    while not (candidates := _next_candidates(lines)).isEmpty():
         lines = checkpointed(_best_lines(hours, candidates))
         tried = tried.unionByName(lines, allowMissingColumns=True)
-    else:
-        log.warning("some lines were still improving after %d passes", MAX_PASSES)
 
     best = F.min(F.struct("mean_loss", "intercept_mw", "slope")).alias("best")
     return (

@@ -1,27 +1,19 @@
 """Boosted trees for many series at once. Models are rows of a DataFrame, one row for each tree.
 
-A series has at most 8,784 hourly rows a year however often it was fetched, so a model normally fits
-in one task and all models train side by side in one stage. Sizes are checked first, and a model with
-too many rows for a task is trained across the cluster by MLlib instead.
+A series has at most 8,784 hourly rows a year however often it was fetched, so the calendar bounds a
+model's rows. Each is fitted in one task, and all of them side by side in one stage.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.forecasting.boosting import Tree, TreeSettings, apply_trees, fit_trees
 from wattledger.forecasting.features import TARGET
-from wattledger.forecasting.tasks import feature_matrix, predict_in_groups
-from wattledger.session import parallelism, scratch_folder
-
-MAX_TASK_ROWS = 500_000
-TASKS_PER_CORE = 32
+from wattledger.forecasting.tasks import feature_matrix, fitting_tasks, predict_in_groups
 
 TREE_COLUMNS = (
     "features array<string>, tree_no bigint, feature array<bigint>, threshold array<double>, "
@@ -34,17 +26,12 @@ def fit_models(
     keys: Sequence[str],
     features: Sequence[str],
     settings: TreeSettings = TreeSettings(),
-    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Fit one model for each key, from the rows that have a target.
 
     A key column that is named like a setting overrides it, so one call can try several settings.
     """
     rows = train.where(F.isnotnull(TARGET)).select(*keys, "hour_utc", TARGET, *features)
-    too_large = rows.groupBy(*keys).count().where(F.col("count") > max_task_rows).drop("count")
-    across_cluster = [_fit_across_cluster(rows, key, features, settings) for key in too_large.collect()]
-    if across_cluster:
-        rows = rows.join(too_large, list(keys), "left_anti")
 
     def fit(group: pa.Table) -> pa.Table:
         key = group.select(keys).slice(0, 1)
@@ -58,13 +45,8 @@ def fit_models(
         }
         return pa.table(columns)
 
-    # Fitting costs far more than its bytes suggest, so the task count must not be left to them alone.
-    # Ranges give each task the same number of rows, where hashes would give some several models.
-    spark = rows.sparkSession
-    tasks = max(TASKS_PER_CORE * parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, {TREE_COLUMNS}"
-    in_tasks = rows.repartitionByRange(tasks, *keys).groupBy(*keys).applyInArrow(fit, schema)
-    return reduce(DataFrame.unionByName, across_cluster, in_tasks)
+    return rows.repartition(fitting_tasks(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(fit, schema)
 
 
 def apply_models(
@@ -106,55 +88,5 @@ def rank_features(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def mllib_trees(settings: TreeSettings = TreeSettings()) -> GBTRegressor:
-    """MLlib's distributed boosted trees with these settings. It limits depth rather than leaves."""
-    return GBTRegressor(
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        seed=settings.seed,
-        subsamplingRate=settings.row_share,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-    )
-
-
 def _overridden(settings: TreeSettings, key: dict) -> TreeSettings:
     return settings._replace(**{name: key[name] for name in settings._fields if name in key})
-
-
-def _fit_across_cluster(
-    rows: DataFrame, key: Row, features: Sequence[str], settings: TreeSettings
-) -> DataFrame:
-    """Fit one key's model with MLlib, and read its saved nodes into the shape of all other models."""
-    spark, key = rows.sparkSession, key.asDict()
-    for name, value in key.items():
-        rows = rows.where(F.col(name) == value)
-    # MLlib takes no nulls. As the greatest of values they go right at every split, like NaN in a task.
-    rows = rows.select(*(F.col(name).cast("double") for name in (TARGET, *features))).fillna(1e300)
-    train = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    folder = scratch_folder(spark, "trees")
-    mllib_trees(_overridden(settings, key)).setLabelCol(TARGET).fit(train).save(folder)
-
-    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weight")
-    node = """struct(
-        id,
-        bigint(split.featureIndex) as feature,
-        nvl(get(split.leftCategoriesOrThreshold, 0), 0D) as threshold,
-        bigint(if(leftChild < 0, id, leftChild)) as left,
-        bigint(if(rightChild < 0, id, rightChild)) as right,
-        prediction * weight as value,
-        greatest(gain, 0) * rawCount as gain)"""
-    return (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .join(weights, "treeID")
-        .groupBy(F.expr("bigint(treeID) as tree_no"))
-        .agg(F.sort_array(F.collect_list(F.expr(node))).alias("nodes"))
-        .select(
-            *(F.lit(value).alias(name) for name, value in key.items()),
-            F.lit(list(features)).alias("features"),
-            "tree_no",
-            *(f"nodes.{name}" for name in Tree._fields),
-        )
-    )

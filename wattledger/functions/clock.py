@@ -80,6 +80,11 @@ def local_instant(
     return F.to_utc_timestamp(wall_clock, zone)
 
 
+def day_ahead_cutoff(hour: Column | str, due: dt.time, zone: str = DEFAULT_ZONE) -> Column:
+    """When an hour's day-ahead forecast is due: at the local time ``due`` on the day before."""
+    return local_instant(F.date_sub(local_date(hour, zone), 1), due, zone)
+
+
 def local_day_end(date: Column | str, zone: Column | str = DEFAULT_ZONE) -> Column:
     return local_instant(F.date_add(date, 1), zone=zone)
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger import schemas
@@ -99,22 +99,57 @@ def ingest_range(
     end: dt.date,
     country: str = DEFAULT_COUNTRY,
     dry_run: bool = False,
+    request_id: int | None = None,
 ) -> DataFrame:
     """Load one country's landed readings for the local dates from ``start`` to ``end`` inclusive.
 
-    The country's responses count as the answers, except those whose address asked for other dates
-    only. Raises ``LoadError`` if the run fails or is refused.
+    Only the responses of one request count, so an earlier failure never blocks a retry. That is
+    ``request_id``, or else the country's newest request whose addresses cover the dates. Raises
+    ``LoadError`` if the run fails or is refused.
     """
-    request = (0, country, start, end, dry_run, dt.datetime.now(dt.UTC))
-    requests = warehouse.spark.createDataFrame([request], schemas.ddl(schemas.INGEST_REQUESTS))
-    asked_from, asked_until = (
-        F.expr(f"try_cast(try_parse_url(url, 'QUERY', '{bound}') as date)") for bound in ("start", "end")
-    )
-    is_for_other_dates = ((asked_from > end) | (asked_until < start)).eqNullSafe(True)
-    answers = payloads.where((F.col("country") == country) & ~is_for_other_dates)
+    answers = payloads.where(F.col("country") == country)
+    if request_id is None:
+        asked_from, asked_until = (
+            F.expr(f"try_cast(try_parse_url(url, 'QUERY', '{bound}') as date)") for bound in ("start", "end")
+        )
+        covering = answers.where(~((asked_from > start) | (asked_until < end)).eqNullSafe(True))
+        (request_id,) = covering.agg(F.max(F.struct("fetched_at", "request_id"))["request_id"]).first()
 
-    outcome = run_requests(requests, answers.withColumn("request_id", F.lit(0)), warehouse)
+    request = (request_id, country, start, end, dry_run, dt.datetime.now(dt.UTC))
+    requests = warehouse.spark.createDataFrame([request], schemas.ddl(schemas.INGEST_REQUESTS))
+    outcome = run_requests(requests, answers, warehouse)
     status = outcome.first().status
     if status in ("failed", "refused"):
         raise LoadError(f"loading {country} from {start} to {end} ended as {status}")
     return outcome
+
+
+def trace_retries(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each real run that failed or was refused: the later runs that loaded its dates, and how many stay open.
+
+    Runs are never paired up. Each date of a country lists the runs that ask for it, newest first. A
+    retry is counted on the first date that it shares with the failure, which is the first of one of them.
+    """
+    runs = requests.where("not dry_run").join(outcomes.drop("country"), "request_id")
+    dates = F.expr("if(start_date <= end_date, sequence(unix_date(start_date), unix_date(end_date)), null)")
+    newest_first = Window.partitionBy("country", "day").orderBy(F.desc("requested"))
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    loaded, is_first_day = F.col("status") == "loaded", F.col("day") == F.unix_date("start_date")
+    days = runs.withColumns({"day": F.explode_outer(dates), "requested": F.unix_micros("requested_at")}).withColumns(
+        {
+            "covering": F.count_if(loaded).over(later),
+            "starting": F.count_if(loaded & is_first_day).over(later),
+            "newest": F.max(F.when(loaded, F.struct("requested", "request_id", "rows_appended"))).over(later),
+        }
+    )
+    return (
+        days.where(~loaded)
+        .groupBy("request_id", "country", "status")
+        .agg(
+            F.sum(F.when(is_first_day, F.col("covering")).otherwise(F.col("starting"))).alias("retries"),
+            F.max("newest")["request_id"].alias("last_retry_id"),
+            F.max("newest")["rows_appended"].alias("last_retry_rows"),
+            F.count_if(F.isnotnull("day") & (F.col("covering") == 0)).alias("open_days"),
+        )
+        .withColumn("is_superseded", F.expr("retries > 0 and open_days = 0"))
+    )

@@ -71,7 +71,7 @@ def flag_special_days(rows: DataFrame, holidays: Holidays = GERMANY) -> DataFram
         f"int({holidays.include('date_local', 'easter')}) as is_holiday",
         f"if(is_holiday = 0 and {holidays.include('neighbour', 'easter')}, 1, 0) as is_bridge_day",
         f"int(datediff(date_local, easter) in {EASTER_PERIOD}) as is_easter_period",
-        "int(100 * month(date_local) + day(date_local) not between 102 and 1223) as is_christmas_period",
+        "int(month(date_local) = 12 and day(date_local) >= 24 or dayofyear(date_local) = 1) as is_christmas_period",
         "is_holiday | is_bridge_day | is_easter_period | is_christmas_period as is_special_day",
     )
     return flagged.drop("easter", "neighbour")

@@ -129,6 +129,12 @@ def align_actual_forecast(
     return _pair_loads(rows, ts, zone, "forecast_mw", has_both, *also).where("has_both").drop("has_both")
 
 
+def flag_complete_actuals(hours: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Add ``is_complete_hour``: whether the hourly table has a complete actual for the hour."""
+    complete = hourly.where("series_type = 'actual' and is_complete_hour").select(*COUNTRY_HOUR, "is_complete_hour")
+    return hours.join(complete, list(COUNTRY_HOUR), "left").fillna({"is_complete_hour": False})
+
+
 def add_forecast_errors(
     rows: DataFrame, actual: str = "actual_mw", forecast: str = "forecast_mw"
 ) -> DataFrame:

@@ -2,20 +2,14 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.domain import COUNTRY, COUNTRY_HOUR, DEFAULT_ZONE
-from wattledger.functions.clock import (
-    epoch_period,
-    hour_start,
-    local_date,
-    local_instant,
-    plus_hours,
-    whole_units_between,
-)
+from wattledger.functions.clock import day_ahead_cutoff, epoch_period, hour_start, plus_hours, whole_units_between
 from wattledger.operators.calendars import GERMANY, SPECIAL_DAY_FLAGS, Holidays, flag_special_days
 from wattledger.operators.hourly import LOCAL_CALENDAR
 from wattledger.operators.sequences import add_position, into_segments
@@ -141,9 +135,7 @@ def lags_known_at_cutoff(
     A reading feeds three later hours, whose cutoffs follow from its own time. So one aggregation
     resolves it as of all three, and the results are then moved to those hours. No as-of join is needed.
     """
-
-    def cutoff(hour: Column | str) -> Column:
-        return local_instant(F.date_sub(local_date(hour, zone), 1), due, zone)
+    cutoff = partial(day_ahead_cutoff, due=due, zone=zone)
 
     def known_for(hours_later: int) -> Column:
         served_hour = plus_hours(hour_start("ts_utc"), hours_later)

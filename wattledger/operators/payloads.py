@@ -3,7 +3,7 @@
 A body is parsed once, into a variant, and every later step reads that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from wattledger import schemas
 from wattledger.domain import EXPECTED_SCHEMA_VERSION, FEED
 from wattledger.functions.clock import parse_instant
+from wattledger.functions.json_numbers import READ_AS_DOUBLE, respell_numbers
 from wattledger.operators.sequences import top_rows
+from wattledger.session import lookup_table
 
 JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+INFINITIES = ("Infinity", "-Infinity")
 HEADER_TEXTS = ("bidding_zone", "unit", "schema_version", "available_until", "generated_at")
 
 SAMPLE_SIZE = 200
@@ -21,10 +24,16 @@ SAMPLE_ORDER = ("source", "ts_utc", "series_id", "country", "ingested_at", "valu
 
 
 def one_per_response(payloads: DataFrame) -> DataFrame:
-    """Collapse redeliveries, which are copies of one row, and count them as ``deliveries``."""
+    """Collapse redeliveries, which are copies of one row, and count them as ``deliveries``.
+
+    They are found on the ids alone, so normally only the bodies that do repeat are shuffled.
+    """
+    ids = payloads.selectExpr("nvl(payload_id, raise_error('a response has no payload_id')) as payload_id")
+    repeated = lookup_table(ids.groupBy("payload_id").count().where("count > 1"))
     others = (F.first(c).alias(c) for c in payloads.columns if c != "payload_id")
-    identified = payloads.where("payload_id is not null or raise_error('a response has no payload_id')")
-    return identified.groupBy("payload_id").agg(*others, F.count("*").alias("deliveries"))
+    collapsed = payloads.join(repeated, "payload_id", "left_semi").groupBy("payload_id")
+    single = payloads.join(repeated, "payload_id", "left_anti").withColumn("deliveries", F.lit(1))
+    return single.unionByName(collapsed.agg(*others, F.count("*").alias("deliveries")))
 
 
 def parse_headers(payloads: DataFrame) -> DataFrame:
@@ -38,8 +47,7 @@ def parse_headers(payloads: DataFrame) -> DataFrame:
             "series": F.reverse(_field("series", "array<map<string, string>>")),
             "interval_minutes": F.when(F.schema_of_variant(interval) == "BIGINT", interval.cast("bigint")),
             "is_deprecated": F.to_json(_field("deprecated", "variant")) == "true",
-            # A variant prints with sorted keys and no white space, so layout leaves the digest alone.
-            "payload_sha256": F.sha2(F.try_variant_get("document", "$[0]", "string"), 256),
+            "payload_sha256": F.sha2(_canonical_body(), 256),
         }
     )
 
@@ -68,6 +76,14 @@ def _document() -> Column:
     return F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
 
 
+def _canonical_body() -> Column:
+    """A variant prints with sorted keys and no white space. Only unusual numbers call for a second parse."""
+    body = F.col("body")
+    respelled = F.to_json(F.try_parse_json(respell_numbers(body)))
+    is_unusual = F.isnotnull("document") & body.rlike(READ_AS_DOUBLE)
+    return F.when(is_unusual, respelled).otherwise(F.try_variant_get("document", "$[0]", "string"))
+
+
 def _is_json_object() -> Column:
     is_one_value = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(F.xxhash64("body"))
     return is_one_value & F.col("body").rlike(r"\A\s*\{")
@@ -107,17 +123,20 @@ def _rejection_reason() -> Column:
         | (F.isnull("interval_minutes") & _field("interval_minutes").isNotNull())
     )
     bad_timestamp = F.expr("exists(records, r -> r.timestamp is not null and r.ts_utc is null)")
-    bad_value = F.exists(
-        "records",
-        lambda r: r["timestamp"].isNotNull() & F.exists(F.map_values(r["values"]), _is_no_number),
+    # A number too large for a double reads as the word Infinity. Only its type tells it from that word.
+    has_infinity_as_text = _any_value(F.col("records"), lambda text: text.isin(*INFINITIES)) & _any_value(
+        _field("data", "array<struct<timestamp: string, values: map<string, variant>>>"),
+        lambda value: (F.schema_of_variant(value) == "STRING") & value.cast("string").isin(*INFINITIES),
     )
+    has_other_text = _any_value(F.col("records"), lambda text: ~text.rlike(JSON_NUMBER) & ~text.isin(*INFINITIES))
+    bad_value = has_other_text | has_infinity_as_text
     return F.when(bad_body, "bad_body").when(bad_timestamp, "bad_timestamp").when(bad_value, "bad_value")
 
 
-def _is_no_number(text: Column) -> Column:
-    """Null for a null. A number too large for a double reads as the word Infinity, yet is one."""
-    overflowed = text.isin("Infinity", "-Infinity") & ~F.col("body").contains("Infinity")
-    return F.when(~text.rlike(JSON_NUMBER), ~overflowed)
+def _any_value(records: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether a record with a timestamp has a value that passes ``test``; never null."""
+    found = F.exists(records, lambda r: r["timestamp"].isNotNull() & F.exists(F.map_values(r["values"]), test))
+    return F.coalesce(found, F.lit(False))
 
 
 def flatten_payloads(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -145,10 +164,11 @@ def flatten_payloads(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def within_dates(parsed: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Keep only the records whose local date, as the feed wrote it, lies from ``start`` to ``end``."""
+    """Leave out the records whose local date, as the feed wrote it, lies outside ``start`` to ``end``."""
 
     def is_inside(record: Column) -> Column:
-        return record["timestamp"].substr(1, 10).try_cast("date").between(start, end)
+        written = record["timestamp"]
+        return written.isNull() | written.substr(1, 10).try_cast("date").between(start, end)
 
     return parsed.withColumn("records", F.filter("records", is_inside))
 
@@ -172,6 +192,23 @@ def rejected_payloads(parsed: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(["payload_id"])
 
 
+def records_without_timestamp(parsed: DataFrame) -> DataFrame:
+    """Each record that flattening drops from an accepted response, once, with the rows it would have given."""
+    return (
+        parsed.where("reason is null")
+        .selectExpr("*", "posexplode(records) as (place, record)")
+        .where("record.timestamp is null")
+        .selectExpr(
+            "*",
+            "place + 1L as record_no",
+            "nvl(array_size(map_keys(record.values)), 0L) as rows_lost",
+            "nvl(map_contains_key(record.values, 'load'), false) as has_load",
+        )
+        .select(*schemas.DROPPED_RECORDS)
+        .distinct()
+    )
+
+
 def check_payload_schema(parsed: DataFrame, version: str = EXPECTED_SCHEMA_VERSION) -> DataFrame:
     """A warning for each response in another format version, and each from a deprecated endpoint."""
     warnings = F.array(

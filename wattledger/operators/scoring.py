@@ -104,7 +104,7 @@ def exclude_warmup(scored: DataFrame, months: int = WARMUP_MONTHS) -> DataFrame:
     return scored.join(numbered.where(F.col("ordinal") < months), keys, "left_anti")
 
 
-def headline_deltas(scored: DataFrame) -> DataFrame:
+def headline_deltas(scored: DataFrame, *also: Column) -> DataFrame:
     """The model's metrics and its margin over the operator. A negative delta favours the model."""
     return scored.groupBy(*COUNTRY).agg(
         F.count("*").alias("hours"),
@@ -114,6 +114,18 @@ def headline_deltas(scored: DataFrame) -> DataFrame:
         bias("tso_forecast_mw").alias("tso_bias_mw"),
         (mae("model_mw") - mae("tso_forecast_mw")).alias("mae_delta_mw"),
         (mape("model_mw") - mape("tso_forecast_mw")).alias("mape_delta_pp"),
+        *also,
+    )
+
+
+def backtest_headline(backtest: DataFrame) -> DataFrame:
+    """``headline_deltas`` with all of the operator's metrics, and last week's load as the yardstick."""
+    tso_mae, tso_mape, _ = error_metrics("tso_forecast_mw", "tso_")
+    return headline_deltas(backtest, tso_mae, tso_mape, mae("lag_7d").alias("naive_mae_mw")).select(
+        *COUNTRY,
+        *("hours", "first_date", "last_date"),
+        *("tso_mae_mw", "tso_mape_pct", "tso_bias_mw", "naive_mae_mw"),
+        *("model_mae_mw", "model_mape_pct", "model_bias_mw", "mae_delta_mw", "mape_delta_pp"),
     )
 
 

@@ -24,6 +24,7 @@ from wattledger.functions.clock import (
 )
 from wattledger.functions.metrics import approx_quantiles, bias, mae
 from wattledger.operators.versions import VALUE_ORDER, latest_load_where
+from wattledger.session import lookup_table
 
 # Each band holds the delays below its limit, in hours, that no earlier band holds.
 DELAY_BANDS = {"ahead": 0, "day_1": 24, "day_2": 48, "days_3_to_5": 120}
@@ -101,7 +102,7 @@ def assess_finality(
         .when(F.col("is_complete_day"), "final")
         .otherwise("incomplete")
     )
-    waits = waiting_times(revisions)
+    waits = lookup_table(waiting_times(revisions))
 
     def add_final_at(rows: DataFrame) -> DataFrame:
         return (

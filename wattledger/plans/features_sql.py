@@ -149,3 +149,14 @@ select m.country, m.month as month_start, ordinal as month_ordinal, count(actual
 from months m
 left join hours h on h.country = m.country and h.month < m.month and actual_mw is not null
 where ordinal >= 12 group by all"""
+
+WEATHER_KNOWN_AT_CUTOFF = f"""
+select * from (
+    select country, hour_utc, issued_at,
+        case when isfinite(irradiance_wm2) then irradiance_wm2 end as irradiance_wm2,
+        case when isfinite(temperature_c) then temperature_c end as temperature_c,
+        case when isfinite(wind_speed_ms) then wind_speed_ms end as wind_speed_ms
+    from weather_forecasts
+    where {berlin("issued_at")} <= {berlin("hour_utc")}::date - interval 12 hour)
+qualify 1 = row_number() over (partition by country, hour_utc order by issued_at desc,
+    irradiance_wm2 desc nulls last, temperature_c desc nulls last, wind_speed_ms desc nulls last)"""

@@ -100,6 +100,32 @@ left join (
         count(*) filter (source = 'public_power_forecast') as forecasts
     from ({REQUESTED_ROWS}) group by all) using (request_id)"""
 
+RETRIED_REQUESTS = f"""
+with runs as (from ingest_requests join ({REQUEST_OUTCOMES}) using (request_id, country) where not dry_run)
+select failure.request_id, failure.country, failure.status, count(retry.request_id) as retries,
+    last(retry.request_id order by retry.requested_at, retry.request_id) as last_retry_id,
+    last(retry.rows_appended order by retry.requested_at, retry.request_id) as last_retry_rows,
+    greatest(failure.end_date - failure.start_date + 1, 0) - list_unique(flatten(list(
+        generate_series(greatest(retry.start_date, failure.start_date), least(retry.end_date, failure.end_date),
+            if(retry.request_id is null, null, interval 1 day)))))::bigint as open_days,
+    retries > 0 and open_days = 0 as is_superseded
+from runs failure
+left join runs retry on retry.status = 'loaded' and retry.country = failure.country
+    and retry.requested_at > failure.requested_at
+    and greatest(retry.start_date, failure.start_date) <= least(retry.end_date, failure.end_date)
+where failure.status != 'loaded'
+group by failure.request_id, failure.country, failure.status, failure.start_date, failure.end_date"""
+
+RECORDS_WITHOUT_TIMESTAMP = f"""
+select payload_id, record_no, country, source, url, fetched_at,
+    ifnull(len(json_keys(record, '$.values')), 0) as rows_lost,
+    ifnull('load' in json_keys(record, '$.values'), false) as has_load
+from (
+    select * exclude (records), unnest(records) as record, generate_subscripts(records, 1) as record_no
+    from (select * exclude (doc, body), json_extract(doc, '$.data[*]') as records from ({DOCUMENTS})))
+anti join ({REJECTED_PAYLOADS}) using (payload_id)
+where (record ->> 'timestamp') is null"""
+
 DRY_RUN_SAMPLES = f"""
 select request_id,
     row_number() over (partition by request_id order by source, ts_utc, series_id, country,

@@ -9,12 +9,13 @@ from wattledger.forecasting.features import DAY_AHEAD_FEATURES
 from wattledger.forecasting.pooled import backtest_pooled
 from wattledger.forecasting.recalibration import fit_huber_lines
 from wattledger.forecasting.ridge import backtest_ridge
-from wattledger.jobs import forecast
+from wattledger.jobs import daily, forecast
 from wattledger.operators.scoring import report_backtest
 from wattledger.plans import layers
+from wattledger.plans.features import day_ahead_weather
 from wattledger.plans.warehouse import adopt_dataset
 from wattledger.session import checkpointed, scratch_folder
-from wattledger.sources.datasets import read_observations
+from wattledger.sources.datasets import read_payloads
 from wattledger.sources.tables import store
 from wattledger.sources.warehouse import scratch_warehouse
 
@@ -23,14 +24,26 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(layers.features(spark, data_dir))
 
 
+def _backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    warehouse = scratch_warehouse(spark, "backtest")
+    warehouse.hourly.replace(layers.hourly(spark, data_dir))
+    return forecast.run_backtest(warehouse, warehouse.path("backtest"), **options)
+
+
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Store the hourly table, backtest boosted trees on it month by month, and save the predictions."""
-    warehouse = adopt_dataset(spark, data_dir, "backtest")
-    warehouse.hourly.replace(layers.hourly(spark, data_dir))
-    saved = forecast.run_backtest(warehouse, warehouse.path("backtest"), settings=settings)
-    return saved.drop("tso_ae", "model_ae")
+    return _backtest(spark, data_dir, settings=settings).drop("train_rows", "tso_ae", "model_ae")
+
+
+def complete_hours_backtest(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """The same backtest with models that learn only from hours that have all their readings."""
+    return _backtest(spark, data_dir, settings=settings, complete_hours_only=True).select(
+        *COUNTRY_HOUR, "month_start", "is_complete_hour", "actual_mw", "lag_7d", "train_rows", "model_mw"
+    )
 
 
 def backtest_report(
@@ -40,6 +53,11 @@ def backtest_report(
     return report_backtest(walk_forward_backtest(spark, data_dir, settings), warmup)
 
 
+def retrain_and_publish(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Load what has landed, rebuild, backtest and refresh the dashboard, and return its headline."""
+    return daily.retrain(read_payloads(spark, data_dir), adopt_dataset(spark, data_dir, "retrain"), settings)
+
+
 def leakage_effect(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """How much yesterday's final load, which no day-ahead forecaster has, flatters the model."""
     return backtests.measure_leakage(_features(spark, data_dir), settings)
@@ -55,14 +73,9 @@ def holiday_feature_effect(
 def weather_backtest(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Whether weather, as measured by solar and wind infeed, cuts the midday error.
-
-    ``day_ahead`` uses only infeed that had settled in time. ``hindsight`` uses the hour's own, which no
-    forecaster has: it is no result to publish, but shows what a perfect weather feed would be worth.
-    """
-    observed = checkpointed(weather.weather_from_infeed(read_observations(spark, data_dir)))
-    outlooks = {"day_ahead": weather.persistence_outlook(observed), "hindsight": observed}
-    return weather.measure_weather(layers.features(spark, data_dir), outlooks, settings)
+    """Whether the weather forecast that was known a day ahead cuts the model's error, above all at midday."""
+    outlook = day_ahead_weather(spark, data_dir).drop("issued_at")
+    return weather.measure_weather(layers.features(spark, data_dir), outlook, settings)
 
 
 def model_tuning(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:

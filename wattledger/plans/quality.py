@@ -17,7 +17,7 @@ from wattledger.sources.tables import store
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All layers by name. Those that both checks and later layers read are computed once."""
     raw = read_observations(spark, data_dir)
-    staged = checkpointed(add_observation_key(latest_load(raw)))
+    staged = add_observation_key(checkpointed(latest_load(raw)))
     hourly = checkpointed(hourly_load(staged))
     return {"raw": raw, "staged": staged, "hourly": hourly, "accuracy": forecast_accuracy(hourly)}
 

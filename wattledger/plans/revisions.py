@@ -8,8 +8,8 @@ from wattledger.jobs.build import rebuild
 from wattledger.operators import settling, versions
 from wattledger.operators.hourly import local_day_totals
 from wattledger.plans import layers
-from wattledger.plans.warehouse import adopt_dataset
 from wattledger.session import checkpointed
+from wattledger.sources.warehouse import scratch_warehouse
 
 LOOK_BACK_TO = dt.datetime(2025, 5, 9, tzinfo=dt.UTC)
 
@@ -21,7 +21,7 @@ def load_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = LOOK_BA
 
 def load_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row for each period in which a reading held one value."""
-    table = adopt_dataset(spark, data_dir, "history").history
+    table = scratch_warehouse(spark, "history").history
     return rebuild(table, versions.version_history(layers.versions(spark, data_dir)))
 
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the warehouse queries, and the building blocks that the other statements share."""
 
-from wattledger.plans.ingestion_sql import LANDED_ROWS
+from wattledger.plans.ingestion_sql import LANDED_ROWS, RESPONSE_ROWS
 
 HOUR_US = 3_600_000_000
 PRESENT = "timestamptz '2025-05-11 06:00:00+00'"
@@ -126,6 +126,31 @@ left join (
     from ({load_revisions(WITH_LANDED)}) where series_type = 'actual' group by all)
 using (country, date_local)"""
 
+
+def days_after_batch(number: int) -> str:
+    def day(ts: str) -> str:
+        return f"country, timezone('UTC', {ts})::date as ts_date"
+
+    batch = "2 + sign(timezone('UTC', ingested_at)::date - date '2025-05-12')"
+    raw = f"(from observations union all by name from landed where {batch} <= {number})"
+    return f"""
+    select {number}::bigint as batch_no, country, ts_date, rows_appended, ifnull(hourly_rows, 0) as hourly_rows,
+        ifnull(revisions, 0) as revisions, actual_mwh, mae_mw
+    from (select {day("ts_utc")}, count(*) as rows_appended from landed where {batch} = {number} group by all)
+    left join (
+        select {day("hour_utc")}, count(*) as hourly_rows, sum(load_mw) filter (series_type = 'actual') as actual_mwh
+        from ({hourly_load(raw)}) group by all) using (country, ts_date)
+    left join (
+        select {day("ts_utc")}, count(*) as revisions
+        from ({load_revisions(raw)}) group by all) using (country, ts_date)
+    left join (
+        select {day("hour_utc")}, avg(abs_error_mw) as mae_mw
+        from ({forecast_accuracy(raw)}) group by all) using (country, ts_date)"""
+
+
+DAYS_AFTER_EACH_BATCH = f"""
+with landed as materialized ({RESPONSE_ROWS}) {" union all ".join(map(days_after_batch, (1, 2, 3)))}"""
+
 MERGE_ACTIONS = f"""
 select country, series_type, ts_utc,
     case when held.ingested_at is null then 'inserted'

@@ -59,6 +59,15 @@ CHALLENGER_FORECASTS = {
     "issued_at": "timestamp",
 }
 
+WEATHER_FORECASTS = {
+    "country": "string",
+    "hour_utc": "timestamp",
+    "issued_at": "timestamp",
+    "irradiance_wm2": "double",
+    "temperature_c": "double",
+    "wind_speed_ms": "double",
+}
+
 COUNTRY_ZONES = {"country_code": "string", "time_zone": "string", "calendar_name": "string"}
 
 HOLIDAY_RULES = {
@@ -85,6 +94,13 @@ SCHEMA_WARNINGS = {
     **RESPONSE,
     "schema_version": "string",
 }
+DROPPED_RECORDS = {
+    "payload_id": "bigint",
+    "record_no": "bigint",
+    **pick(FEED_PAYLOADS, "country", "source", "url", "fetched_at"),
+    "rows_lost": "bigint",
+    "has_load": "boolean",
+}
 
 LEDGER = {
     "payload_id": "bigint",

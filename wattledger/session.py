@@ -115,6 +115,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df.hint("broadcast") if df.count() <= max_rows else df
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Compute a narrow table once, and mark it for broadcast if it proves small."""
+    return broadcast_if_small(checkpointed(df))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's stragglers leave no core idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

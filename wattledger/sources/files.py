@@ -1,5 +1,7 @@
 """The few file operations that DataFrames cannot express, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,18 +20,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """Names of the folder's entries; none if there is no such folder."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
-
-    def holds(self, pattern: str) -> bool:
-        """Whether any entry of the folder matches a glob pattern."""
-        return bool(self._system.globStatus((self / pattern)._path))
-
-    def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
+    def matching(self, pattern: str = "*") -> Iterator[str]:
+        """The paths below the folder that match a glob pattern, relative to it; none if there is no such folder."""
+        depth = pattern.count("/") + 1
+        for entry in self._system.globStatus((self / pattern)._path) or ():
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

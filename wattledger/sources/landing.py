@@ -17,6 +17,8 @@ from wattledger.sources.tables import writer
 
 # Spark's default stops at milliseconds, which would change the order of close fetches.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# The JSON reader's own limit is 20 MB, which a year of quarter hours can exceed.
+LONGEST_STRING = 2**31 - 1
 
 
 def land_payloads(payloads: DataFrame, path: str) -> None:
@@ -25,7 +27,7 @@ def land_payloads(payloads: DataFrame, path: str) -> None:
 
 def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     reader = spark.read.schema(schemas.ddl(schemas.FEED_PAYLOADS))
-    return reader.options(mode="FAILFAST", timeZone="UTC").json(paths)
+    return reader.options(mode="FAILFAST", timeZone="UTC", maxStringLen=LONGEST_STRING).json(paths)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +39,7 @@ def read_landed_in_batches(spark: SparkSession, path: str, batches: int) -> Iter
     """The folder's responses, cut by file so that no batch has to read another's bytes."""
     files = sorted(_scan(spark, path).inputFiles())
     for group in batched(files, max(1, math.ceil(len(files) / batches))):
-        yield _scan(spark, [unquote(file) for file in group])
+        yield spread(_scan(spark, [unquote(file) for file in group]))
 
 
 def read_feed(

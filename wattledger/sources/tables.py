@@ -5,25 +5,30 @@ A table has one writer at a time.
 
 import datetime as dt
 import json
+import logging
 import re
 import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import utc_date
 from wattledger.schemas import Columns, ddl
-from wattledger.session import broadcast_if_small
+from wattledger.session import checkpointed, lookup_table
 from wattledger.sources.files import Location, OwnedFolder
 
-Period = Literal["day", "month"]
+log = logging.getLogger(__name__)
 
-# Partitions, each named by its first UTC date. None stands for the whole table.
-Partitions = Sequence[dt.date] | None
+# A UTC date, or a date and a bucket.
+Partition = dt.date | tuple[dt.date, int]
+# None stands for the whole table.
+Partitions = Sequence[Partition] | None
+
+EPOCH = dt.date(1970, 1, 1)
 
 # Parquet pages carry their own checksums, so local folders need no checksum file beside each file.
 NO_CHECKSUM_FILES = {
@@ -46,7 +51,7 @@ def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
 
 def _refuse_foreign_folder(spark: SparkSession, path: str) -> None:
     """An overwrite clears the whole folder, so a mistyped path must not reach it."""
-    foreign = [name for name in Location(spark, path).names() if not SPARK_OUTPUT.fullmatch(name)]
+    foreign = [name for name in Location(spark, path).matching() if not SPARK_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, so it is no table and is not replaced")
 
@@ -61,21 +66,59 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that were added or removed, as ``change`` says, counting each copy of a repeated row."""
+    change = F.expr("explode(array_repeat(if(net > 0, 'added', 'removed'), abs(net))) as change")
+    return (
+        after.withColumn("sign", F.lit(1))
+        .unionByName(before.withColumn("sign", F.lit(-1)))
+        .groupBy(after.columns)
+        .agg(F.sum("sign").cast("int").alias("net"))
+        .select(change, *after.columns)
+    )
+
+
+class Update(NamedTuple):
+    """The rows that the touched keys had, those they have now, and the ``difference``."""
+
+    before: DataFrame
+    after: DataFrame
+    changes: DataFrame
+
+
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named ``name``, one for each UTC day or month of the timestamp ``column``."""
+    """Folders named ``name``, one for each UTC day of the timestamp ``column``.
+
+    With ``buckets``, a day has that many folders, to which the countries are dealt by hash.
+    """
 
     name: str
     column: str
-    period: Period = "day"
+    buckets: int | None = None
+
+    @property
+    def folders(self) -> Columns:
+        # The name states the number of buckets, so that a table cannot be updated with another.
+        return {self.name: "date", **({f"bucket_of_{self.buckets}": "int"} if self.buckets else {})}
+
+    def values(self) -> list[Column]:
+        values = (utc_date(self.column), F.pmod(F.hash("country"), F.lit(self.buckets)))
+        return [value.alias(name) for name, value in zip(self.folders, values)]
+
+    def folder(self, partition: Partition) -> str:
+        return "/".join(map("{}={}".format, self.folders, partition if self.buckets else [partition]))
 
-    def value(self) -> Column:
-        date = utc_date(self.column)
-        return (date if self.period == "day" else F.trunc(date, "month")).alias(self.name)
+    def partition(self, folder: str) -> Partition:
+        day, *bucket = (level.partition("=")[2] for level in folder.split("/"))
+        return (dt.date.fromisoformat(day), int(*bucket)) if bucket else dt.date.fromisoformat(day)
 
-    def among(self, partitions: Sequence[dt.date]) -> Column:
-        dates = ", ".join(f"date'{partition}'" for partition in partitions)
-        return F.expr(f"{self.name} in ({dates})") if dates else F.lit(False)
+    def among(self, partitions: Sequence[Partition]) -> Column:
+        """Whether a row lies in one of ``partitions``. They are numbered, which keeps a long list cheap to plan."""
+        day, bucket, *_ = *self.folders, 0
+        count, pairs = self.buckets or 1, (each if self.buckets else (each, 0) for each in partitions)
+        numbers = ", ".join(str((date - EPOCH).days * count + number) for date, number in pairs)
+        return F.expr(f"unix_date({day}) * {count} + {bucket} in ({numbers})") if numbers else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -95,23 +138,20 @@ class Table:
         """The rows of the given partitions. A table that was never written has none."""
         rows = self._scan_stored(partitions)
         for entry in self._unfinished_rewrites():
-            replaced = _partitions_in(entry)
-            untouched = F.lit(False) if replaced is None else ~self.partitioning.among(replaced)
-            rows = rows.where(untouched).unionByName(self._scan_journal(entry))
-        if partitions is not None:
-            rows = rows.where(self.partitioning.among(partitions))
+            replacement = self._scan_journal(entry).where(self._among(partitions))
+            rows = rows.where(~self._among(self._partitions_in(entry))).unionByName(replacement)
         return rows.selectExpr(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` fall in: a list no longer than the calendar."""
+        """The partitions that ``rows`` fall in: a list that the calendar bounds."""
         if self.partitioning is None:
             return None
-        dates = rows.select(self.partitioning.value()).distinct()
-        return sorted(row[0] for row in dates.collect())
+        found = rows.select(self.partitioning.values()).distinct().collect()
+        return sorted(tuple(row) if self.partitioning.buckets else row[0] for row in found)
 
     def append(self, rows: DataFrame) -> None:
         self._prepare_partial_write()
-        self._writer(rows, "append").parquet(self.path)
+        self._writer(self._arrange(rows), "append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet."""
@@ -120,68 +160,89 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the table from ``rows``. An empty result still gives a readable table."""
         self.recover()
-        self._overwrite_all(rows)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Rebuild the partitions that ``rows`` fall in, and leave the others alone."""
-        self._prepare_partial_write()
-        self._overwrite(rows, "dynamic")
+        self._overwrite_all(self._arrange(rows))
 
     def rewrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make ``rows`` the content of the very partitions that they were derived from.
 
         Spark drops a partition before it moves the new one in, so a stop in between would lose rows
         that exist nowhere else. They therefore go to a journal beside the table first. Until the
-        overwrite is through, ``read`` takes them from there, and the next write completes it.
+        overwrite is through, ``read`` takes them from there, and the next write completes it. The
+        journal already has the table's order, so publishing it takes no shuffle.
         """
         self._prepare_partial_write()
         entry = OwnedFolder(self.spark, f"{self.path}.journal/{uuid.uuid4().hex}")
-        writer(self._conform(rows), "error").parquet(f"{entry.uri}/rows")
-        (entry / "partitions.json").write_text(json.dumps(partitions, default=str))
+        writer(self._sort(self._arrange(rows)), "error").parquet(f"{entry.uri}/rows")
+        folders = partitions and [self.partitioning.folder(partition) for partition in partitions]
+        (entry / "partitions.json").write_text(json.dumps(folders))
         (entry / "ready").write_text()
         self._publish(entry)
         entry.discard(first="ready")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys, which include the time."""
-        partitions = self.partitions_of(rows)
-        kept = self.read(partitions).join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
-        self.rewrite(kept.unionByName(rows.selectExpr(*self.columns)), partitions)
+    def update(self, touched: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> Update:
+        """Replace the stored rows that have a key in ``touched`` by what ``revise`` makes of them.
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Partitions:
-        """Fold ``rows`` into the partitions they touch, and return those partitions.
-
-        ``combine`` reduces old and new rows together. If it ignores repeats, as a maximum does, then
-        merging a batch a second time changes nothing.
+        The key includes the time. A partition is rewritten only if it loses a row. One that just
+        gains rows gets them appended, and any other is left alone. Since the difference is taken
+        from what is stored, running an update again after a stop writes only what is still missing.
+        """
+        self._prepare_partial_write()
+        keys, touched = touched.columns, lookup_table(touched.distinct())
+        stored = self.read(self.partitions_of(touched))
+        before = checkpointed(stored.join(touched, keys, "left_semi"))
+        after = checkpointed(self._typed(revise(before)))
+        changes = checkpointed(difference(before, after))
+
+        if losing := self.partitions_of(changes.where("change = 'removed'")):
+            content = stored.join(touched, keys, "left_anti").unionByName(after)
+            self.rewrite(self._conform(content).where(self._among(losing)), losing)
+        added = self._conform(changes.where("change = 'added'")).where(~self._among(losing))
+        if not added.isEmpty():
+            self.append(added)
+        return Update(before, after, changes)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Update:
+        """Store ``rows``, which are read twice, in place of the stored rows with the same keys."""
+        return self.update(rows.select(*keys), lambda _: rows)
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fold ``rows`` into the stored rows with the same keys, and return what those keys now have.
+
+        ``combine`` reduces the rows of each key, first the new ones alone. If it ignores repeats, as
+        a maximum does, then merging a batch a second time writes nothing.
         """
-        partitions = self.partitions_of(rows)
-        merged = combine(self.read(partitions).unionByName(rows.selectExpr(*self.columns)))
-        if self.exists() or self._unfinished_rewrites():
-            self.rewrite(merged, partitions)
-        else:
-            self.append(merged)
-        return partitions
+        arrived = checkpointed(combine(self._typed(rows)))
+        return self.update(arrived.select(*keys), lambda stored: combine(stored.unionByName(arrived))).after
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped. Every write does this first."""
         for entry in self._unfinished_rewrites():
             self._publish(entry)
             (entry / "applied").write_text()
+            log.warning("completed the rewrite that an earlier run began; %s is no longer needed", entry.uri)
+
+    def _folders(self) -> Columns:
+        return self.partitioning.folders if self.partitioning else {}
 
     def _stored_columns(self) -> Columns:
-        return {**self.columns, **({self.partitioning.name: "date"} if self.partitioning else {})}
+        return {**self.columns, **self._folders()}
+
+    def _among(self, partitions: Partitions) -> Column:
+        return F.lit(True) if partitions is None else self.partitioning.among(partitions)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(ddl(self._stored_columns()))
 
     def _scan_stored(self, partitions: Partitions) -> DataFrame:
-        """Only the wanted folders are listed, so a small batch costs the same in a table of any age."""
+        """Only the wanted days' files are listed, so a small batch costs the same in a table of any size."""
         if partitions is None:
             return self._reader().parquet(self.path) if self.exists() else self._no_rows()
-        folders = f"{self.partitioning.name}={{{','.join(map(str, partitions))}}}"
-        if not Location(self.spark, self.path).holds(folders):
+        days = {self.partitioning.folder(partition).split("/")[0] for partition in partitions}
+        pattern = f"{{{','.join(days)}}}"
+        if not days or not any(Location(self.spark, self.path).matching(pattern)):
             return self._no_rows()
-        return self._reader().option("basePath", self.path).parquet(f"{self.path}/{folders}")
+        rows = self._reader().option("basePath", self.path).parquet(f"{self.path}/{pattern}")
+        return rows.where(self._among(partitions))
 
     def _scan_journal(self, entry: Location) -> DataFrame:
         return self._reader().parquet(f"{entry.uri}/rows")
@@ -190,34 +251,38 @@ class Table:
         nulls = (f"cast(null as {kind}) {name}" for name, kind in self._stored_columns().items())
         return self.spark.sql(f"select {', '.join(nulls)} limit 0")
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"cast({name} as {kind}) {name}" for name, kind in self.columns.items()))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        typed = (f"cast({name} as {kind}) {name}" for name, kind in self.columns.items())
-        rows = rows.selectExpr(*typed)
-        return rows.select("*", self.partitioning.value()) if self.partitioning else rows
+        return self._typed(rows).select("*", *(self.partitioning.values() if self.partitioning else ()))
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a huge one over many tasks."""
-        folders = [self.partitioning.name] if self.partitioning else []
-        rows = self._conform(rows).hint("rebalance", *(folders or self.cluster_by[:1]))
-        if folders or self.cluster_by:
-            rows = rows.sortWithinPartitions(*folders, *self.cluster_by)
-        return writer(rows, mode).partitionBy(folders)
+        return self._conform(rows).hint("rebalance", *(self._folders() or self.cluster_by[:1]))
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+    def _sort(self, arranged: DataFrame) -> DataFrame:
+        order = [*self._folders(), *self.cluster_by]
+        return arranged.sortWithinPartitions(order) if order else arranged
 
-    def _overwrite_all(self, rows: DataFrame) -> None:
+    def _writer(self, arranged: DataFrame, mode: str) -> DataFrameWriter:
+        return writer(self._sort(arranged), mode).partitionBy(list(self._folders()))
+
+    def _overwrite(self, arranged: DataFrame, mode: str) -> None:
+        self._writer(arranged, "overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _overwrite_all(self, arranged: DataFrame) -> None:
         _refuse_foreign_folder(self.spark, self.path)
-        self._overwrite(rows, "static")
-        if self.partitioning and not Location(self.spark, self.path).holds("*=*"):
-            self._write_empty_partition(dt.date(1970, 1, 1))
+        self._overwrite(arranged, "static")
+        if self.partitioning and not any(Location(self.spark, self.path).matching("*=*")):
+            self._write_empty_partition((EPOCH, 0) if self.partitioning.buckets else EPOCH)
 
-    def _write_empty_partition(self, partition: dt.date) -> None:
-        name = self.partitioning.name
-        writer(self._no_rows().drop(name), "overwrite").parquet(f"{self.path}/{name}={partition}")
+    def _write_empty_partition(self, partition: Partition) -> None:
+        path = f"{self.path}/{self.partitioning.folder(partition)}"
+        writer(self._no_rows().select(*self.columns), "overwrite").parquet(path)
 
     def _publish(self, entry: Location) -> None:
-        rows, partitions = self._scan_journal(entry), _partitions_in(entry)
+        rows, partitions = self._scan_journal(entry), self._partitions_in(entry)
         if partitions is None:
             self._overwrite_all(rows)
             return
@@ -228,17 +293,19 @@ class Table:
                 self._write_empty_partition(partition)
 
     def _prepare_partial_write(self) -> None:
-        folder, layout = Location(self.spark, self.path), self.partitioning
-        if layout and folder.holds("*=*") and not folder.holds(f"{layout.name}=*"):
-            raise ValueError(f"{self.path} is not partitioned by {layout.period}")
+        folder = Location(self.spark, self.path)
+        for name in self._folders():
+            first = next(iter(folder.matching("[^_.]*")), f"{name}=")
+            if not first.startswith(f"{name}="):
+                raise ValueError(f"{self.path} is not partitioned by {name}")
+            folder /= first
         self.recover()
 
     def _unfinished_rewrites(self) -> list[Location]:
         journal = Location(self.spark, f"{self.path}.journal")
-        entries = [journal / name for name in journal.names()]
-        return [e for e in entries if (e / "ready").exists() and not (e / "applied").exists()]
-
+        marks = [mark.split("/") for mark in journal.matching("*/{ready,applied}")]
+        return [journal / entry for entry, _ in marks if [entry, "applied"] not in marks]
 
-def _partitions_in(entry: Location) -> Partitions:
-    dates = json.loads((entry / "partitions.json").read_text())
-    return None if dates is None else [dt.date.fromisoformat(date) for date in dates]
+    def _partitions_in(self, entry: Location) -> Partitions:
+        folders = json.loads((entry / "partitions.json").read_text())
+        return folders and [self.partitioning.partition(folder) for folder in folders]

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import schemas
 from wattledger.session import scratch_folder
-from wattledger.sources.datasets import input_path
-from wattledger.sources.files import Location
-from wattledger.sources.tables import Partitioning, Partitions, Period, Table
+from wattledger.sources.tables import Partitioning, Partitions, Table
 
-# Below this raw size, day partitions of the derived tables would be files of a megabyte or so.
-DAY_PARTITIONS_FROM_BYTES = 4 * 1024**3
+COUNTRY_BUCKETS = 4
 
 
 class Warehouse:
-    """All tables under ``root``.
+    """All tables under ``root``, partitioned by UTC day.
 
-    The raw table is partitioned by UTC day, and the tables derived from it by ``period``.
+    Tables of single readings, which corrections keep changing, split each day into ``buckets`` of
+    countries, so that one grid's correction does not rewrite all grids.
     ``archive`` is raw history that is stored elsewhere. It is read in place, as the start of the raw
     table, so that adopting it needs no copy.
     """
@@ -26,12 +24,12 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        period: Period = "day",
         archive: DataFrame | None = None,
+        buckets: int = COUNTRY_BUCKETS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.period = period
+        self.buckets = buckets
         self.archive = archive
 
         # Each raw row also names its response, which lets an interrupted load see what it wrote.
@@ -44,11 +42,13 @@ class Warehouse:
         )
         self.quarantine = Table(spark, self.path("quarantine"), schemas.QUARANTINE)
         self.schema_warnings = Table(spark, self.path("schema_warnings"), schemas.SCHEMA_WARNINGS)
+        self.dropped_records = Table(spark, self.path("dropped_records"), schemas.DROPPED_RECORDS)
         self.claims = Table(spark, self.path("claims"), {"payload_id": "bigint"})
         self.ledger = Table(spark, self.path("ledger"), schemas.LEDGER)
+        self.refreshed = Table(spark, self.path("refreshed"), {"payload_id": "bigint"})
 
         by_series = ("country", "series_type")
-        self.latest = self.table("latest_load", schemas.LATEST_LOAD, "ts_utc", by_series)
+        self.latest = self.bucketed_table("latest_load", schemas.LATEST_LOAD, by_series)
         self.hourly = self.table("hourly_load", schemas.HOURLY_LOAD, "hour_utc", by_series)
         self.accuracy = self.table("forecast_accuracy", schemas.FORECAST_ACCURACY, "hour_utc")
         self.revisions = self.table("load_revisions", schemas.LOAD_REVISIONS, "ts_utc", by_series)
@@ -61,9 +61,13 @@ class Warehouse:
     def table(
         self, name: str, columns: schemas.Columns, ts: str, cluster_by: Sequence[str] = ("country",)
     ) -> Table:
-        """A derived table, partitioned by the warehouse's period of ``ts``."""
-        partitioning = Partitioning(f"utc_{self.period}", ts, self.period)
-        return Table(self.spark, self.path(name), columns, partitioning, (*cluster_by, ts))
+        """A derived table, partitioned by the UTC day of ``ts``."""
+        return Table(self.spark, self.path(name), columns, Partitioning("utc_day", ts), (*cluster_by, ts))
+
+    def bucketed_table(self, name: str, columns: schemas.Columns, cluster_by: Sequence[str] = ("country",)) -> Table:
+        """A table of readings, partitioned by UTC day and bucket of countries."""
+        partitioning = Partitioning("utc_day", "ts_utc", self.buckets)
+        return Table(self.spark, self.path(name), columns, partitioning, (*cluster_by, "ts_utc"))
 
     def observations(self, days: Partitions = None) -> DataFrame:
         """Every raw row, archived or appended, on the given UTC days."""
@@ -73,19 +77,11 @@ class Warehouse:
         archive, by_day = self.archive, self.raw.partitioning
         if days is not None:
             if by_day.name not in archive.columns:
-                archive = archive.select("*", by_day.value())
+                archive = archive.select("*", *by_day.values())
             archive = archive.where(by_day.among(days))
         return archive.selectExpr(*schemas.OBSERVATIONS).unionByName(rows)
 
 
-def period_for(spark: SparkSession, data_dir: str) -> Period:
-    """The partition period that suits the size of a dataset's raw table."""
-    size = Location(spark, input_path(data_dir, "observations")).size_in_bytes()
-    return "day" if size >= DAY_PARTITIONS_FROM_BYTES else "month"
-
-
-def scratch_warehouse(
-    spark: SparkSession, name: str, period: Period = "day", archive: DataFrame | None = None
-) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, name: str, archive: DataFrame | None = None) -> Warehouse:
     """An empty warehouse in the shared scratch folder."""
-    return Warehouse(spark, scratch_folder(spark, name), period, archive)
+    return Warehouse(spark, scratch_folder(spark, name), archive)

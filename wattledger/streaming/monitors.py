@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from wattledger import schemas
 from wattledger.domain import (
-    COUNTRY,
+    COUNTRY_HOUR,
     FEED,
     FRESHNESS_ERROR_HOURS,
     FRESHNESS_WARN_HOURS,
     IDENTITY_TOLERANCE_MW,
 )
-from wattledger.functions.clock import HOUR, epoch_period, hour_start, hours_between, instant, plus_hours
+from wattledger.functions.clock import HOUR, epoch_period, hours_between, instant, plus_hours
 from wattledger.functions.values import freshness_status
 from wattledger.operators.components import COMPONENTS, INSTANT, identity_violations, pivot_components
 from wattledger.operators.sequences import merge_spans
@@ -24,7 +24,7 @@ from wattledger.operators.versions import VALUE_ORDER, latest_version, load_vers
 from wattledger.session import run_together
 from wattledger.sources.tables import Table
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.load import VERSION_COLUMNS
+from wattledger.streaming.load import VERSION_COLUMNS, hours_of, read_hours
 
 SETTLING_HOURS = 120
 
@@ -63,31 +63,31 @@ class SettledHours:
         self.spark = warehouse.spark
         self.settling_hours = settling_hours
         columns = schemas.pick(schemas.LATEST_LOAD, *INSTANT, *VALUE_ORDER)
-        self.on_time = warehouse.table("settled_readings", columns, "ts_utc")
+        self.on_time = warehouse.bucketed_table("settled_readings", columns)
         self.late = warehouse.table("late_versions", columns, "ts_utc")
         self.hours = warehouse.table("settled_hours", SETTLED_HOURS, "hour_utc")
 
     def __call__(self, observations: DataFrame, batch_id: int) -> None:
         versions = load_versions(observations).where("series_type = 'actual'")
         is_late = F.col("ingested_at") > plus_hours("ts_utc", self.settling_hours)
-        touched_on_time, touched_late = run_together(
+        on_time, late = run_together(
             self.spark,
-            lambda: self.on_time.merge(versions.where(~is_late), self._latest),
-            lambda: self.late.merge(versions.where(is_late), DataFrame.distinct),
+            lambda: self.on_time.merge(versions.where(~is_late), INSTANT, self._latest),
+            lambda: self.late.merge(versions.where(is_late), list(FETCHED_INSTANT), DataFrame.distinct),
         )
-        touched = sorted({*touched_on_time, *touched_late})
-        late_fetches = self.late.read(touched).selectExpr(*INSTANT, "ingested_at as late_at").distinct()
+        touched = on_time.unionByName(late)
+        late_fetches = read_hours(self.late, touched).selectExpr(*INSTANT, "hour_utc", "ingested_at as late_at")
         hours = (
-            self.on_time.read(touched)
-            .unionByName(late_fetches, allowMissingColumns=True)
-            .groupBy(*COUNTRY, hour_start("ts_utc").alias("hour_utc"))
+            read_hours(self.on_time, touched)
+            .unionByName(late_fetches.distinct(), allowMissingColumns=True)
+            .groupBy(*COUNTRY_HOUR)
             .agg(
                 F.avg("load_mw").alias("load_mw"),
                 F.count("load_mw").alias("readings_present"),
                 F.count("late_at").alias("late_versions"),
             )
         )
-        self.hours.replace_partitions(hours)
+        self.hours.update(hours_of(touched), lambda _: hours)
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
@@ -126,7 +126,8 @@ class FeedSilences:
             F.max("ingested_at").alias("last_fetch"),
             F.expr("timestamp(null) as resumed_at"),
         )
-        self.spans.merge(spans, self._join_spans)
+        known = self.spans.read().unionByName(spans.select(*self.spans.columns))
+        self.spans.rewrite(self._join_spans(known))
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         joined = merge_spans(spans, FEED, "first_fetch", "last_fetch", self.warn_hours * HOUR)
@@ -161,14 +162,13 @@ class ResidualAlerts:
     def __init__(self, warehouse: Warehouse, tolerance: float = IDENTITY_TOLERANCE_MW):
         self.tolerance = tolerance
         columns = {**FETCHED_INSTANT, **dict.fromkeys(COMPONENTS.values(), "double")}
-        self.components = warehouse.table("fetched_components", columns, "ts_utc")
+        self.components = warehouse.bucketed_table("fetched_components", columns)
         self.alerts = warehouse.table("residual_alerts", RESIDUAL_ALERTS, "ts_utc")
 
     def __call__(self, observations: DataFrame, batch_id: int) -> None:
         keys = list(FETCHED_INSTANT)
-        touched = self.components.merge(pivot_components(observations, keys), self._greatest)
-        alerts = identity_violations(self.components.read(touched), keys, self.tolerance)
-        self.alerts.rewrite(alerts, touched)
+        components = self.components.merge(pivot_components(observations, keys), keys, self._greatest)
+        self.alerts.update(components.select(keys), lambda _: identity_violations(components, keys, self.tolerance))
 
     @staticmethod
     def _greatest(components: DataFrame) -> DataFrame:
