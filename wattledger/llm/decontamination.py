@@ -96,7 +96,7 @@ def _word_weights(items: DataFrame, count: int) -> np.ndarray:
 
     def slots(texts: list[bytes]) -> list[np.ndarray]:
         words = _plain_words(texts)
-        return [np.unique(of_text) for of_text in np.split(_weight_slots(words.hashes()), words.bounds[1:-1])]
+        return [np.unique(of_text) for of_text in words.by_text(_weight_slots(words.hashes()))]
 
     used = items.select(F.explode(text_function(slots, pa.list_(pa.int64()))("text")).alias("slot"))
     uses = used.groupBy("slot").count().toArrow()
@@ -122,7 +122,7 @@ class _Scanner:
     @cached_property
     def items(self) -> list[np.ndarray]:
         words = _plain_words(self.texts)
-        return np.split(words.hashes(), words.bounds[1:-1])
+        return words.by_text(words.hashes())
 
     @cached_property
     def indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:

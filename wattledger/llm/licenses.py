@@ -9,7 +9,6 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +96,7 @@ class _Lexicon:
     def __init__(self, templates: Sequence[str], phrases: Mapping[str, str]):
         words = Words.split([text.encode() for text in (*templates, *phrases)], NOT_ALPHANUMERIC)
         self.vocabulary = sorted({words.data[start:end] for start, end in zip(words.starts, words.ends)})
-        places = words.places_in(self.vocabulary)
-        spelled = [places[first:end] for first, end in pairwise(words.bounds)]
+        spelled = words.by_text(words.places_in(self.vocabulary))
         pairs = [np.unique(self._pairs(template)) for template in spelled[: len(templates)]]
         if not all(map(len, [*spelled, *pairs])):
             raise ValueError("a phrase needs a word, and a template two")

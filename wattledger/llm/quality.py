@@ -10,20 +10,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.frames import bind, keep_where, or_empty
+from wattledger.llm.frames import bind, keep_where
 from wattledger.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel
-from wattledger.session import checkpointed
+from wattledger.llm.linear_scorer import FEATURES, hashed_features, probability, train_weights
+from wattledger.llm.words import text_function
 
-TRAINING_ROWS_PER_TASK = 5_000
-SHAPES = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\d+": "0"}
-# Every text counts as having this many more plain words, so that one odd word cannot condemn a short one.
-PRIOR_WORDS = 12
+VECTOR = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
 
 
 class Labeller(NamedTuple):
@@ -48,25 +44,24 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted label model, and the scorer trained on its labels. There is no scorer after a corpus without words."""
+    """A fitted label model, and the weights of the scorer trained on its labels: all 0 after a corpus without words."""
 
     label_model: LabelModel
-    scorer: LogisticRegressionModel | None
+    weights: np.ndarray
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         labellers: Sequence[Labeller] = LABELLERS,
-        max_training_texts: int = 20_000,
-        hash_buckets: int = 1 << 16,
+        max_training_texts: int = 10_000,
         text_column: str = "text",
     ) -> "QualityClassifier":
         """Fit the label model on all documents, and the scorer on up to ``max_training_texts`` distinct texts.
 
         Those are the texts with the least hashes, so the choice depends on neither row order nor ids.
         """
-        texts = docs.select(F.col(text_column).alias("text")).where(_has_words("text"))
+        texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike(r"\S"))
         votes = F.array(*map(_vote, labellers))
         patterns = sorted(_measure(texts).groupBy(votes).count().collect())
         label_model = LabelModel.fit(
@@ -74,26 +69,18 @@ class QualityClassifier:
             np.array([count for _, count in patterns]),
         )
         if not patterns:
-            return cls(label_model, None)
-
-        sample = _least_hashes(texts, max_training_texts)
-        good = _posterior(label_model, labellers).alias("good")
-        labelled = checkpointed(_add_features(_measure(sample), hash_buckets).select("features", good))
-        tasks = 1 + max_training_texts // TRAINING_ROWS_PER_TASK
-        examples = labelled.coalesce(tasks).selectExpr("features", "stack(2, 1d, good, 0d, 1 - good) as (label, weight)")
-        learner = LogisticRegression(weightCol="weight", regParam=0.02, elasticNetParam=0.5, tol=1e-5)
-        return cls(label_model, learner.fit(examples))
+            return cls(label_model, np.zeros(FEATURES + 1))
+        sample = _measure(_least_hashes(texts, max_training_texts))
+        return cls(label_model, _train(sample.select("text", _posterior(label_model, labellers).alias("good"))))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
         """Add ``quality_score``, the probability of a good text, and ``kept``. A null or blank text scores 0."""
-        if self.scorer is None:
-            scored = docs.withColumn("quality_score", _has_words(text_column).cast("double") / 2)
-        else:
-            rows = docs.select(F.struct("*").alias("document"), or_empty(text_column).alias("text"))
-            rows = self.scorer.transform(_add_features(rows, self.scorer.numFeatures))
-            score = F.when(_has_words("text"), vector_to_array(F.col("probability"))[1]).otherwise(0.0)
-            document = F.col("document").withField("quality_score", score).alias("document")
-            scored = rows.select(document).select("document.*")
+
+        def score(texts: list[bytes]) -> list[float]:
+            vectors = hashed_features(texts)
+            return [probability(self.weights, vector) if text.strip() else 0.0 for text, vector in zip(texts, vectors)]
+
+        scored = docs.withColumn("quality_score", text_function(score, pa.float64())(text_column))
         return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 
@@ -127,21 +114,13 @@ def text_signals(text: Column) -> Column:
             share(_repeats(words, 2), count).alias("echo"),
         )
 
-    return bind(_words(text), measure)
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return bind(F.array_remove(F.split(text, r"\s+"), ""), measure)
 
 
 def _repeats(words: Column, distance: int) -> Column:
     return F.size(F.filter(words, lambda word, place: word == F.get(words, place - distance)))
 
 
-def _has_words(text: str) -> Column:
-    return or_empty(text).rlike(r"\S")
-
-
 def _measure(texts: DataFrame) -> DataFrame:
     return texts.select("text", F.inline(F.array(text_signals(F.col("text")))))
 
@@ -164,16 +143,15 @@ def _least_hashes(texts: DataFrame, count: int) -> DataFrame:
     return texts.where(F.xxhash64("text") <= last).distinct()
 
 
-def _add_features(rows: DataFrame, hash_buckets: int) -> DataFrame:
-    """Hash a text's words, their shapes (``Aa.`` for ``Done.``) and a mark for each repeated word into a unit vector."""
-    shapes = F.col("text")
-    for run, stand_in in SHAPES.items():
-        shapes = F.regexp_replace(shapes, run, stand_in)
+def _train(sample: DataFrame) -> np.ndarray:
+    """Hash the sample's texts in parallel, and fit their vectors, which have a bounded length, in one task."""
 
-    def terms(words: Column) -> Column:
-        repeats = F.array_repeat(F.lit("same word"), _repeats(words, 1))
-        return F.concat(words, _words(shapes), repeats, F.array_repeat(F.lit("a"), PRIOR_WORDS))
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("hash")
+        vectors = list(zip(examples["features"].to_numpy(), examples["values"].to_numpy()))
+        return pa.table({"weights": [train_weights(vectors, examples["good"].to_numpy())]})
 
-    rows = rows.withColumn("terms", bind(_words(F.col("text")), terms))
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=hash_buckets).transform(rows)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    vector = text_function(hashed_features, VECTOR)("text").alias("vector")
+    examples = sample.select(F.xxhash64("text").alias("hash"), "good", vector).select("hash", "good", "vector.*")
+    ((weights,),) = examples.groupBy().applyInArrow(fit, "weights array<double>").collect()
+    return np.array(weights)

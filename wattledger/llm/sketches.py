@@ -14,7 +14,7 @@ COLUMNS_AT_ONCE = 2048
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     """Each text's distinct word shingles, as sorted 64-bit hashes."""
     words = Words.split(texts, WHITE_SPACE)
-    return [_distinct(shingle_hashes(hashes, width)) for hashes in np.split(words.hashes(), words.bounds[1:-1])]
+    return [_distinct(shingle_hashes(hashes, width)) for hashes in words.by_text(words.hashes())]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,10 @@ class Words:
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, words, "right") - 1
 
+    def by_text(self, values: np.ndarray) -> list[np.ndarray]:
+        """Cut one value for each word into one array for each text."""
+        return [values[first:end] for first, end in pairwise(self.bounds)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word, which are read eight at a time."""
         lengths = self.ends - self.starts
