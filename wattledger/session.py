@@ -46,7 +46,7 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # For the same reason file sizes say little about row counts. Joins go by measured sizes only.
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"),
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List day folders in a few tasks rather than one task per folder.
