@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.llm.frames import add_totals, detach
 from wattledger.session import checkpointed
 
 
@@ -31,10 +32,10 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node around it."""
     least = _both_ways(links).groupBy("centre").agg(F.min(F.least("centre", "neighbour")).alias("least"))
-    return links.join(least, F.col("root") == F.col("centre")).select("node", F.col("least").alias("root"))
+    return links.join(detach(least, "centre"), F.expr("root = centre")).selectExpr("node", "least as root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(links.groupBy("node").agg(F.min("root").alias("least")), "node")
+    joined = add_totals(links, "node", F.min("root").alias("least"))
     return joined.selectExpr("if(root = least, node, root) as node", "least as root").distinct()

@@ -38,6 +38,20 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def detach(summary: DataFrame, key: str) -> DataFrame:
+    """Prepare a table that was aggregated by ``key`` for a join with rows of which one key may hold very many.
+
+    Spark splits a hot key over many tasks only if it shuffles both sides for the join. Handing the key
+    on through a generator keeps it from reusing the aggregation's shuffle instead.
+    """
+    return summary.withColumn(key, F.explode(F.array(key)))
+
+
+def add_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates over all rows with the same ``key``. Unlike a window, this needs no key to fit one task."""
+    return rows.join(detach(rows.groupBy(key).agg(*totals), key), key)
+
+
 def add_from(
     rows: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -46,7 +60,8 @@ def add_from(
     The column names of ``table`` cannot clash with those of ``rows``.
     """
     match = spare_name(rows, "match")
-    joined = rows.join(table.select(F.struct("*").alias(match)), key == F.col(match)[table.columns[0]], "left")
+    packed = detach(table, table.columns[0]).select(F.struct("*").alias(match))
+    joined = rows.join(packed, key == F.col(match)[table.columns[0]], "left")
     return joined.withColumns(dict(columns(F.col(match)))).drop(match)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.components import connected_components
-from wattledger.llm.frames import spare_name
+from wattledger.llm.frames import add_totals, detach, spare_name
 from wattledger.llm.sketches import band_keys, fill_sketches, intersection_sizes, shingle_sets
 from wattledger.llm.words import text_function
 from wattledger.session import checkpointed
@@ -77,7 +77,7 @@ def group_near_duplicates(
 
     sets = equal_sets.agg(F.min("node").alias("node"), F.min("identity").alias("first"))
     sets = checkpointed(_with_roots(sets, roots))
-    keepers = sets.join(sets.groupBy("root").agg(F.min("first").alias("keeper")), "root").select("digest", "keeper")
+    keepers = add_totals(sets, "root", F.min("first").alias("keeper")).select("digest", "keeper")
     keeper = F.coalesce("keeper", "identity")
     return rows.join(keepers, "digest", "left").select(
         F.col("identity.id").alias(id_column),
@@ -114,18 +114,17 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's least node as ``hub``, for buckets of two nodes or more."""
+    """``bucket``, ``node`` and the least hash of the bucket's nodes as ``hub``, for buckets of two nodes or more."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return checkpointed(entries.join(buckets.where("size > 1").drop("size"), "bucket"))
+    sized = add_totals(entries, "bucket", F.min(F.xxhash64("node")).alias("hub"), F.count("*").alias("size"))
+    return checkpointed(sized.where("size > 1").drop("size"))
 
 
 def _neighbourhoods(members: DataFrame) -> DataFrame:
-    """Give each node the least node within two buckets' reach as ``group``, so that similar texts share blocks."""
-    entries = members.drop("hub")
-    near = members.groupBy("node").agg(F.min("hub").alias("hub"))
-    far = entries.join(near, "node").groupBy("bucket").agg(F.min("hub").alias("hub"))
-    return entries.join(far, "bucket").groupBy("node").agg(F.min("hub").alias("group"))
+    """Give each node the least hub within two buckets' reach as ``group``, so that similar texts share blocks."""
+    near = add_totals(members, "node", F.min("hub").alias("near"))
+    far = add_totals(near, "bucket", F.min("near").alias("far"))
+    return far.groupBy("node").agg(F.min("far").alias("group"))
 
 
 def _verify_buckets(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,8 +151,8 @@ def _blocks_filled(similarity: Similarity) -> Column:
 
 def _cut_into_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Add the number of ``blocks`` of each node's group, and the ``block`` among them that it is dealt to."""
-    sizes = nodes.groupBy("group").agg(F.ceil(_blocks_filled(similarity)).alias("blocks"))
-    return nodes.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    sized = add_totals(nodes, "group", F.ceil(_blocks_filled(similarity)).alias("blocks"))
+    return sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
 
 def _tree_tiles(blocks: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components and were not verified within one block."""
     block = F.xxhash64("group", "block")
     is_open = (F.min("root") != F.max("root")) & (F.min(block) != F.max(block))
-    return members.join(members.groupBy("bucket").agg(is_open.alias("open")).where("open"), "bucket", "left_semi")
+    return add_totals(members, "bucket", is_open.alias("open")).where("open")
 
 
 def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,8 +174,8 @@ def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     A large component becomes a group of its own, so its nodes never meet each other again.
     """
     nodes = members.select("node", "root", "group", "n_shingles").distinct()
-    components = nodes.groupBy("root").agg((_blocks_filled(similarity) >= 0.5).alias("large"))
-    regrouped = nodes.join(components, "root").withColumn("group", F.expr("if(large, -1 - root, group)"))
+    sized = add_totals(nodes, "root", (_blocks_filled(similarity) >= 0.5).alias("large"))
+    regrouped = sized.withColumn("group", F.expr("if(large, -1 - root, group)"))
     blocks = checkpointed(_cut_into_blocks(regrouped, similarity))
     members = members.select("bucket", "node").join(blocks, "node")
 
@@ -184,7 +183,7 @@ def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("root").alias("least_root"), F.max("root").alias("greatest_root")
     )
     visits = (
-        members.join(hosts, "bucket")
+        members.join(detach(hosts, "bucket"), "bucket")
         .where("root != least_root or root != greatest_root")
         .select("node", "root", "group", "block", "host_group", "host_blocks")
         .distinct()

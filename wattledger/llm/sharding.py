@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wattledger.llm.frames import add_from, add_total_before, small_table, spare_name
+from wattledger.llm.frames import add_from, add_total_before, add_totals, small_table, spare_name
 from wattledger.session import checkpointed
 
 # A point's key in a dimension is its cell there, followed by a hash that breaks ties.
@@ -104,7 +104,7 @@ def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
 def _points(units: DataFrame, axes: list[str], whole: Row, shard_bytes: float) -> DataFrame:
     """Put every unit into the root, with a key for each axis. The units of a group that fits a shard get equal keys."""
     corner = F.struct(*(F.min(axis).alias(axis) for axis in axes))
-    groups = units.groupBy("group").agg(F.when(F.sum("bytes") <= shard_bytes, corner).alias("corner"))
+    units = add_totals(units, "group", F.when(F.sum("bytes") <= shard_bytes, corner).alias("corner"))
     fits = F.col("corner").isNotNull()
     tie = F.pmod(F.when(fits, F.col("group")).otherwise(F.col("unit")), F.lit(1 << TIE_BITS))
 
@@ -115,7 +115,7 @@ def _points(units: DataFrame, axes: list[str], whole: Row, shard_bytes: float) -
         return F.shiftleft(F.zeroifnull(1 + F.floor(share * (2**CELL_BITS - 2))), TIE_BITS) + tie
 
     keys = F.array(*map(key, axes)).alias("keys")
-    return units.join(groups, "group").select("unit", "bytes", "rows", keys, F.lit(0).alias("shard"))
+    return units.select("unit", "bytes", "rows", keys, F.lit(0).alias("shard"))
 
 
 def _split(points: DataFrame, leaves: dict[int, int], dimensions: int) -> DataFrame:
