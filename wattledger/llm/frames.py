@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattledger.session import lookup_table
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -92,5 +94,5 @@ def add_total_before(rows: DataFrame, key: str, order: str, weight: str, row_cou
 
     totals = sliced.groupBy(key, "slice").agg(F.sum(weight).alias(weight))
     offsets = totals.select(key, "slice", total_before([key], "slice").alias("before"))
-    placed = sliced.join(offsets, [key, "slice"])
+    placed = sliced.join(lookup_table(offsets), [key, "slice"])
     return placed.withColumn("before", F.col("before") + total_before([key, "slice"], order)).drop("slice")
