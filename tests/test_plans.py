@@ -65,7 +65,8 @@ def test_all_variants_of_all_folds_take_one_broadcast_join_and_one_call(spark, s
 
 
 def test_revisions_are_not_shuffled_by_country_alone(spark, sample):
-    assert not re.search(r"hashpartitioning\(country#\d+, \d", executed_plan(revisions.day_finality(spark, sample.folder)))
+    plan = executed_plan(revisions.day_finality(spark, sample.folder))
+    assert not re.search(r"hashpartitioning\(country#\d+, \d", plan)
 
 
 def test_only_redelivered_bodies_are_shuffled(spark, awkward):

@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_same_table, at, frame, observation, tuples
 from wattledger.domain import READING
 from wattledger.operators import versions
-from wattledger.operators.sequences import has_crowded_key
+from wattledger.operators.sequences import add_even_blocks, has_crowded_key
 from wattledger.plans import layers, revisions_sql, warehouse_sql
 
 # Values in fetch order; the latest load; and each revision's size in MW and as a fraction.
@@ -78,3 +78,12 @@ def test_plans_for_crowded_readings_give_the_same_rows(spark, awkward):
     rows = layers.versions(spark, awkward.folder)
     assert_same_table(versions.find_revisions(rows, is_crowded=True), awkward.sql(warehouse_sql.LOAD_REVISIONS))
     assert_same_table(versions.version_history(rows, is_crowded=True), awkward.sql(revisions_sql.VERSION_HISTORY))
+
+
+def test_a_burst_of_versions_within_one_second_is_split_too(spark):
+    rows = [observation(value=n // 3, ingested_at=at("2025-01-07", microseconds=n // 2)) for n in range(60_000)]
+    burst = versions.load_versions(frame(spark, rows))
+    blocks = add_even_blocks(burst, versions.VALUE_ORDER).groupBy("block").count()
+    assert max(size for _, size in tuples(blocks)) < 20_000
+    for build in (versions.find_revisions, versions.version_history):
+        assert_same_table(build(burst, is_crowded=True), build(burst, is_crowded=False))

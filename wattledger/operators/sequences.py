@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.session import checkpointed
+
 CROWDED_KEY_ROWS = 200_000
 PROBE_ROWS_PER_CROWDED_KEY = 100
 
@@ -24,6 +26,12 @@ def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_K
     return not probe.groupBy(*keys).count().where(F.col("count") >= expected).isEmpty()
 
 
+def add_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` that never decreases along ``order`` and is about equally full, however rows bunch up."""
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(rows.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))
+
+
 def compare_with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from wattledger import schemas
 from wattledger.domain import READING, REVISION_TOLERANCE_MW, SERIES, SERIES_TYPES
-from wattledger.functions.clock import epoch_period, instant, whole_units_between
+from wattledger.functions.clock import instant, whole_units_between
 from wattledger.functions.values import finite, surrogate_key
-from wattledger.operators.sequences import compare_with_previous, has_crowded_key, top_rows
+from wattledger.operators.sequences import add_even_blocks, compare_with_previous, has_crowded_key, top_rows
 
 # The fetch time orders versions. The other columns settle ties, so that no result depends on row
 # order. A job needs only the prefix that ends with the last column it reads.
@@ -107,13 +107,13 @@ def find_revisions(
     """One row for each version that restates the one just before it.
 
     This normally takes one shuffle. If some reading is crowded with versions, which a probe finds out
-    unless the caller knows, copies are collapsed on the map side and the rest is split by fetch hour.
+    unless the caller knows, copies are collapsed on the map side and the rest is cut into even blocks.
     """
     if is_crowded is None:
         is_crowded = has_crowded_key(versions, READING)
     versions, block = versions.select(*READING, *VALUE_ORDER), None
     if is_crowded:
-        versions, block = versions.distinct(), epoch_period("ingested_at")
+        versions, block = add_even_blocks(versions.distinct(), versions.columns), F.col("block")
     restated = compare_with_previous(
         versions, READING, VALUE_ORDER, ("load_mw", "ingested_at"), is_revision(tolerance), block
     )
@@ -147,7 +147,7 @@ def version_history(versions: DataFrame, is_crowded: bool | None = None) -> Data
     """One row for each period in which a reading held one value; ``valid_to`` is exclusive.
 
     This normally takes one shuffle. If some reading is crowded with versions, runs are found within
-    each fetch hour first, so that only runs meet in one task.
+    even blocks first, so that only runs meet in one task.
     """
     if is_crowded is None:
         is_crowded = has_crowded_key(versions, READING)
@@ -158,7 +158,7 @@ def version_history(versions: DataFrame, is_crowded: bool | None = None) -> Data
         *READING, "load_mw", "ingested_at as valid_from", "1L as fetches"
     )
     if is_crowded:
-        runs = _join_runs(runs.withColumn("block", epoch_period("valid_from")), (*READING, "block"))
+        runs = _join_runs(add_even_blocks(runs, (*READING, "valid_from")), (*READING, "block"))
     in_order = Window.partitionBy(*READING).orderBy("version_no")
     return (
         _join_runs(runs, READING)

@@ -26,6 +26,10 @@ class Location:
         for entry in self._system.globStatus((self / pattern)._path) or ():
             yield "/".join(entry.getPath().toString().split("/")[-depth:])
 
+    def rename(self, target: "Location") -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.uri} to {target.uri}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
