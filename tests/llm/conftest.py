@@ -27,9 +27,10 @@ def odd_corpus(write_corpus) -> str:
     notices = ["under the MIT\nlicense. CC-BY-NC, cc by nc", "Apache License, Version 2.0", "apache license version 20"]
     texts = [*ODD_TEXTS, *notices, *(prose(n % 70, 20 + n % 70) for n in range(150)), None, "one"]
     sources = ["a", "B", "é", "", None, *["hot"] * 12]
-    urls = [None, "", "a.com/", "http://A.Example.com/en/1", "http://www.example.com/en/", "x://a.net/fr/#", "x://a.org"]
+    urls = [None, "", "a.com/", "http://A.Example.com/en/1", "http://www.example.com/en/", "x://net/fr/#", "x://org"]
+    docs = [(3 * n - 9, text, chance.choice(("en", None)), chance.choice(sources)) for n, text in enumerate(texts)]
     return write_corpus(
-        documents=[(3 * n - 9, text, chance.choice(("en", None)), chance.choice(sources)) for n, text in enumerate(texts)],
+        documents=docs,
         pages=[(500 - n, chance.choice(urls), text) for n, text in enumerate(texts)],
         benchmark=[(1, prose(5, 25)), (None, None)],
     )

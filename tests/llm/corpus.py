@@ -37,10 +37,11 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ÄÖ\u00a0ß İ 日本語 🙂\x00end", "\n\nline\r\nline\n", prose(0, 60_000)]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "ÄÖ\u00a0ß İ 日本語 🙂\x00end", "\n\nup\r\ndown\n", prose(0, 60_000)]
 
 # The odd texts, then a repeated row, an id with two texts, and rows without an id.
-ODD_ROWS = [*enumerate(ODD_TEXTS), *[(20, prose(1))] * 2, (21, prose(2)), (21, prose(3)), (None, prose(4)), (None, None)]
+ODD_ROWS = [*enumerate(ODD_TEXTS), *[(20, prose(1))] * 2, (21, prose(2)), (21, prose(3))]
+ODD_ROWS += [(None, prose(4)), (None, None)]
 
 
 def table(rows, schema: str) -> pa.Table:

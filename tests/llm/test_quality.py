@@ -63,5 +63,6 @@ def test_the_training_sample_keeps_its_bound_despite_a_huge_group_of_copies(spar
 
 
 def test_the_sample_corpus_is_judged_as_its_unseen_labels_say(spark, sample):
-    judged = queries.quality_scores(spark, sample.folder).join(spark.read.parquet(f"{sample.folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample.folder}/labels.parquet")
+    judged = queries.quality_scores(spark, sample.folder).join(labels, "doc_id")
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] >= 0.95

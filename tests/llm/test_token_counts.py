@@ -8,7 +8,8 @@ from tests.support import tuples
 from wattledger.llm import queries
 from wattledger.llm.token_counts import count_tokens, tokenizer_file
 
-TRICKY = ["a  b   c ", " a b", "a ▁b ▁ c", "<s> a </s> <|endoftext|> b it's 1 2", "a\n b\r\n c", "x" * 9000, "語" * 5000]
+TRICKY = ["a  b   c ", " a b", "a ▁b ▁ c", "<s> a </s> <|endoftext|> b it's 1 2", "a\n b\r\n c"]
+TRICKY += ["x" * 9000, "語" * 5000]
 ROWS = [*ODD_ROWS, *enumerate(TRICKY, 100)]
 
 

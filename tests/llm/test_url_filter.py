@@ -59,7 +59,8 @@ def test_scores_equal_a_plain_witten_bell_model(spark):
         url: sum(log_chance("blocked", *step) - log_chance("allowed", *step) for step in steps(text)) / (len(text) + 1)
         for url, text in folded.items()
     }
-    assert dict(tuples(model.score(frame(spark, enumerate(folded), SCHEMA)), "url", "log_ratio")) == pytest.approx(expected)
+    scored = model.score(frame(spark, enumerate(folded), SCHEMA))
+    assert dict(tuples(scored, "url", "log_ratio")) == pytest.approx(expected)
 
 
 def test_calibration_recovers_a_known_curve_and_stays_finite():

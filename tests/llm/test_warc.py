@@ -38,13 +38,14 @@ def test_pages_survive_the_round_trip_and_copies_are_revisits(spark, tmp_path):
 def test_an_archive_leads_with_its_dictionary_and_any_decoder_reads_each_frame_alone(spark, tmp_path):
     pages = frame(spark, [(n, "https://example.com/", prose(n)) for n in range(300)], SCHEMA)
     write_archives(pages, str(tmp_path / "archives"))
-    file = max(tmp_path.glob("archives/part-*"), key=lambda file: file.stat().st_size)
+    file = max(tmp_path.glob("archives/*.warc.zst"), key=lambda file: file.stat().st_size)
     archive = file.read_bytes()
     assert int.from_bytes(archive[:4], "little") == DICTIONARY_MAGIC
     dictionary = zstandard.decompress(archive[8 : 8 + int.from_bytes(archive[4:8], "little")])
     decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
 
-    frames = [archive[start : start + size] for start, size in tuples(read_archives(spark, str(file)), "offset", "length")]
+    places = tuples(read_archives(spark, str(file)), "offset", "length")
+    frames = [archive[start : start + size] for start, size in places]
     whole = decoder.stream_reader(io.BytesIO(archive), read_across_frames=True).read()
     assert b"".join(map(decoder.decompress, frames)) == whole and whole.count(b"WARC/1.1\r\n") == len(frames)
     with pytest.raises(zstandard.ZstdError):

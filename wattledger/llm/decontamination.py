@@ -2,25 +2,26 @@
 
 A window slides over every word of every document, once for each size of item. Its SimHash is looked
 up among the items' own, and each candidate is confirmed on the weighted shingles of the whole item.
-Documents are read where they lie and never shuffled.
+Documents are searched where they lie.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from wattledger.llm.frames import keep_where
+from wattledger.llm.frames import add_from, keep_where
 from wattledger.llm.simhash import HammingIndex, fingerprint, running_votes, window_fingerprints
 from wattledger.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes, text_function
+from wattledger.session import checkpointed
 
 WEIGHT_BITS = 18
 MAX_WEIGHT = 8
@@ -38,7 +39,8 @@ class LeakSearch:
     Every window within ``radius`` bits of an item's fingerprint is a candidate. It is a leak if the
     weighted Jaccard similarity of their ``shingle_words``-word shingles reaches ``threshold``. Items
     of under ``min_item_words`` words occur by chance and are no evidence. A benchmark of more than
-    ``index_bytes`` is indexed in slices of that size, with the same result.
+    ``index_bytes`` is searched for in slices of that size, one pass each, with the same result. A pass
+    gets about eight times cheaper for a large benchmark with every four bits less of radius.
     """
 
     radius: int = 11
@@ -64,14 +66,21 @@ def find_leaks(
     weights = _word_weights(items, count)
     item_id = to_arrow_type(items.schema["item_id"].dataType)
     leak = pa.struct({"item_id": item_id, "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
-
-    found = []
     slices = max(1, math.ceil((size or 0) / search.index_bytes))
-    for number in range(slices):
+
+    def scan(number: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("text"), slices) == number).collect()
         scanner = _Scanner([row.item_id for row in part], [row.text.encode() for row in part], weights, search)
-        found.append(text_function(scanner.scan, pa.list_(leak))(F.make_valid_utf8(text_column)))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*found))).withColumn("contaminated", F.size("leaks") > 0)
+        return text_function(scanner.scan, pa.list_(leak))(F.make_valid_utf8(text_column))
+
+    found = docs.withColumn("leaks", scan(0))
+    # Further slices keep only their hits, so that no two are ever held at once.
+    digest = F.md5(text_column)
+    if hits := [checkpointed(docs.select(digest, F.explode(scan(number)))) for number in range(1, slices)]:
+        more = reduce(DataFrame.union, hits).toDF("digest", "leak").groupBy("digest")
+        more = more.agg(F.collect_set("leak").alias("leaks"))
+        found = add_from(found, digest, more, lambda hit: {"leaks": F.concat("leaks", F.nvl(hit["leaks"], F.array()))})
+    return found.withColumn("leaks", F.sort_array("leaks")).withColumn("contaminated", F.size("leaks") > 0)
 
 
 def drop_contaminated(

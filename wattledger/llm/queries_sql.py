@@ -4,7 +4,8 @@ SOURCE_TARGETS = r"""
 with sized as (
     select doc_id, source, len(regexp_extract_all(ifnull(text, ''), '[^\x20\x09-\x0D]+')) as size from documents),
 sources as (
-    select source, sum(size)::bigint as source_size, (row_number() over (order by source nulls last) - 1) % 3 + 1 as weight
+    select source, sum(size)::bigint as source_size,
+        (row_number() over (order by source nulls last) - 1) % 3 + 1 as weight
     from sized group by source),
 levels as (
     select (sum(source_size) over () - 3 * (sum(source_size) over fuller - source_size))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.llm import warc_format
-from wattledger.llm.frames import add_from, or_empty
+from wattledger.llm.frames import add_from, detach, or_empty
+from wattledger.sources.files import Location
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -68,13 +69,16 @@ def write_archives(
         "Content-Type": F.lit("application/http;msgtype=response"),
     }
     block = F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), "payload"))
-    records = rows.join(originals, "digest", "left").select(
+    records = rows.join(detach(originals, "digest"), "digest", "left").select(
         F.struct(*(value.alias(name) for name, value in fields.items())).alias("fields"), block.alias("block")
     )
     pieces = records.mapInArrow(lambda batches: _compress(_format(batches), level), "piece binary")
     # The text writer stores bytes as they are and commits each task once. Its separator is an empty skippable frame.
     options = {"lineSep": warc_format.skippable_frame().decode(), "compression": "none", "maxRecordsPerFile": 0}
     pieces.select(F.col("piece").cast("string")).write.options(**options).text(path)
+    folder = Location(pages.sparkSession, path)
+    for name in folder.matching("part-*.txt"):
+        (folder / name).rename(folder / name.replace(".txt", ".warc.zst"))
 
 
 def read_archives(spark: SparkSession, path: str | Sequence[str], strict: bool = True) -> DataFrame:
