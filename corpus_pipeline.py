@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the dataset fol
 return the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from wattledger.llm.mixing import repeat_documents
 from wattledger.llm.near_duplicates import Similarity, drop_near_duplicates
 from wattledger.llm.quality import drop_low_quality
 from wattledger.llm.queries import read_table, standard_mix, standard_shards, stored_bytes
-from wattledger.session import scratch_folder, tune
+from wattledger.llm.sharding import write_shards
+from wattledger.session import build_session, scratch_folder, tune
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document none to three rows, all with its id, so that the sources, null included, meet their weights."""
+    """Give each document none to three rows, all with its id, so that sources, null included, meet their weights."""
     tune(spark)
     packed = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
     return repeat_documents(standard_mix(packed)).select("document.*")
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("dataset", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), options.dataset), options.output)
