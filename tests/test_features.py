@@ -3,9 +3,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, frame, tuples, wide_hours
-from wattledger.forecasting.folds import held_out_rows, monthly_folds, training_rows
+from wattledger.forecasting.folds import deal_to_folds, held_out_rows, monthly_folds
 from wattledger.operators import lags
 from wattledger.operators.calendars import flag_special_days
 from wattledger.operators.scoring import exclude_warmup
@@ -81,7 +82,9 @@ def test_fold_and_holiday_counts_of_32_unbroken_months(spark):
     assert size(features) == (22_991, 1_055)
     assert (folds.count(), tested.count()) == (20, 14_543)
     assert size(warm) == (13_127, 624)
-    trained_on = training_rows(features, folds).groupBy("month_start").agg({"hour_utc": "max", "*": "count"})
+    dealt = deal_to_folds(features, folds, teaches=F.lit(True))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 20
+    trained_on = dealt.where("date_local < month_start").groupBy("month_start").agg({"hour_utc": "max", "*": "count"})
     assert tuples(trained_on, "month_start", "count(1)", "max(hour_utc)") == tuples(
         folds.where("train_end < test_start"), "month_start", "train_rows", "train_end"
     )
