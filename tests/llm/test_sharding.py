@@ -49,6 +49,13 @@ def test_copies_stay_together_unless_they_would_overfill_a_shard(spark):
     assert sum(len({row.text for row in held} - {"hot"}) for held in shards.values()) == 400
 
 
+def test_a_heavy_group_across_the_widest_median_stays_whole_and_the_shards_even(spark):
+    rows = [(n, 10, float(n), float(n * 7 % 100), str(n)) for n in range(100)]
+    rows += [(n, 10, 50.0, 0.0, "copied") for n in range(100, 160)]
+    shards = by_shard(assign_shards(frame(spark, rows, SCHEMA), F.col("size"), ["x", "y"], shards=2, together="text"))
+    assert [(len(shards[n]), sum(row.text == "copied" for row in shards[n])) for n in (0, 1)] == [(80, 60), (80, 0)]
+
+
 def test_odd_rows_all_get_a_place_and_are_written_in_slot_order(spark, tmp_path):
     rows = [(None, None, None, None, None)] * 2 + [(1, 5, math.nan, math.inf, "")] * 3
     rows += [(2, 0, -1e308, 0.0, "a"), (3, 10**12, 1e308, 0.0, "b"), (3, -4, 0.0, 0.0, "c")]

@@ -6,7 +6,7 @@ node is ever collected.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,6 +21,8 @@ CELL_BITS = 20
 TIE_BITS = 42
 HISTOGRAM_BINS = 256
 MAX_SHARDS = 1_000_000
+# A cut that misses the median by more than this share of a shard is tried along the next widest dimension.
+TOLERANCE = 0.02
 
 
 class _Search(NamedTuple):
@@ -33,6 +35,15 @@ class _Search(NamedTuple):
     wanted: int
 
 
+class _Cut(NamedTuple):
+    """Keys up to ``last_left`` go to the node's left child, which then is ``miss`` bytes off its share."""
+
+    shard: int
+    dimension: int
+    last_left: int
+    miss: int
+
+
 def assign_shards(
     docs: DataFrame,
     size: Column,
@@ -45,10 +56,10 @@ def assign_shards(
     """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 in a repeatable pseudo-random order.
 
     Give ``target_bytes`` or the number of ``shards``. Each split is along the dimension in which the
-    node is widest compared with the whole table. Numbers keep their order, other values are hashed,
-    and null, NaN and infinity come first. Rows with equal values of ``together`` share a shard
-    unless they would overfill it; so do repeated rows. A row weighs at least one byte. Shards stay
-    empty where there are too few rows to go round.
+    node is widest compared with the whole table, unless a heavy row or group lies across that median.
+    Numbers keep their order, other values are hashed, and null, NaN and infinity come first. Repeated
+    rows share a shard, as do rows with equal values of ``together`` unless they would overfill it. A
+    row weighs at least one byte. Shards stay empty where there are too few rows for all.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give at least one dimension, and either target_bytes or shards")
@@ -73,7 +84,7 @@ def assign_shards(
     # A node goes by the first of the shards below it, and is mapped to their number.
     leaves = {0: shards}
     while max(leaves.values()) > 1:
-        points = checkpointed(_split(points, leaves, len(axes)))
+        points = checkpointed(_split(points, leaves, len(axes), TOLERANCE * whole.bytes / shards))
         for first, count in list(leaves.items()):
             leaves |= {first: count // 2, first + count // 2: count - count // 2}
 
@@ -118,17 +129,29 @@ def _points(units: DataFrame, axes: list[str], whole: Row, shard_bytes: float) -
     return units.select("unit", "bytes", "rows", keys, F.lit(0).alias("shard"))
 
 
-def _split(points: DataFrame, leaves: dict[int, int], dimensions: int) -> DataFrame:
+def _split(points: DataFrame, leaves: dict[int, int], dimensions: int, tolerance: float) -> DataFrame:
     """Halve every node of several leaves. An odd number of leaves moves the cut off the median in proportion."""
     keys = [F.col("keys")[dimension] for dimension in range(dimensions)]
     boxes = points.groupBy("shard").agg(F.sum("bytes"), F.array(*map(F.min, keys)), F.array(*map(F.max, keys)))
-    searches = []
+    untried, best = {}, {}
     for shard, size, lows, highs in boxes.collect():
         if (count := leaves[shard]) > 1:
-            widest = max(range(dimensions), key=lambda axis: (highs[axis] >> TIE_BITS) - (lows[axis] >> TIE_BITS))
-            searches.append(_Search(shard, widest, lows[widest], highs[widest], size * (count // 2) // count))
+            by_width = sorted(range(dimensions), key=lambda axis: (lows[axis] >> TIE_BITS) - (highs[axis] >> TIE_BITS))
+            wanted = size * (count // 2) // count
+            untried[shard] = [_Search(shard, axis, lows[axis], highs[axis], wanted) for axis in by_width]
+    while untried:
+        for cut in _median_cuts(points, [searches.pop(0) for searches in untried.values()]):
+            best[cut.shard] = min(best.get(cut.shard, cut), cut, key=lambda tried: tried.miss)
+        untried = {shard: rest for shard, rest in untried.items() if rest and best[shard].miss > tolerance}
+
+    cuts = [(shard, cut.dimension, cut.last_left, shard + leaves[shard] // 2) for shard, cut in best.items()]
+    cuts = small_table(points.sparkSession, cuts, "shard int, dimension int, last_left long, right_child int")
+    child = F.expr("if(keys[dimension] > last_left, right_child, shard)")
+    return points.join(cuts, "shard", "left").withColumn("shard", child).select(points.columns)
+
 
-    cuts = []
+def _median_cuts(points: DataFrame, searches: list[_Search]) -> Iterator[_Cut]:
+    """Zoom in until one key is left of each search, and give that key to the side that has more of it."""
     while searches:
         narrowed, searches = _zoom(points, searches), []
         for search, size in narrowed:
@@ -136,11 +159,7 @@ def _split(points: DataFrame, leaves: dict[int, int], dimensions: int) -> DataFr
                 searches.append(search)
             else:
                 last_left = search.low if size <= 2 * search.wanted else search.low - 1
-                cuts.append((search.shard, search.dimension, last_left, search.shard + leaves[search.shard] // 2))
-
-    cuts = small_table(points.sparkSession, cuts, "shard int, dimension int, last_left long, right_child int")
-    child = F.expr("if(keys[dimension] > last_left, right_child, shard)")
-    return points.join(cuts, "shard", "left").withColumn("shard", child).select(points.columns)
+                yield _Cut(search.shard, search.dimension, last_left, min(search.wanted, size - search.wanted))
 
 
 def _zoom(points: DataFrame, searches: list[_Search]) -> list[tuple[_Search, int]]:
