@@ -67,7 +67,8 @@ def test_calibration_recovers_a_known_curve_and_stays_finite():
     chances = {score / 10: 1 / (1 + math.exp(1 - 0.3 * score)) for score in range(-20, 21)}
     histogram = [(s, kind, round(1e6 * (p if kind else 1 - p))) for s, p in chances.items() for kind in (False, True)]
     assert _platt_scaling(histogram) == pytest.approx((3, -1), abs=0.001)
-    assert _platt_scaling([(-1, False, 10**9), (1, True, 10**9)]) == pytest.approx((math.log(1e9), 0), abs=0.001)
+    separable = [(-1, False, 10**13), (1, True, 10**13)]
+    assert _platt_scaling(separable) == pytest.approx((math.log(1e13), 0), abs=0.001)
     assert _platt_scaling([(2, False, 5), (2, True, 5)]) == pytest.approx((0, 0))
 
 

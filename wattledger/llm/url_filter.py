@@ -154,13 +154,14 @@ def _platt_scaling(histogram: Sequence[tuple[float, bool, int]]) -> tuple[float,
     allowed, blocked = (sum(count for _, kind, count in histogram if kind == wanted) for wanted in (False, True))
     if not allowed or not blocked:
         return 0.0, 0.0
-    targets = {False: 1 / (allowed + 2), True: (blocked + 1) / (blocked + 2)}
     scores, kinds, counts = zip(*histogram)
+    signs, doubt = [1 if kind else -1 for kind in kinds], {-1: 1 / (allowed + 2), 1: 1 / (blocked + 2)}
     slope = intercept = 0.0
     while True:
-        fitted = [(1 + math.tanh((slope * score + intercept) / 2)) / 2 for score in scores]
-        errors = [count * (targets[kind] - chance) for kind, count, chance in zip(kinds, counts, fitted)]
-        weights = [count * chance * (1 - chance) + 1e-9 for count, chance in zip(counts, fitted)]
+        margins = (sign * (slope * score + intercept) for sign, score in zip(signs, scores))
+        misses = [1 / (1 + math.exp(min(margin, 700))) for margin in margins]
+        errors = [sign * count * (miss - doubt[sign]) for sign, count, miss in zip(signs, counts, misses)]
+        weights = [count * miss * (1 - miss) + 1e-9 for count, miss in zip(counts, misses)]
         centre = math.sumprod(weights, scores) / sum(weights)
         offsets = [score - centre for score in scores]
         turn = math.sumprod(errors, offsets) / (math.sumprod(weights, [offset**2 for offset in offsets]) + 1e-6)
