@@ -57,7 +57,7 @@ def test_overlapping_sources_meet_their_targets_and_only_the_seed_changes_the_ch
         assert {draw.source for draw in row.draws} <= set(row.sources)
         taken.update({draw.source: draw.copies * row.size for draw in row.draws})
     total = sum(row.size for row in rows)
-    assert taken == pytest.approx({source: 1.2 * total * weight / 9 for source, weight in weights.items()}, abs=200)
+    assert taken == pytest.approx({source: 1.2 * total * weight / 9 for source, weight in weights.items()}, abs=5)
     assert keeps_extra_columns(rows)
 
     choice = sorted((row.doc_id, row.copies) for row in rows)
@@ -66,6 +66,12 @@ def test_overlapping_sources_meet_their_targets_and_only_the_seed_changes_the_ch
     assert tuples(repeat_documents(mix).groupBy("doc_id").count()) == [pair for pair in choice if pair[1]]
 
 
+def test_stretches_shorter_than_a_document_never_take_one_too_often(spark):
+    names = list("abcdefgh")
+    mix = mixed(frame(spark, [(n, names, 10**n) for n in range(4)], SCHEMA), dict.fromkeys(names, 1), share=3)
+    assert [(row.copies, sum(draw.copies for draw in row.draws)) for row in mix.documents.collect()] == [(3, 3)] * 4
+
+
 def test_odd_rows_get_defined_copies(spark):
     rows = [(1, [None], 10), (1, [None], 10), (None, [None], 5), (2, None, 25), (3, [], 25), (4, ["empty"], None)]
     mix = mixed(frame(spark, rows, SCHEMA), {None: 1, "empty": 1})

@@ -10,7 +10,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import accumulate, cycle, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,9 @@ def mix_sources(
 
     ``sources`` is an array of the names that a document belongs to; null is a name like any other.
     ``weights`` may be a function of the names found, which come by code point with null last.
-    Every stretch is met to within half a document at either end. A null size is 0, and documents
-    without a weighted source are not taken. Rows with equal ids, null included, are taken together.
+    A stretch ends with the document that best fills what is left of it. A null size is 0, and
+    documents without a weighted source are not taken. Rows with equal ids, null included, are taken
+    together.
     """
     spark = docs.sparkSession
     pattern = F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))))
@@ -79,11 +80,12 @@ def mix_sources(
     drawn = route_tokens(capacities, {source: round(target) for source, target in targets.items()}, max_repeats)
 
     ends = [(names[members], *end) for members, tokens in capacities.items() for end in _ends(members, tokens, drawn)]
-    ends = small_table(spark, ends, "pattern string, turn int, source string, epochs int, offset long")
-    plan = _locate_ends(add_total_before(line, "pattern", "rank", "size", sum(row.rows for row in totals)), ends)
+    ends = small_table(spark, ends, "pattern string, turn int, source string, epochs int, offset long, room long")
+    line = checkpointed(add_total_before(line, "pattern", "rank", "size", sum(row.rows for row in totals)))
+    plan = checkpointed(_locate_ends(line, ends)).hint("broadcast")
     quotas = [(source, sizes[source], targets[source], drawn[source].total()) for source in sizes]
     return Mix(
-        add_from(docs, pattern, checkpointed(plan).hint("broadcast"), lambda found: _copies(found["ends"], rank)),
+        add_from(docs, pattern, plan, lambda found: _copies(found["ends"], rank)),
         small_table(spark, quotas, "source string, source_size long, target double, routed long"),
     )
 
@@ -102,26 +104,36 @@ def _source_sizes(capacities: Mapping[Pattern, int]) -> dict[Source, int]:
 
 
 def _ends(members: Pattern, tokens: int, drawn: Mapping[Source, Counter[Pattern]]) -> Iterator[tuple]:
-    """Where each source's stretch of a pattern's line ends: after whole epochs, and an offset into the next."""
-    position = 0
-    for turn, source in enumerate(members):
-        if drawn[source][members]:
-            position += drawn[source][members]
-            yield turn, source, *divmod(position, tokens)
+    """Where each source's stretch of a pattern's line ends: after whole epochs, and an offset into the next.
+
+    Last comes how far that epoch has room for a filler without reaching past the end of the following stretch.
+    """
+    takers = [source for source in members if drawn[source][members]]
+    positions = accumulate([*(drawn[source][members] for source in takers), tokens])
+    for turn, (source, (end, next_end)) in enumerate(zip(takers, pairwise(positions))):
+        epochs, offset = divmod(end, tokens)
+        yield turn, source, epochs, offset, offset + next_end - end
 
 
 def _locate_ends(line: DataFrame, ends: DataFrame) -> DataFrame:
-    """One row a pattern. Each offset becomes the rank of the last document whose middle lies before it."""
-    last = F.max(F.when(2 * F.col("before") + F.col("size") < 2 * F.col("offset"), F.col("rank")))
-    located = line.join(ends, "pattern").groupBy("pattern", "turn", "source", "epochs").agg(last.alias("last_rank"))
-    end = F.struct("turn", "source", "epochs", "last_rank")
+    """One row a pattern. Each offset becomes the rank of the last document that fits, and that of a later filler."""
+    line = line.withColumn("reach", F.col("before") + F.col("size"))
+    cuts = line.join(ends, "pattern").groupBy(ends.columns).agg(
+        F.expr("max(rank) filter (where reach <= offset) as last_rank"),
+        F.expr("offset - max(if(reach <= offset, reach, 0)) as gap"),
+    )
+    can_fill = "reach > offset and reach <= room and size < 2 * gap"
+    filler = F.expr(f"min_by(rank, struct(abs(size - gap), rank)) filter (where {can_fill}) as filler")
+    located = line.join(checkpointed(cuts).hint("broadcast"), "pattern").groupBy(cuts.columns).agg(filler)
+    end = F.struct("turn", "source", "epochs", "last_rank", "filler")
     return located.groupBy("pattern").agg(F.sort_array(F.collect_list(end)).alias("ends"))
 
 
 def _copies(ends: Column, rank: Column) -> dict[str, Column]:
     def passes(end: Column) -> Column:
         """How often the line has passed the document by that end; 0 if there is no such end."""
-        return F.coalesce(end["epochs"], F.lit(0)) + F.when(rank <= end["last_rank"], 1).otherwise(0)
+        once_more = (rank <= end["last_rank"]) | (rank == end["filler"])
+        return F.coalesce(end["epochs"], F.lit(0)) + F.when(once_more, 1).otherwise(0)
 
     def draw(end: Column, turn: Column) -> Column:
         return F.struct(end["source"].alias("source"), (passes(end) - passes(F.get(ends, turn - 1))).alias("copies"))
