@@ -39,6 +39,11 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, write_
     assert len({(row.shard, row.slot) for row in results[-1]}) == sharded.total()
 
 
+def test_every_stage_takes_rows_of_nothing_but_nulls(spark, write_corpus):
+    docs, folder = frame(spark, [(None,) * 5] * 2, TABLES["documents"]), write_corpus()
+    assert [len(stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES] == [0, 1, 2, 0, 2]
+
+
 def test_the_sample_corpus_ends_in_eight_shards(spark, sample):
     shards = corpus_pipeline.run(spark, sample.folder)
     assert shards.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
