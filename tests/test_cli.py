@@ -1,11 +1,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, frame, observation, response, tuples
+from tests.support import arrow_table, at, files_in, frame, observation, response, tuples
 from wattledger.cli import main
 from wattledger.plans import layers
 from wattledger.schemas import FEED_PAYLOADS, OBSERVATIONS
 from wattledger.sources.landing import land_payloads
+from wattledger.streaming.load import LatestLoad
 
 
 @pytest.fixture
@@ -68,3 +69,11 @@ def test_a_stream_catches_up_file_by_file(warehouse, run, tmp_path):
         pq.write_table(arrow_table([observation(country=country)], OBSERVATIONS), tmp_path / "inbox" / country)
     assert run(f"stream hourly --inbox {tmp_path}/inbox --max-files 1") == 0
     assert tuples(warehouse.hourly.read(), "country") == [("de",), ("fr",)]
+
+
+def test_the_files_that_a_stream_has_appended_can_be_compacted(spark, warehouse, run):
+    for hour in range(2):
+        LatestLoad(warehouse)(frame(spark, [observation(ts_utc=at("2025-01-06", hours=hour))]), hour)
+    assert len(files_in(warehouse.root)) == 2
+    assert run("compact --stream latest") == 0
+    assert (len(files_in(warehouse.root)), warehouse.latest.read().count()) == (1, 2)

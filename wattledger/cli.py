@@ -28,6 +28,7 @@ from wattledger.operators.hourly import pivot_actual_forecast
 from wattledger.operators.scoring import report_backtest
 from wattledger.session import build_session
 from wattledger.sources.landing import read_landed, read_landed_in_batches
+from wattledger.sources.tables import Table
 from wattledger.sources.warehouse import COUNTRY_BUCKETS, Warehouse
 from wattledger.streaming import load, monitors
 from wattledger.streaming.inbox import follow
@@ -102,8 +103,11 @@ def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Merge the raw table's small files."""
-    log.info("compacted %d days", len(compact(warehouse.raw)))
+    """Merge the small files of the raw table and the models, or of the tables of one stopped stream."""
+    owner = SINKS[options.stream](warehouse) if options.stream else warehouse
+    for table in vars(owner).values():
+        if isinstance(table, Table) and table.partitioning and table.exists():
+            log.info("compacted %d partitions of %s", len(compact(table)), table.path)
     return 0
 
 
@@ -173,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build)
     command("daily", _daily, reads_landing=True)
     command("refresh", _refresh, reads_landing=True)
-    command("compact", _compact)
+
+    option = command("compact", _compact)
+    option("--stream", choices=sorted(SINKS.keys() - {"raw"}), help="compact this stream's tables instead")
 
     option = command("retrain", _retrain, reads_landing=True)
     option("--trees", type=int, default=TreeSettings().trees)

@@ -113,6 +113,11 @@ class Partitioning:
         day, *bucket = (level.partition("=")[2] for level in folder.split("/"))
         return (dt.date.fromisoformat(day), int(*bucket)) if bucket else dt.date.fromisoformat(day)
 
+    def listed_in(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the folder columns of ``rows`` name: a list that the calendar bounds."""
+        found = rows.selectExpr(*(f"{kind}({name})" for name, kind in self.folders.items())).distinct().collect()
+        return sorted(tuple(row) if self.buckets else row[0] for row in found)
+
     def among(self, partitions: Sequence[Partition]) -> Column:
         """Whether a row lies in one of ``partitions``. They are numbered, which keeps a long list cheap to plan."""
         day, bucket, *_ = *self.folders, 0
@@ -143,11 +148,8 @@ class Table:
         return rows.selectExpr(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` fall in: a list that the calendar bounds."""
-        if self.partitioning is None:
-            return None
-        found = rows.select(self.partitioning.values()).distinct().collect()
-        return sorted(tuple(row) if self.partitioning.buckets else row[0] for row in found)
+        """The partitions that ``rows`` fall in."""
+        return self.partitioning and self.partitioning.listed_in(rows.select(self.partitioning.values()))
 
     def append(self, rows: DataFrame) -> None:
         self._prepare_partial_write()
