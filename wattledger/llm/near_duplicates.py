@@ -72,7 +72,7 @@ def group_near_duplicates(
 
     members = _shared_buckets(equal_sets.agg(F.min("node").alias("node"), F.first("buckets").alias("buckets")))
     nodes = checkpointed(_neighbourhoods(members).join(rows.select("node", "identity", "n_shingles"), "node"))
-    node_texts = checkpointed(nodes.join(texts, "identity").select("node", "text").dropDuplicates(["node"]))
+    node_texts = _checkpoint_and_release(nodes.join(texts, "identity").select("node", "text").dropDuplicates(["node"]))
     roots = _verify_buckets(members, nodes.drop("identity"), node_texts, similarity)
 
     sets = equal_sets.agg(F.min("node").alias("node"), F.min("identity").alias("first"))
@@ -104,6 +104,13 @@ def _identity(id_column: str, text_column: str) -> Column:
     )
 
 
+def _checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Store the small result of a large shuffle, and free that shuffle's disk now instead of some time later."""
+    stored = checkpointed(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return stored
+
+
 def _sketch(text: Column, similarity: Similarity) -> Column:
     def sketch(texts: list[bytes]) -> list[tuple]:
         sets = shingle_sets(texts, similarity.shingle_words)
@@ -117,7 +124,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and the least hash of the bucket's nodes as ``hub``, for buckets of two nodes or more."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     sized = add_totals(entries, "bucket", F.min(F.xxhash64("node")).alias("hub"), F.count("*").alias("size"))
-    return checkpointed(sized.where("size > 1").drop("size"))
+    return _checkpoint_and_release(sized.where("size > 1").drop("size"))
 
 
 def _neighbourhoods(members: DataFrame) -> DataFrame:
