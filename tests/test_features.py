@@ -52,13 +52,15 @@ def test_one_null_actual_drops_every_hour_that_looks_back_at_it(spark):
     assert lags.feature_table(counting_hours(spark, loads)).count() == 495
 
 
+@pytest.mark.parametrize("segment_hours", [100, lags.SEGMENT_HOURS])
 @pytest.mark.parametrize("mode", ["rows", "time"])
-def test_lags_across_segments_equal_those_of_one_unbroken_series(spark, mode):
+def test_lags_across_segments_equal_those_of_one_unbroken_series(spark, monkeypatch, mode, segment_hours):
     chance = random.Random(3)
     hours = [h for h in range(3 * lags.SEGMENT_HOURS) if chance.random() > 0.002 and not 5000 < h < 5900]
     loads = [None if chance.random() < 0.002 else float(chance.randrange(1000)) for _ in hours]
     loads[1000] = 1e300
     wide = wide_hours(spark, [("de", at("1969-06-01", hours=h), v, 1.0) for h, v in zip(hours, loads)])
+    monkeypatch.setattr(lags, "SEGMENT_HOURS", segment_hours)
     result = lags.add_lags(wide, mode).orderBy("hour_utc").toArrow().to_pandas()
 
     series = pd.Series(loads, hours, float)

@@ -34,6 +34,11 @@ def test_accuracy_needs_two_shuffles_no_join_and_no_long_text(spark, sample):
     assert not re.search("Join|source_url|ts_local|available_until", plan)
 
 
+def test_lags_shuffle_the_hours_once_and_then_only_their_tails(spark, sample):
+    wide, lagged = (executed_plan(layer(spark, sample.folder)) for layer in (layers.wide, layers.features))
+    assert shuffles(lagged) == shuffles(wide) + 3 and "ReusedExchange" in lagged
+
+
 def test_a_charted_range_reaches_the_scans(spark, sample):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")

@@ -12,7 +12,7 @@ from wattledger.domain import COUNTRY, COUNTRY_HOUR, DEFAULT_ZONE
 from wattledger.functions.clock import day_ahead_cutoff, epoch_period, hour_start, plus_hours, whole_units_between
 from wattledger.operators.calendars import GERMANY, SPECIAL_DAY_FLAGS, Holidays, flag_special_days
 from wattledger.operators.hourly import LOCAL_CALENDAR
-from wattledger.operators.sequences import add_position, into_segments
+from wattledger.operators.sequences import blocks_as_segments, into_segments
 from wattledger.operators.versions import latest_load_where
 
 LAG_DAYS = (1, 2, 7, 14)
@@ -29,11 +29,10 @@ LagMode = Literal["rows", "time"]
 def _segmented(wide: DataFrame, mode: LagMode, reach: int) -> tuple[DataFrame, WindowSpec]:
     """The hours in segments that can look ``reach`` rows or hours back, and the window to do it."""
     if mode == "rows":
-        placed = add_position(wide, COUNTRY, "hour_utc", epoch_period("hour_utc", SEGMENT_HOURS))
+        segments = blocks_as_segments(wide, COUNTRY, "hour_utc", epoch_period("hour_utc", SEGMENT_HOURS), reach)
     else:
-        placed = wide.withColumn("position", epoch_period("hour_utc"))
-    window = Window.partitionBy(*COUNTRY, "segment").orderBy("position")
-    return into_segments(placed, reach, SEGMENT_HOURS), window
+        segments = into_segments(wide.withColumn("position", epoch_period("hour_utc")), reach, SEGMENT_HOURS)
+    return segments, Window.partitionBy(*COUNTRY, "segment").orderBy("position")
 
 
 def look_back(column: str, positions: int, window: WindowSpec, mode: LagMode) -> Column:

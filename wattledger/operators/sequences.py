@@ -65,24 +65,26 @@ def compare_with_previous(
     )
 
 
-def add_position(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
-    """Number each key's rows from 0 along ``order``, as ``position``.
+def blocks_as_segments(rows: DataFrame, keys: Sequence[str], order: str, block: Column, reach: int) -> DataFrame:
+    """Make each block a ``segment`` whose rows, numbered along ``order`` as ``position``, can look ``reach`` back.
 
-    That is a row's number within its block plus the sizes of all earlier blocks.
+    The rows before a block are repeated in it, there with ``is_own`` false. All rows are shuffled
+    once, and only the blocks' tails travel on.
     """
-    # A block that cannot be null keeps the join from filtering one side, so both share one scan.
-    rows = rows.withColumn("block", F.coalesce(block, F.lit(0)))
-    so_far = Window.partitionBy(*keys).orderBy("block")
-    offsets = (
-        rows.groupBy(*keys, "block")
-        .count()
-        .select(*keys, "block", (F.sum("count").over(so_far) - F.col("count")).alias("offset"))
-    )
-    inside = Window.partitionBy(*keys, "block").orderBy(order)
+    segment, row = [*keys, "segment"], F.struct(*(c for c in rows.columns if c not in keys)).alias("row")
+    # A block that cannot be null keeps the join from filtering one side, so both share one shuffle.
+    rows = rows.withColumn("segment", F.coalesce(block, F.lit(0))).repartition(*segment)
+    newest_first = F.sort_array(F.collect_list(F.struct("age", row)))["row"]
+    tails = top_rows(rows, segment, [F.desc(order)], reach, "age").groupBy(segment).agg(newest_first.alias("tail"))
+    earlier = F.collect_list("tail").over(Window.partitionBy(*keys).orderBy("segment").rowsBetween(-reach, -1))
+    lead_ins = tails.select(*segment, F.slice(F.flatten(F.reverse(earlier)), 1, reach).alias("lead_in"))
+
+    with_lead_in = F.when(F.col("place") == 1, F.array_prepend("lead_in", row)).otherwise(F.array(row))
     return (
-        rows.join(offsets.hint("shuffle_hash"), [*keys, "block"])
-        .withColumn("position", F.col("offset") + F.row_number().over(inside) - 1)
-        .drop("block", "offset")
+        rows.withColumn("place", F.row_number().over(Window.partitionBy(segment).orderBy(order)))
+        .join(lead_ins.hint("shuffle_hash"), segment)
+        .select(*segment, "place", F.posexplode(with_lead_in).alias("back", "row"))
+        .selectExpr(*segment, "row.*", "place - back as position", "back = 0 as is_own")
     )
 
 

@@ -189,11 +189,12 @@ class Table:
         from what is stored, running an update again after a stop writes only what is still missing.
         """
         self._prepare_partial_write()
-        keys, touched = touched.columns, lookup_table(touched.distinct())
+        keys, touched = touched.columns, lookup_table(touched)
         stored = self.read(self.partitions_of(touched))
         before = checkpointed(stored.join(touched, keys, "left_semi"))
         after = checkpointed(self._typed(revise(before)))
-        changes = checkpointed(difference(before, after))
+        is_all_new = before.isEmpty()
+        changes = after.selectExpr("'added' as change", "*") if is_all_new else checkpointed(difference(before, after))
 
         if losing := self.partitions_of(changes.where("change = 'removed'")):
             content = stored.join(touched, keys, "left_anti").unionByName(after)
