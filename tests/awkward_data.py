@@ -154,6 +154,12 @@ def write_awkward_dataset(folder: Path) -> Path:
         }
         for _ in range(3000)
     ]
+    second_sources = [
+        row | {"source": source, "ts_utc": row["ts_utc"] + dt.timedelta(hours=1), "value": value}
+        for row in steady[::2] + observations[:3000]
+        for source, size in (("meters", 1100), ("union", 2000))
+        for value in chance.sample((*ODD_VALUES, *range(size, size + 90)), 2)
+    ]
     zones = [
         {"country_code": "de", "time_zone": "Europe/Berlin", "calendar_name": "a"},
         {"country_code": "pt", "time_zone": "Asia/Kathmandu", "calendar_name": "b"},
@@ -176,6 +182,7 @@ def write_awkward_dataset(folder: Path) -> Path:
         feed_payloads=payloads,
         ingest_requests=requests[1:],
         challenger_forecasts=forecasts,
+        second_source_load=second_sources,
         weather_forecasts=weather,
         country_zones=zones,
         holiday_rules=[{"rule_id": number, **rule} for number, rule in enumerate(rules)],

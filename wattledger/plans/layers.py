@@ -46,6 +46,12 @@ def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_load(readings(spark, data_dir))
 
 
+def hourly_of_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table with other publishers' load too, each under its own ``series_type``."""
+    others = read_input(spark, data_dir, "second_source_load").selectExpr("*", "'load' as series_id")
+    return hourly_load(latest_load(read_observations(spark, data_dir).unionByName(others, allowMissingColumns=True)))
+
+
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_accuracy(hourly(spark, data_dir))
 

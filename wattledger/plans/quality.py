@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.build import report_quality
-from wattledger.operators import audits, checks, components, gaps
+from wattledger.operators import audits, checks, components, gaps, second_sources
 from wattledger.operators.hourly import forecast_accuracy, hourly_load
 from wattledger.operators.versions import add_observation_key, latest_load
 from wattledger.plans import layers
@@ -85,7 +85,12 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well load from any other source agrees with the actuals, and how many gaps it could fill."""
-    return audits.reconcile_sources(layers.hourly(spark, data_dir))
+    return second_sources.reconcile_sources(layers.hourly_of_all_sources(spark, data_dir))
+
+
+def gap_filled_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly actual load with the feed's outages filled from other publishers, scaled to match and marked."""
+    return second_sources.fill_actuals(checkpointed(layers.hourly_of_all_sources(spark, data_dir)))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

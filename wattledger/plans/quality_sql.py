@@ -10,6 +10,7 @@ from wattledger.plans.warehouse_sql import (
     STAGED_LOAD,
     berlin,
     cleaned,
+    hourly_load,
     hours_from,
     hours_later,
 )
@@ -51,8 +52,28 @@ from ranges join outages
     on outages.country = ranges.country and refetch_start between start_date and end_date
 group by all"""
 
+HOURS_OF_ALL_SOURCES = hourly_load(
+    "(from observations union all by name select *, 'load' as series_id from second_source_load)"
+)
+
+FILLED_ACTUALS = f"""
+with hours as (from ({HOURS_OF_ALL_SOURCES}) where load_mw is not null),
+actuals as (select country, hour_utc, load_mw as actual_mw from hours where series_type = 'actual'),
+others as (
+    select *, if(actual_mw > 0, actual_mw / load_mw, null) as ratio
+    from hours left join actuals using (country, hour_utc)
+    where series_type not in ('actual', 'forecast') and load_mw > 0),
+scales as (
+    select country, series_type, median(ratio) as scale,
+        (quantile_cont(ratio, 0.75) - quantile_cont(ratio, 0.25)) / scale as spread
+    from others group by country, series_type having count(ratio) >= 24)
+select country, hour_utc, actual_mw as load_mw, null::varchar as filled_from from actuals
+union all
+select country, hour_utc, load_mw * scale, series_type from others join scales using (country, series_type)
+where actual_mw is null qualify row_number() over (partition by country, hour_utc order by spread, series_type) = 1"""
+
 SOURCE_AGREEMENT = f"""
-with hours as ({HOURLY_LOAD})
+with hours as ({HOURS_OF_ALL_SOURCES})
 select country, series_type as source, count(load_mw - actual_mw) as shared_hours,
     count(*) filter (abs(load_mw - actual_mw) * 100 <= abs(actual_mw)) as agreeing_hours,
     count(load_mw) filter (actual_mw is null) as extra_hours,

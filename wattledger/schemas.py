@@ -59,6 +59,8 @@ CHALLENGER_FORECASTS = {
     "issued_at": "timestamp",
 }
 
+SECOND_SOURCE_LOAD = pick(OBSERVATIONS, "country", "ts_utc", "source", "value", "interval_minutes", "ingested_at")
+
 WEATHER_FORECASTS = {
     "country": "string",
     "hour_utc": "timestamp",

@@ -13,6 +13,7 @@ INPUT_TABLES = {
     "feed_payloads": schemas.FEED_PAYLOADS,
     "ingest_requests": schemas.INGEST_REQUESTS,
     "challenger_forecasts": schemas.CHALLENGER_FORECASTS,
+    "second_source_load": schemas.SECOND_SOURCE_LOAD,
     "weather_forecasts": schemas.WEATHER_FORECASTS,
     "country_zones": schemas.COUNTRY_ZONES,
     "holiday_rules": schemas.HOLIDAY_RULES,
