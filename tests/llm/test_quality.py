@@ -44,6 +44,11 @@ def test_the_scorer_is_right_on_unseen_texts(spark, classifier):
     assert [row.kept for row in rows] == [row.doc_id % 5 != 0 for row in rows]
 
 
+def test_being_unlike_every_example_does_not_make_a_text_junk(spark, classifier):
+    unfamiliar = " ".join(f"w{number}" for number in range(300))
+    assert classifier.classify(frame(spark, [(1, unfamiliar)])).first().kept
+
+
 def test_blank_texts_are_rejected_and_other_odd_rows_scored(spark, classifier):
     rows = classifier.classify(frame(spark, ODD_ROWS)).collect()
     assert [row.quality_score for row in rows[:3]] == [0, 0, 0] and keeps_extra_columns(rows)

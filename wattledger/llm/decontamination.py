@@ -39,8 +39,8 @@ class LeakSearch:
     Every window within ``radius`` bits of an item's fingerprint is a candidate. It is a leak if the
     weighted Jaccard similarity of their ``shingle_words``-word shingles reaches ``threshold``. Items
     of under ``min_item_words`` words occur by chance and are no evidence. A benchmark of more than
-    ``index_bytes`` is searched for in slices of that size, one pass each, with the same result. A pass
-    gets about eight times cheaper for a large benchmark with every four bits less of radius.
+    ``index_bytes`` is searched for in slices of that size, one pass each, with the same result. For a
+    large one, a radius of 7 instead of 11 leaves an eighth of the fingerprints to compare.
     """
 
     radius: int = 11

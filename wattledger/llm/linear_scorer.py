@@ -45,14 +45,16 @@ def probability(weights: np.ndarray, vector: Vector) -> float:
 
 
 def train_weights(vectors: Sequence[Vector], labels: Sequence[float]) -> np.ndarray:
-    """Minimise the log loss against labels between 0 and 1, by seeded stochastic gradient descent."""
+    """Minimise the log loss against labels between 0 and 1, by seeded stochastic gradient descent.
+
+    The intercept is held at the labels' prior, so a text unlike all examples is not condemned for that.
+    """
     weights, steps = np.zeros(FEATURES + 1), max(TRAINING_STEPS, 5 * len(vectors))
+    weights[-1] = np.log((np.sum(labels) + 1) / (len(labels) - np.sum(labels) + 1))
     order = np.random.default_rng(0).permutation(steps) % len(vectors)
     for example, rate in zip(order, np.linspace(FIRST_LEARNING_RATE, 0, steps)):
         features, values = vectors[example]
-        step = rate * (labels[example] - probability(weights, vectors[example]))
-        weights[features] += step * values
-        weights[-1] += step
+        weights[features] += rate * (labels[example] - probability(weights, vectors[example])) * values
     return weights
 
 
