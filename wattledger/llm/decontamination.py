@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from wattledger.llm.frames import add_from, keep_where
-from wattledger.llm.simhash import HammingIndex, fingerprint, running_votes, window_fingerprints
+from wattledger.llm.simhash import HammingIndex, fingerprint, sliding_fingerprints
 from wattledger.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes, text_function
 from wattledger.session import checkpointed
 
 WEIGHT_BITS = 18
 MAX_WEIGHT = 8
 WINDOW_GROWTH = 1.2
-WINDOWS_AT_ONCE = 1 << 14
+WINDOWS_AT_ONCE = 1 << 15
 
 # Latin-1, general and CJK punctuation and spaces.
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -168,9 +168,9 @@ class _Scanner:
         longest = max(self.indexes, default=0)
         for first in range(0, len(hashes), WINDOWS_AT_ONCE):
             stretch = hashes[first : first + WINDOWS_AT_ONCE + longest]
-            votes = running_votes(stretch, self._weigh(stretch))
+            sliding = sliding_fingerprints(stretch, self._weigh(stretch), self.indexes)
             for size, (index, numbers, offsets) in self.indexes.items():
-                windows, entries = index.search(window_fingerprints(votes[: WINDOWS_AT_ONCE + size], size))
+                windows, entries = index.search(sliding[size][:WINDOWS_AT_ONCE])
                 starts = first + windows
                 texts = words.text_of(starts)
                 whole = starts + size <= words.bounds[texts + 1]

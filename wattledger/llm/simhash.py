@@ -1,11 +1,15 @@
 """SimHash fingerprints of sliding windows, and multi-index Hamming search (Norouzi et al., 2012)."""
 
+from collections.abc import Collection
+
 import numpy as np
 
 from wattledger.llm.words import expand
 
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
+# The votes of this many features fit the processor's cache.
+FEATURES_AT_ONCE = 2048
 
 # For each byte, +1 or -1 for each of its bits.
 _BYTE_VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int16) * 2 - 1
@@ -26,6 +30,17 @@ def window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((votes[size:] - votes[:-size]).ravel() > 0).view(np.uint64)
 
 
+def sliding_fingerprints(hashes: np.ndarray, weights: np.ndarray, sizes: Collection[int]) -> dict[int, np.ndarray]:
+    """For each size, the fingerprint of every run of that many features. All sizes share one pass of voting."""
+    parts = {size: [] for size in sizes}
+    for first in range(0, len(hashes), FEATURES_AT_ONCE):
+        part = slice(first, first + FEATURES_AT_ONCE + max(sizes, default=0))
+        votes = running_votes(hashes[part], weights[part])
+        for size in sizes:
+            parts[size].append(window_fingerprints(votes[: FEATURES_AT_ONCE + size], size))
+    return {size: np.concatenate(of_size) for size, of_size in parts.items()}
+
+
 def fingerprint(hashes: np.ndarray, weights: np.ndarray) -> np.uint64:
     return window_fingerprints(running_votes(hashes, weights), len(hashes))[0]
 
@@ -44,21 +59,24 @@ class HammingIndex:
         self.tables = []
         for block in _blocks(fingerprints):
             listed = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(listed, minlength=BLOCK_VALUES)
-            starts = np.append(0, np.cumsum(counts)).astype(np.int32)
-            self.tables.append((counts > 0, starts, (np.argsort(listed) // len(flips)).astype(np.int32)))
+            order = np.argsort(listed)
+            listed = listed[order]
+            # Entries under one value lie in a row, and each says whether another follows.
+            first, follows = np.searchsorted(listed, values).astype(np.int32), np.append(np.diff(listed) == 0, False)
+            self.tables.append((np.isin(values, listed), first, follows, (order // len(flips)).astype(np.int32)))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the query and of the indexed fingerprint for all matches, once for each close block."""
-        matches = []
-        for block, (occupied, starts, entries) in zip(_blocks(queries), self.tables):
-            hits = np.flatnonzero(occupied.take(block))
-            values = block.take(hits).astype(np.intp)
-            first = starts.take(values)
-            hit, offset = expand(starts.take(values + 1) - first)
-            query, entry = hits.take(hit), entries.take(first.take(hit) + offset)
-            near = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(entry)) <= self.radius
-            matches.append((query[near], entry[near]))
+        matches = [np.zeros((2, 0), int)]
+        for block, (occupied, first, follows, entries) in zip(_blocks(queries), self.tables):
+            query = np.flatnonzero(occupied.take(block))
+            place = first.take(block[query])
+            while len(query):
+                entry = entries.take(place)
+                near = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(entry)) <= self.radius
+                matches.append((query[near], entry[near]))
+                more = np.flatnonzero(follows.take(place))
+                query, place = query[more], place[more] + 1
         return tuple(np.concatenate(side) for side in zip(*matches))
 
 
