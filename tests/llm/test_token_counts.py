@@ -1,3 +1,6 @@
+import random
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -5,11 +8,13 @@ from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_ROWS, frame, keeps_extra_columns
 from tests.support import tuples
-from wattledger.llm import queries
-from wattledger.llm.token_counts import count_tokens, tokenizer_file
+from wattledger.llm import queries, token_counts
+from wattledger.llm.token_counts import SEPARATORS, count_tokens, tokenizer_file
 
 TRICKY = ["a  b   c ", " a b", "a ▁b ▁ c", "<s> a </s> <|endoftext|> b it's 1 2", "a\n b\r\n c"]
 TRICKY += ["x" * 9000, "語" * 5000]
+FRAGMENTS = [*SEPARATORS, *"the a s 's I 7 ½ İ ß é \u0301 語 の 𐌰 🙂 ▁ _ <s> </s> <|endoftext|> http".split()]
+TRICKY += ["".join(random.Random(seed).choices(FRAGMENTS, k=60)) for seed in range(500)]
 ROWS = [*ODD_ROWS, *enumerate(TRICKY, 100)]
 
 
@@ -32,6 +37,15 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
     assert keeps_extra_columns(rows)
 
 
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
+def test_long_texts_are_cut_into_small_pieces_even_without_spaces(name):
+    path = Path(tokenizer_file(name))
+    separators = token_counts._safe_separators(token_counts._load(path.suffix, path.read_bytes()))
+    for unit in ("word ", "word  ", "word\n", "word\r\n", "12\t", "12,", "日本語です。"):
+        pieces = token_counts._cut(unit * 1000, 100, token_counts._boundary_before(separators))
+        assert max(map(len, pieces)) < 110, unit
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts_and_no_truncation(spark, tmp_path):
     # A vocabulary made up for the test, in which "e o" is one token.
     vocabulary = {token: number for number, token in enumerate(["?", "e", " ", "o", "e ", "e o"])}
@@ -41,6 +55,13 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts_and_no_truncation(
     assert count_tokens(frame(spark, [(1, "e oe oe o")]), path, piece_chars=1).first().n_tokens == 3
 
 
+def test_one_rare_token_that_spans_a_space_rules_out_cuts_at_spaces(spark, tmp_path):
+    # A vocabulary made up for the test, whose only merge no trial text would meet.
+    vocabulary = {token: number for number, token in enumerate(["?", "q", " ", "q "])}
+    Tokenizer(models.BPE(vocabulary, [("q", " ")], unk_token="?")).save(path := str(tmp_path / "rare.json"))
+    assert count_tokens(frame(spark, [(1, "q q q ")]), path, piece_chars=1).first().n_tokens == 3
+
+
 def test_the_sample_corpus_has_the_librarys_counts(spark, sample):
     count = whole_text_counter(tokenizer_file(queries.TOKENIZER))
     docs = pq.read_table(f"{sample.folder}/documents.parquet").to_pylist()

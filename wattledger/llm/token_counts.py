@@ -4,6 +4,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,20 @@ from tokenizers import Tokenizer
 from wattledger.llm.frames import or_empty
 from wattledger.llm.words import balanced_slices
 
-# One space between two letters or digits, where tokenizers that respect words begin a new token.
-SAFE_BOUNDARY = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
-PROBE = "One of the 12 cats in a hat,  né à Köln 3 4\nsat on the mat 日本 語 and it is so"
+# White space and punctuation that can end a word, also in scripts that are written without spaces.
+SEPARATORS = ' \t\r\n,.;:!?/|<+")]}。、，；！？'
+LETTER_OR_DIGIT = r"[^\W_]"
+# Word ends that tokenizers treat differently: digits, other scripts, a letter that lower-cases to two, a rare one.
+PROBE_WORDS = "One of the 12 cats in a hat né à Köln 3 4 日本 語 İ 𐌰 and it is so".split()
+# Stands in for the word before a cut, so that no piece is taken for the beginning of a text.
+ANCHOR = "a"
 
 MAX_VOCABULARY_BYTES = 256 << 20
 
-Encoder = Callable[[list[str]], list[list[int]]]
+
+class _Model(NamedTuple):
+    encode: Callable[[list[str]], list[list[int]]]
+    spell_tokens: Callable[[], list[str]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,30 +50,32 @@ def count_tokens(
 
     No special token is added, and nothing is truncated or padded. A long text is cut at the first
     safe boundary after every ``piece_chars`` characters, and pieces are encoded ``batch_bytes`` at a
-    time, so only that many tokens exist at once. Neither changes a count: a stretch without a
-    boundary stays whole, as does every text for a tokenizer whose tokens span words.
+    time, so only that many tokens exist at once. A safe boundary lies between a word and a kind of
+    white space or punctuation that no token joins to a word. Neither step changes a count, as a
+    stretch without a boundary stays whole.
     The file is read where the job is submitted and travels with the tasks.
     """
     path = Path(tokenizer_path)
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
     kind, vocabulary = path.suffix, path.read_bytes()
-    skip = _boundary_width(_load(kind, vocabulary))
+    boundary = _boundary_before(_safe_separators(_load(kind, vocabulary)))
 
-    def count(encode: Encoder, texts: list[str]) -> np.ndarray:
-        pieces = [[text] if skip is None else list(_cut(text, piece_chars, skip)) for text in texts]
-        flat = [piece for of_text in pieces for piece in of_text]
+    def count(model: _Model, texts: list[str]) -> np.ndarray:
+        pieces = [list(_cut(text, piece_chars, boundary)) for text in texts]
+        flat = [ANCHOR, *(piece for of_text in pieces for piece in of_text)]
         batches = balanced_slices(np.array([len(piece.encode()) for piece in flat]), batch_bytes)
-        lengths = [len(tokens) for batch in batches for tokens in encode(flat[batch])]
-        return np.add.reduceat(lengths, np.cumsum([0, *map(len, pieces[:-1])]))
+        anchor, *lengths = (len(tokens) for batch in batches for tokens in model.encode(flat[batch]))
+        sizes = np.array([len(of_text) for of_text in pieces])
+        return np.add.reduceat(lengths, np.cumsum(sizes) - sizes) - anchor * (sizes - 1)
 
     @F.arrow_udf("long")
     def token_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _load(kind, vocabulary)
+        model = _load(kind, vocabulary)
         for texts in columns:
             counts = np.zeros(len(texts), np.int64)
             for rows in balanced_slices(pc.binary_length(texts).to_numpy(), batch_bytes):
-                counts[rows] = count(encode, texts[rows].to_pylist())
+                counts[rows] = count(model, texts[rows].to_pylist())
             yield pa.array(counts)
 
     text = or_empty(text_column)
@@ -75,33 +85,49 @@ def count_tokens(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def _load(kind: str, vocabulary: bytes) -> Encoder:
+def _load(kind: str, vocabulary: bytes) -> _Model:
     if kind == ".model":
         processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        return lambda texts: processor.encode(texts, num_threads=1)
+        return _Model(
+            lambda texts: processor.encode(texts, num_threads=1),
+            lambda: [processor.id_to_piece(token).replace("▁", " ") for token in range(processor.vocab_size())],
+        )
     if kind == ".json":
         tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return _Model(
+            lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+            lambda: [tokenizer.decode([token], skip_special_tokens=False) for token in tokenizer.get_vocab().values()],
+        )
     raise ValueError(f"a tokenizer file ends in .model or .json, not {kind!r}")
 
 
-def _cut(text: str, piece_chars: int, skip: int) -> Iterator[str]:
-    start = 0
-    while boundary := SAFE_BOUNDARY.search(text, start + piece_chars):
-        yield text[start : boundary.start()]
-        start = boundary.start() + skip
-    yield text[start:]
+def _boundary_before(separators: str) -> re.Pattern:
+    return re.compile(f"(?<={LETTER_OR_DIGIT})[{re.escape(separators)}]" if separators else "(?!)")
+
+
+def _cut(text: str, piece_chars: int, boundary: re.Pattern) -> Iterator[str]:
+    """The text in pieces, of which all but the first begin with the anchor."""
+    start, lead = 0, ""
+    while found := boundary.search(text, start + max(1, piece_chars)):
+        yield lead + text[start : found.start()]
+        start, lead = found.start(), ANCHOR
+    yield lead + text[start:]
 
 
-def _boundary_width(encode: Encoder) -> int | None:
-    """How many characters a cut must swallow to leave the tokens as they are, or None if no cut does.
+def _safe_separators(model: _Model) -> str:
+    """The separators that no token has after a letter or digit, and before which a trial cut changes nothing.
 
-    That is the space for a tokenizer that puts one before every text, and nothing for the others.
+    The first rules out merges across a cut; a token's part of a character may be a letter's. The
+    trial rules out normalisers and word splitters that look across one.
     """
-    (whole,) = encode([PROBE])
-    for skip in (0, 1):
-        if [token for tokens in encode(list(_cut(PROBE, 1, skip))) for token in tokens] == whole:
-            return skip
-    return None
+    joined = re.compile(f"(?<={LETTER_OR_DIGIT}|\ufffd).", re.DOTALL)
+    spanned = {character for token in model.spell_tokens() for character in joined.findall(token)}
+
+    def survives_cuts(separator: str) -> bool:
+        probe = separator.join(PROBE_WORDS)
+        anchor, whole, first, *later = model.encode([ANCHOR, probe, *_cut(probe, 1, _boundary_before(separator))])
+        return whole == first + [token for tokens in later for token in tokens[len(anchor) :]]
+
+    return "".join(separator for separator in SEPARATORS if separator not in spanned and survives_cuts(separator))
