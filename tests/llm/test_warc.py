@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -70,6 +71,9 @@ def test_another_writers_conventions_are_read():
         (zstandard.compress(RECORD.replace(b"WARC-Date", b"Date")), "lacks warc-date"),
         (zstandard.compress(RECORD.replace(b"WARC-Type:", b"WARC-Type")), "no field"),
         (zstandard.compress(RECORD.replace(b"Length: 7", b"Length: 8")), "Content-Length"),
+        (zstandard.compress(RECORD.replace(b"Length: 7", b"Length: -7")), "Content-Length"),
+        (zstandard.compress(RECORD.replace(b"Length: 7", b"Length: 9999999999")), "Content-Length"),
+        (zstandard.compress(b""), "version line"),
         (zstandard.compress(RECORD[:-4]), "Content-Length"),
         (zstandard.compress(RECORD * 2), "Content-Length"),
         (zstandard.compress(RECORD.replace(b"content", b"contort")), "digest"),
@@ -84,6 +88,37 @@ def test_a_damaged_record_is_reported_and_its_neighbours_are_read(damaged, error
     assert error in middle.error and (middle.offset, middle.length) == (len(FRAME), len(damaged))
 
 
+def test_a_frame_that_runs_far_past_its_length_is_refused_without_being_decoded():
+    archive = zstandard.compress(RECORD + bytes(200 << 20)) + FRAME
+    tracemalloc.start()
+    swollen, after = read_records(archive)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert "Content-Length" in swollen.error and after.payload == b"content" and peak < 1 << 20
+
+
+def test_a_header_of_a_megabyte_is_read():
+    url = "https://example.com/" + "x" * 2**20
+    (found,) = read_records(zstandard.compress(format_record(FIELDS | {"WARC-Target-URI": url}, b"content")))
+    assert (found.fields["warc-target-uri"], found.payload) == (url, b"content")
+
+
+@pytest.mark.parametrize(
+    ("header", "body", "joined"),
+    [
+        (b"Transfer-Encoding: chunked", b"2\r\nab\r\nA;note\r\n\r\n0\r\n56789\r\n0\r\n\r\n", b"ab\r\n0\r\n56789"),
+        (b"transfer-encoding:Chunked", b"0\r\nTrailer: x\r\n\r\n", b""),
+        (b"Transfer-Encoding: chunked", b"joined by the crawler", None),
+        (b"Transfer-Encoding: chunked", b"2\r\nab\r\nffffffffffffffffff\r\ncut off", None),
+        (b"X-Original-Transfer-Encoding: chunked", b"2\r\nab\r\n0\r\n\r\n", None),
+    ],
+)
+def test_only_a_complete_chunked_body_is_joined(header, body, joined):
+    fields = FIELDS | {"Content-Type": "application/http;msgtype=response"}
+    (found,) = read_records(zstandard.compress(format_record(fields, b"HTTP/1.1 200\r\n%s\r\n\r\n%s" % (header, body))))
+    assert found.payload == (body if joined is None else joined)
+
+
 def test_an_archive_cut_off_anywhere_says_so(spark, tmp_path):
     for size in range(1, len(FRAME)):
         assert [record.error is None for record in read_records(FRAME + FRAME[:size])] == [True, False]

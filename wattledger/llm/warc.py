@@ -84,6 +84,7 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str | Sequence[str], strict: bool = True) -> DataFrame:
     """One row for each record: where its frame lies, its ``fields``, the commonest as columns, and its ``payload``.
 
+    The payload of an HTTP message is its body without chunk framing, and of any other block all of it.
     A frame that does not decode to one record with all mandatory fields, its stated length and its
     stated digest fails the read. Without ``strict`` it gives a row with an ``error`` instead. A task
     holds one compressed archive, of 2 GiB at most, and a few megabytes of records at a time.
@@ -93,7 +94,7 @@ def read_archives(spark: SparkSession, path: str | Sequence[str], strict: bool =
         for archives in batches:
             for name, content in zip(archives["path"].to_pylist(), archives["content"]):
                 rows, size = [], 0
-                for record in warc_format.read_records(content.as_py()):
+                for record in warc_format.read_records(content.as_buffer()):
                     if strict and record.error:
                         raise warc_format.DamagedRecord(f"{name} at byte {record.offset}: {record.error}")
                     rows.append({"archive": name, **vars(record)})

@@ -4,8 +4,9 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Buffer, Iterator, Mapping
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import zstandard
 
@@ -18,6 +19,14 @@ VERSIONS = ("WARC/1.0", "WARC/1.1")
 MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 BLANK_LINE = b"\r\n\r\n"
 
+# A record's header must end within this many bytes. No Spark value can hold a longer block.
+MAX_HEADER_BYTES = 1 << 24
+MAX_BLOCK_BYTES = 2**31 - 1
+READ_BYTES = 1 << 16
+
+CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.IGNORECASE)
+CHUNK_SIZE = re.compile(rb"(?:\A|\r\n)([0-9a-f]+)[ \t]*(?:;[^\r]*)?\r\n", re.IGNORECASE)
+
 
 class DamagedRecord(ValueError):
     pass
@@ -44,33 +53,34 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def read_records(archive: bytes) -> Iterator[Record]:
+def read_records(archive: Buffer) -> Iterator[Record]:
     """Every record of an archive. After a damaged frame, reading resumes at the next frame's magic number."""
-    decoder, offset = zstandard.ZstdDecompressor(), 0
+    archive, decoder, offset = memoryview(archive).cast("B"), zstandard.ZstdDecompressor(), 0
     while offset < len(archive):
         try:
             end, magic = _frame_end(archive, offset), _integer(archive, offset, 4)
             if magic == DICTIONARY_MAGIC and offset == 0:
-                decoder = _load_dictionary(archive[8:end])
+                decoder = _load_dictionary(bytes(archive[8:end]))
             elif magic not in SKIPPABLE_MAGICS:
-                yield Record(offset, end - offset, *_parse(decoder.decompressobj().decompress(archive[offset:end])))
+                yield Record(offset, end - offset, *_parse(decoder.stream_reader(archive[offset:end])))
         except (DamagedRecord, zstandard.ZstdError) as error:
-            end = found if (found := archive.find(FRAME_MAGIC, offset + 1)) >= 0 else len(archive)
+            following = re.compile(re.escape(FRAME_MAGIC)).search(archive, offset + 1)
+            end = following.start() if following else len(archive)
             yield Record(offset, end - offset, {}, None, str(error))
         offset = end
 
 
-def _integer(archive: bytes, offset: int, width: int) -> int:
+def _integer(archive: memoryview, offset: int, width: int) -> int:
     if offset + width > len(archive):
         raise DamagedRecord("the frame is cut off")
     return int.from_bytes(archive[offset : offset + width], "little")
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
+def _frame_end(archive: memoryview, offset: int) -> int:
     """A frame does not state its length, but its blocks do."""
     if _integer(archive, offset, 4) in SKIPPABLE_MAGICS:
         end = offset + 8 + _integer(archive, offset + 4, 4)
-    elif archive.startswith(FRAME_MAGIC, offset):
+    elif archive[offset : offset + 4] == FRAME_MAGIC:
         head = archive[offset : offset + 18]
         end, last = offset + zstandard.frame_header_size(head), False
         while not last:
@@ -91,8 +101,26 @@ def _load_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
-def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = record.partition(BLANK_LINE)
+def _parse(frame: BinaryIO) -> tuple[dict[str, str], bytes]:
+    """Decode little more of a frame than its header announces, so that a damaged one cannot fill the memory."""
+    start = frame.read(READ_BYTES)
+    while BLANK_LINE not in start and len(start) < MAX_HEADER_BYTES and (more := frame.read(len(start))):
+        start += more
+    head, _, rest = start.partition(BLANK_LINE)
+    fields = _parse_header(head)
+    stated = re.fullmatch("0*([0-9]{1,10})", fields["content-length"])
+    if not stated or (length := int(stated[1])) > MAX_BLOCK_BYTES:
+        raise DamagedRecord(f"the Content-Length is no number up to {MAX_BLOCK_BYTES}")
+
+    rest += frame.read(max(0, length + len(BLANK_LINE) - len(rest)) + 1)
+    if rest[length:] != BLANK_LINE:
+        raise DamagedRecord("the frame does not hold one record of its Content-Length")
+    block = rest[:length]
+    _check_digest(fields.get("warc-block-digest", ""), block)
+    return fields, _http_body(block) if fields.get("content-type", "").startswith("application/http") else block
+
+
+def _parse_header(head: bytes) -> dict[str, str]:
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if version not in VERSIONS:
         raise DamagedRecord("the record has no WARC version line")
@@ -102,13 +130,21 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     fields = {name.lower(): value.strip(" \t") for name, _, value in parts}
     if missing := [name for name in MANDATORY_FIELDS if not fields.get(name)]:
         raise DamagedRecord(f"the record lacks {', '.join(missing)}")
-
-    block = rest.removesuffix(BLANK_LINE)
-    if len(block) == len(rest) or fields["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
-        raise DamagedRecord("the frame does not hold one record of its Content-Length")
-    _check_digest(fields.get("warc-block-digest", ""), block)
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return fields, block.partition(BLANK_LINE)[2] if is_http else block
+    return fields
+
+
+def _http_body(message: bytes) -> bytes:
+    """The body, joined again if it was sent in chunks. One that is no complete run of chunks stays as stored."""
+    head, _, body = message.partition(BLANK_LINE)
+    if not CHUNKED.search(head):
+        return body
+    chunks, offset = [], 0
+    while offset < len(body) and (line := CHUNK_SIZE.match(body, offset)):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        offset = line.end() + size
+        chunks.append(body[line.end() : offset])
+    return body
 
 
 def _check_digest(stated: str, block: bytes) -> None:
