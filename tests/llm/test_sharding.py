@@ -21,6 +21,10 @@ def by_shard(placed) -> dict[int, list]:
     return shards
 
 
+def slots_by_file(folder) -> list[list[int]]:
+    return [pq.read_table(file)["slot"].to_pylist() for file in sorted(folder.glob("*.parquet"))]
+
+
 def plain_tree(rows: list[tuple], leaves: int) -> list[set]:
     """The ids in each leaf, for points that span the unit square."""
     if leaves == 1:
@@ -65,5 +69,16 @@ def test_odd_rows_all_get_a_place_and_are_written_in_slot_order(spark, tmp_path)
 
     write_shards(placed, str(tmp_path / "shards"))
     for shard, held in shards.items():
-        (file,) = tmp_path.glob(f"shards/shard={shard}/*.parquet")
-        assert pq.read_table(file)["slot"].to_pylist() == list(range(len(held)))
+        assert sum(slots_by_file(tmp_path / f"shards/shard={shard}"), []) == list(range(len(held)))
+
+
+@pytest.mark.parametrize(("target_bytes", "expected"), [(10**6, 2), (1000, 3)])
+def test_the_target_adds_shards_to_the_least_number(spark, target_bytes, expected):
+    docs = frame(spark, [(n, 10, float(n), 0.0, None) for n in range(300)], SCHEMA)
+    assert len(by_shard(assign_shards(docs, F.col("size"), ["x"], target_bytes, shards=2))) == expected
+
+
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    write_shards(spark.range(200_000).selectExpr("0 as shard", "id * 7 % 200000 as slot"), str(tmp_path / "shards"))
+    files = slots_by_file(tmp_path / "shards/shard=0")
+    assert len(files) > 1 and sum(files, []) == list(range(200_000))

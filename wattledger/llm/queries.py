@@ -42,9 +42,12 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, F.array("source"), word_count("text"), repeating_weights(1, 2, 3), max_repeats=3)
 
 
-def standard_shards(docs: DataFrame, size: Column, content: Column) -> DataFrame:
-    """Eight shards of near equal ``size``, cut by length, language and source. Equal ``content`` stays together."""
-    return assign_shards(docs, size, [F.log(size), "lang", "source"], shards=SHARDS, together=content)
+def standard_shards(docs: DataFrame, size: Column, content: Column, target_bytes: int | None = None) -> DataFrame:
+    """Shards of near equal ``size``, cut by length, language and source. Equal ``content`` stays together.
+
+    There are eight, or more if ``target_bytes`` calls for it.
+    """
+    return assign_shards(docs, size, [F.log(size), "lang", "source"], target_bytes, SHARDS, together=content)
 
 
 def stored_bytes(text: str) -> Column:

@@ -55,14 +55,15 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 in a repeatable pseudo-random order.
 
-    Give ``target_bytes`` or the number of ``shards``. Each split is along the dimension in which the
-    node is widest compared with the whole table, unless a heavy row or group lies across that median.
-    Numbers keep their order, other values are hashed, and null, NaN and infinity come first. Repeated
-    rows share a shard, as do rows with equal values of ``together`` unless they would overfill it. A
-    row weighs at least one byte. Shards stay empty where there are too few rows for all.
+    There are as many shards as ``target_bytes`` calls for, and at least ``shards``; give either or both.
+    Each split is along the dimension in which the node is widest compared with the whole table, unless
+    a heavy row or group lies across that median. Numbers keep their order, other values are hashed, and
+    null, NaN and infinity come first. Repeated rows share a shard, as do rows with equal values of
+    ``together`` unless they would overfill it. A row weighs at least one byte. Shards stay empty where
+    there are too few rows for all.
     """
-    if (target_bytes is None) == (shards is None) or not dimensions:
-        raise ValueError("give at least one dimension, and either target_bytes or shards")
+    if (target_bytes is None and shards is None) or not dimensions:
+        raise ValueError("give at least one dimension, and target_bytes or shards")
     group = F.xxhash64(id_column if together is None else together)
     unit = F.xxhash64(group, id_column)
     axes = {f"axis{number}": _coordinate(docs, dimension) for number, dimension in enumerate(dimensions)}
@@ -76,7 +77,8 @@ def assign_shards(
     )
     ranges = (F.struct(F.min(axis), F.max(axis)).alias(axis) for axis in axes)
     whole = units.agg(F.zeroifnull(F.sum("bytes")).alias("bytes"), F.count("*").alias("units"), *ranges).first()
-    shards = max(1, math.ceil(whole.bytes / target_bytes)) if shards is None else shards
+    if target_bytes is not None:
+        shards = max(shards or 1, math.ceil(whole.bytes / target_bytes))
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there can be 1 to {MAX_SHARDS} shards, not {shards}")
 
@@ -101,8 +103,12 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write one Parquet file for each shard, in slot order, to the new folder ``path``."""
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write a folder for each shard to the new folder ``path``. Its Parquet files, by name, are in slot order.
+
+    Tasks take ranges of slots, so a large shard is written by many.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
 
 
 def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
