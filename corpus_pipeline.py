@@ -18,6 +18,8 @@ from wattledger.llm.queries import read_table, standard_mix, standard_shards, st
 from wattledger.llm.sharding import write_shards
 from wattledger.session import build_session, scratch_folder, tune
 
+SHARD_BYTES = 1 << 30
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on these documents rejects, which includes null and blank texts."""
@@ -44,9 +46,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row. Repeats of a document share its shard and get slots of their own."""
+    """Add ``shard`` and ``slot`` to every row, for eight shards or as many more as keep each near a gibibyte.
+
+    Repeats of a document share its shard and get slots of their own.
+    """
     tune(spark)
-    return standard_shards(docs, stored_bytes("text"), or_empty("text"))
+    return standard_shards(docs, stored_bytes("text"), or_empty("text"), SHARD_BYTES)
 
 
 STAGES = [
