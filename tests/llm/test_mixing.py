@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +45,22 @@ def test_shared_tokens_go_to_the_source_that_has_no_others():
     assert drawn == {"a": {("a",): 100}, "b": {("a", "b"): 100}}
 
 
+def test_tokens_are_handed_on_along_a_chain_of_sources():
+    chain = dict.fromkeys([*pairwise("abcdef"), ("a",)], 160)
+    drawn = route_tokens(chain, dict.fromkeys("abcdef", 160), epochs=1)
+    assert drawn == {pattern[-1]: {pattern: 160} for pattern in chain}
+
+
+def test_thousands_of_overlapping_patterns_are_repeated_evenly():
+    names = "abcdefghijklmnopqrst"
+    capacities = dict.fromkeys(combinations(names, 4), 2240)
+    quotas = {name: 16 * len(capacities) * weight for weight, name in enumerate(names, 1)}
+    drawn = route_tokens(capacities, quotas, epochs=3)
+    assert {source: patterns.total() for source, patterns in drawn.items()} == quotas
+    assert all(source in pattern for source, patterns in drawn.items() for pattern in patterns)
+    assert sum(drawn.values(), Counter()) == dict.fromkeys(capacities, 1.5 * 2240)
+
+
 def test_overlapping_sources_meet_their_targets_and_only_the_seed_changes_the_choice(spark):
     chance = random.Random(0)
     patterns = (["web"], ["web"], ["web", "news"], ["news", "web", "web"], ["books"], ["books", "news"], ["spam"])

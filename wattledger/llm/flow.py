@@ -1,7 +1,8 @@
 """Quotas for sources, and the cheapest way to fill them from pools of documents that sources share."""
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Mapping
+from itertools import pairwise
 
 Source = str | None
 # The sorted sources that a document belongs to.
@@ -32,42 +33,61 @@ def route_tokens(
     of the squared repetition rate. Arcs from patterns to sources are free, so the shortest
     augmenting paths are those through the cheapest open arc, and arcs are simply filled in order.
     """
-    drawn = {source: Counter() for source in quotas}
-    unmet, used = dict(quotas), Counter()
+    network = _Network(quotas)
+    # A pattern that once has no path to an unmet quota never gets one again.
+    reaching = list(capacities)
+    for step in range(1, epochs * STEPS_PER_EPOCH + 1):
+        reaching = [each for each in reaching if network.fill(each, capacities[each] * step // STEPS_PER_EPOCH)]
+    return {source: +patterns for source, patterns in network.drawn.items()}
+
+
+class _Network:
+    """The flow so far. Paths are sought from source to source, so a search does not grow with the patterns."""
 
-    def fill(pattern: Pattern, level: int) -> bool:
-        while used[pattern] < level:
-            path = _augmenting_path(pattern, drawn, unmet)
-            if path is None:
+    def __init__(self, quotas: Mapping[Source, int]):
+        self.drawn = {source: Counter() for source in quotas}
+        self.unmet, self.used = dict(quotas), Counter()
+        # For two sources, the patterns that the first has drawn from and the second belongs to.
+        self.shared = {source: defaultdict(list) for source in quotas}
+        # The sources from which no path leads to an unmet quota.
+        self.dead_ends = set()
+
+    def fill(self, pattern: Pattern, level: int) -> bool:
+        """Route the pattern's tokens until ``level`` of them are used, and tell whether that was possible."""
+        while self.used[pattern] < level:
+            if not (path := self._augmenting_path(pattern)):
                 return False
-            handed_on = [(source, later) for (_, source), (later, _) in zip(path, path[1:])]
-            amount = min(level - used[pattern], unmet[path[-1][1]], *(drawn[s][p] for s, p in handed_on))
+            (_, last), handed_on = path[-1], [(source, later) for (_, source), (later, _) in pairwise(path)]
+            amount = min(level - self.used[pattern], self.unmet[last], *(self.drawn[s][p] for s, p in handed_on))
             for supplier, source in path:
-                drawn[source][supplier] += amount
+                self._draw(source, supplier, amount)
             for source, supplier in handed_on:
-                drawn[source][supplier] -= amount
-            used[pattern] += amount
-            unmet[path[-1][1]] -= amount
+                self.drawn[source][supplier] -= amount
+            self.used[pattern] += amount
+            self.unmet[last] -= amount
         return True
 
-    # A pattern that once has no path to an unmet quota never gets one again.
-    reaching = list(capacities)
-    for step in range(1, epochs * STEPS_PER_EPOCH + 1):
-        reaching = [pattern for pattern in reaching if fill(pattern, capacities[pattern] * step // STEPS_PER_EPOCH)]
-    return {source: +patterns for source, patterns in drawn.items()}
-
+    def _draw(self, source: Source, supplier: Pattern, amount: int) -> None:
+        if not self.drawn[source][supplier]:
+            for other in supplier:
+                self.shared[source][other].append(supplier)
+        self.drawn[source][supplier] += amount
 
-def _augmenting_path(
-    start: Pattern, drawn: Mapping[Source, Counter[Pattern]], unmet: Mapping[Source, int]
-) -> list[tuple[Pattern, Source]] | None:
-    """Arcs from ``start`` to an unmet quota. Each one frees tokens that its source drew from the next pattern."""
-    paths, seen = deque([(start, source)] for source in start), set(start)
-    while paths:
-        path = paths.popleft()
-        source = path[-1][1]
-        if unmet[source] > 0:
-            return path
-        for supplier in +drawn[source]:
-            paths.extend([*path, (supplier, other)] for other in supplier if other not in seen)
-            seen.update(supplier)
-    return None
+    def _augmenting_path(self, start: Pattern) -> list[tuple[Pattern, Source]] | None:
+        """Arcs from ``start`` to an unmet quota. Each one frees tokens that its source drew from the next pattern."""
+        paths, seen = deque([(start, source)] for source in start if source not in self.dead_ends), set(start)
+        if direct := next((path for path in paths if self.unmet[path[-1][1]] > 0), None):
+            return direct
+        while paths:
+            path = paths.popleft()
+            _, source = path[-1]
+            for other, suppliers in self.shared[source].items():
+                while suppliers and not self.drawn[source][suppliers[-1]]:
+                    suppliers.pop()
+                if suppliers and other not in seen and other not in self.dead_ends:
+                    seen.add(other)
+                    paths.append([*path, (suppliers[-1], other)])
+                    if self.unmet[other] > 0:
+                        return paths[-1]
+        self.dead_ends |= seen
+        return None
