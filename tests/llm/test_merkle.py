@@ -71,3 +71,12 @@ def test_edits_are_located_on_both_sides(spark):
         (0, "removed", 200),
     ]
     assert merkle.locate_edits(pairs.limit(0), "old", "new").isEmpty()
+
+
+def test_every_edit_of_a_very_long_and_much_changed_text_is_located(spark):
+    old = [str(number) for number in range(60_000)]
+    new = [f"{line}!" if number % 3 else line for number, line in enumerate(old)]
+    edits = merkle.locate_edits(versions(spark, (old, new)), "old", "new")
+    found = edits.groupBy("change").agg(F.sort_array(F.collect_list("paragraph")))
+    changed = [number for number in range(len(old)) if number % 3]
+    assert dict(found.collect()) == {"added": changed, "removed": changed}

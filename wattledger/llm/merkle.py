@@ -68,15 +68,16 @@ def locate_edits(versions: DataFrame, old: str, new: str, id_column: str = "doc_
         def edits(section: Column, foreign: Column) -> Column:
             def edit(leaf: Column, place: Column) -> Column:
                 found = F.struct(F.lit(change).alias("change"), (section["first"] + place).alias("paragraph"))
-                return F.when(F.array_contains(foreign, leaf), found)
+                return F.when(_holds(foreign, leaf), found)
 
             return F.array_compact(F.transform(section["paragraphs"], edit))
 
         def search(missing: Column) -> Column:
-            sections = F.filter(tree["sections"], lambda section: F.array_contains(missing[0], section["hash"]))
+            sections = F.filter(tree["sections"], lambda section: _holds(missing[0], section["hash"]))
             return F.flatten(F.transform(sections, lambda section: edits(section, missing[1])))
 
-        return bind(F.array(changed_sections(tree, other), F.array_except(_leaves(tree), _leaves(other))), search)
+        lacking = (changed_sections(tree, other), F.array_except(_leaves(tree), _leaves(other)))
+        return bind(F.array(*map(F.sort_array, lacking)), search)
 
     trees = versions.select(F.col(id_column).alias("id"), merkle_tree(old).alias("old"), merkle_tree(new).alias("new"))
     before, after = F.col("old"), F.col("new")
@@ -84,6 +85,16 @@ def locate_edits(versions: DataFrame, old: str, new: str, id_column: str = "doc_
     return trees.select(F.col("id").alias(id_column), F.inline(F.when(before["root"] != after["root"], edits)))
 
 
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array has ``value``. Bisection keeps a text of very many changed lines from being quadratic."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, place + step) <= value, place + step).otherwise(place)
+
+    steps = F.lit([1 << bit for bit in reversed(range(31))])
+    return F.get(ordered, F.aggregate(steps, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _paragraphs(text: Column | str) -> Column:
     return F.split(or_empty(text), "\n")
 
