@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filters, deduplication, mixing and packaging.
 
 Nothing else in the library depends on this package. An operator that adds columns to its input
-replaces input columns of the same names and leaves all others as they are.
+replaces input columns of the same names and leaves all others as they are. Every operator reads
+texts whole, however long they are, and gives an empty table with its usual columns for an empty one.
 """
 
 import sys
