@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, word for word or lightly edited.
 
-A window slides over every word of every document, once for each size of item. Its SimHash is looked
-up among the items' own, and each candidate is confirmed on the weighted shingles of the whole item.
-Documents are searched where they lie.
+Every shingle of every document is looked up among the items' own. A passage can reach the threshold
+only if its document holds that share of the item's shingle weight, so verifying all such documents
+overlooks no leak. Documents are searched where they lie.
 """
 
 import math
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from wattledger.llm.frames import add_from, keep_where
-from wattledger.llm.simhash import HammingIndex, fingerprint, sliding_fingerprints
-from wattledger.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes, text_function
+from wattledger.llm.words import NOT_ALPHANUMERIC, Words, balanced_slices, expand, shingle_hashes, text_function
 from wattledger.session import checkpointed
 
 WEIGHT_BITS = 18
 MAX_WEIGHT = 8
-WINDOW_GROWTH = 1.2
+FILTER_BITS = 21
 WINDOWS_AT_ONCE = 1 << 15
+PAIRS_AT_ONCE = 1 << 18
 
 # Latin-1, general and CJK punctuation and spaces.
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -36,14 +36,12 @@ WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 class LeakSearch:
     """What counts as a leak.
 
-    Every window within ``radius`` bits of an item's fingerprint is a candidate. It is a leak if the
-    weighted Jaccard similarity of their ``shingle_words``-word shingles reaches ``threshold``. Items
-    of under ``min_item_words`` words occur by chance and are no evidence. A benchmark of more than
-    ``index_bytes`` is searched for in slices of that size, one pass each, with the same result. For a
-    large one, a radius of 7 instead of 11 leaves an eighth of the fingerprints to compare.
+    A passage is a leak if the weighted Jaccard similarity of its ``shingle_words``-word shingles and
+    an item's reaches ``threshold``. Items of under ``min_item_words`` words occur by chance and are no
+    evidence. A benchmark of more than ``index_bytes`` is searched for in slices of that size, one pass
+    each, with the same result.
     """
 
-    radius: int = 11
     shingle_words: int = 3
     threshold: float = 0.5
     min_item_words: int = 5
@@ -114,12 +112,46 @@ def _word_weights(items: DataFrame, count: int) -> np.ndarray:
     return np.clip(np.log2(1 + count / counts), 1, MAX_WEIGHT).astype(np.int8)
 
 
-def _window_size(item_words: int) -> int:
-    """The item's length rounded down to a geometric ladder, so that few sizes of window serve all items."""
-    size = 1
-    while (larger := max(size + 1, int(size * WINDOW_GROWTH))) <= item_words:
-        size = larger
-    return size
+def _filter_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - FILTER_BITS)).view(np.int64)
+
+
+class _ShingleIndex:
+    """Lists under each shingle of ``width`` words all items that have it, given their distinct shingles and weights."""
+
+    def __init__(self, items: dict[int, tuple[np.ndarray, np.ndarray]], width: int):
+        self.numbers, self.width = np.array(list(items)), width
+        hashes, weights = map(np.concatenate, zip(*items.values()))
+        owners, _ = expand(np.array([len(of_item) for of_item, _ in items.values()]))
+        order = np.argsort(hashes)
+        self.owners, self.weights, self.totals = owners[order], weights[order], np.bincount(owners, weights)
+        self.hashes, self.firsts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.occupied = np.zeros(1 << FILTER_BITS, bool)
+        self.occupied[_filter_slots(self.hashes)] = True
+
+    def search(self, words: Words, hashes: np.ndarray, share: float) -> Iterator[tuple[int, int]]:
+        """Every text and item where the text holds at least that ``share`` of the item's shingle weight."""
+        texts, shingles = self._known_shingles(words, hashes)
+        for batch in balanced_slices(np.bincount(texts, self.counts[shingles]).astype(np.int64), PAIRS_AT_ONCE):
+            part = slice(*np.searchsorted(texts, [batch.start, batch.stop]))
+            hit, offset = expand(self.counts[shingles[part]])
+            entries = self.firsts[shingles[part]][hit] + offset
+            pairs, pair = np.unique(texts[part][hit] * len(self.numbers) + self.owners[entries], return_inverse=True)
+            text, owner = np.divmod(pairs, len(self.numbers))
+            enough = np.bincount(pair, self.weights[entries]) / self.totals[owner] >= share
+            yield from zip(text[enough], self.numbers[owner[enough]])
+
+    def _known_shingles(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the number of an indexed shingle in it, in order."""
+        pairs = [np.zeros(0, np.int64)]
+        for first in range(0, len(hashes) - self.width + 1, WINDOWS_AT_ONCE):
+            shingles = shingle_hashes(hashes[first : first + WINDOWS_AT_ONCE + self.width - 1], self.width)
+            places = np.flatnonzero(self.occupied.take(_filter_slots(shingles)))
+            numbers = np.searchsorted(self.hashes[:-1], shingles[places])
+            texts = words.text_of(first + places)
+            whole = first + places + self.width <= words.bounds[texts + 1]
+            pairs.append((texts * len(self.hashes) + numbers)[whole & (self.hashes[numbers] == shingles[places])])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.hashes))
 
 
 class _Scanner:
@@ -134,64 +166,50 @@ class _Scanner:
         return words.by_text(words.hashes())
 
     @cached_property
-    def indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """For each size: an index of the first and last window of its items, and each window's item and offset."""
-        by_size = defaultdict(list)
+    def indexes(self) -> list[_ShingleIndex]:
+        by_width = defaultdict(dict)
         for number, item in enumerate(self.items):
             if len(item) >= max(1, self.search.min_item_words):
-                size = _window_size(len(item))
-                for offset in {0, len(item) - size}:
-                    by_size[size].append((self._fingerprint(item[offset : offset + size]), number, offset))
-        columns = {size: map(np.array, zip(*windows)) for size, windows in by_size.items()}
-        return {size: (HammingIndex(next(of), self.search.radius), *of) for size, of in columns.items()}
+                by_width[self._width(item)][number] = self._distinct_shingles(item)
+        return [_ShingleIndex(items, width) for width, items in by_width.items()]
 
     def scan(self, texts: list[bytes]) -> list[list[tuple]]:
         words = _plain_words(texts)
         hashes = words.hashes()
-        best = [{} for _ in texts]
-        for text, number, start in sorted(set(self._candidates(words, hashes))):
-            item = self.items[number]
-            first, end = max(start, words.bounds[text]), min(start + len(item), words.bounds[text + 1])
-            similarity = self._similarity(item, hashes[first:end])
-            if similarity >= self.search.threshold and similarity > best[text].get(number, [-1])[-1]:
-                best[text][number] = (self.ids[number], first - words.bounds[text], end - first, similarity)
-        return [list(found.values()) for found in best]
-
-    def _weigh(self, hashes: np.ndarray) -> np.ndarray:
-        return self.weights[_weight_slots(hashes)].astype(np.int16)
-
-    def _fingerprint(self, hashes: np.ndarray) -> np.uint64:
-        return fingerprint(hashes, self._weigh(hashes))
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, the item, and the word at which the item would begin, for every window within the radius."""
-        longest = max(self.indexes, default=0)
-        for first in range(0, len(hashes), WINDOWS_AT_ONCE):
-            stretch = hashes[first : first + WINDOWS_AT_ONCE + longest]
-            sliding = sliding_fingerprints(stretch, self._weigh(stretch), self.indexes)
-            for size, (index, numbers, offsets) in self.indexes.items():
-                windows, entries = index.search(sliding[size][:WINDOWS_AT_ONCE])
-                starts = first + windows
-                texts = words.text_of(starts)
-                whole = starts + size <= words.bounds[texts + 1]
-                yield from zip(texts[whole], numbers[entries[whole]], starts[whole] - offsets[entries[whole]])
-
-        # A text that is too short for a window stands for one as a whole.
-        lengths = np.diff(words.bounds)
-        short = np.flatnonzero((lengths > 0) & (lengths < longest))
-        prints = np.array([self._fingerprint(hashes[slice(*words.bounds[t : t + 2])]) for t in short], np.uint64)
-        for size, (index, numbers, _) in self.indexes.items():
-            shorter = lengths[short] < size
-            found, entries = index.search(prints[shorter])
-            texts = short[shorter][found]
-            yield from zip(texts, numbers[entries], words.bounds[texts])
-
-    def _shingles(self, hashes: np.ndarray) -> dict[int, int]:
-        """Each distinct shingle with the summed weight of its words."""
-        width = min(self.search.shingle_words, len(hashes))
-        weights = np.convolve(self._weigh(hashes), np.ones(width, np.int64), "valid")
-        return dict(zip(shingle_hashes(hashes, width).tolist(), weights.tolist()))
-
-    def _similarity(self, item: np.ndarray, window: np.ndarray) -> float:
-        ours, theirs = self._shingles(item), self._shingles(window)
-        return sum(ours[shingle] for shingle in ours.keys() & theirs.keys()) / sum((ours | theirs).values())
+        leaks = [[] for _ in texts]
+        for index in self.indexes:
+            for text, number in index.search(words, hashes, self.search.threshold):
+                match = self._best_match(self.items[number], hashes[slice(*words.bounds[text : text + 2])])
+                if match[-1] >= self.search.threshold:
+                    leaks[text].append((self.ids[number], *match))
+        return leaks
+
+    def _width(self, item: np.ndarray) -> int:
+        return min(self.search.shingle_words, len(item))
+
+    def _shingles(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle in turn, and the summed weight of its words."""
+        weights = np.convolve(self.weights[_weight_slots(hashes)], np.ones(width, np.int64), "valid")
+        return shingle_hashes(hashes, width), weights
+
+    def _distinct_shingles(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shingles, weights = self._shingles(item, self._width(item))
+        distinct, places = np.unique(shingles, return_index=True)
+        return distinct, weights[places]
+
+    def _best_match(self, item: np.ndarray, text: np.ndarray) -> tuple[int, int, float]:
+        """The first word, the length and the similarity of the item-sized passage that is most like the item."""
+        verbatim = text.tobytes().find(item.tobytes())
+        if verbatim >= 0 and verbatim % item.itemsize == 0:
+            return verbatim // item.itemsize, len(item), 1.0
+
+        ours, our_weights = self._distinct_shingles(item)
+        shared = np.isin(shingle_hashes(text, self._width(item)), ours)
+        best = (0, 0, 0.0)
+        for end in np.flatnonzero(np.convolve(shared, np.ones(len(item)))) + 1:
+            first = max(0, end - len(item))
+            theirs, weights = self._distinct_shingles(text[first:end])
+            common = weights[np.isin(theirs, ours)].sum()
+            if (similarity := common / (our_weights.sum() + weights.sum() - common)) > best[-1]:
+                best = (first, len(text[first:end]), similarity)
+        return best
