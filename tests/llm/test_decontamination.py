@@ -108,6 +108,36 @@ def test_no_window_that_reaches_the_threshold_is_overlooked(spark, benchmark):
     assert [case for case, best in due.items() if scores.get(case, 0) < best] == []
 
 
+def test_words_inserted_into_a_short_item_do_not_hide_it(spark):
+    # A question with an answer label in its middle, made up for the test.
+    words = [f"w{number}" for number in range(20)]
+    benchmark = frame(spark, [(1, " ".join(words))], "item_id long, text string")
+    text = " ".join([prose(1, 30), *words[:10], "Answer: A B C D", *words[10:], prose(2, 30)])
+    assert found_items(frame(spark, [(0, text)]), benchmark) == {0: [(1, 30, 25, 16 / 25)]}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_the_match_is_the_best_of_all_passages_of_any_length(spark, benchmark, threshold):
+    # Deliberately damaged items, made up for the test: with insertions, gaps, repeats and long stutters.
+    chance, cases = np.random.default_rng(0), []
+    for item in list(ITEMS) * 12:
+        words = ITEMS[item].split()
+        for _ in range(chance.integers(1, 3 + len(words) // 15)):
+            place, run, gap = chance.integers((len(words), 7, 3)).tolist()
+            inserts = (prose(place, run).split(), ["ha", "ho"] * 5 * run, words[run : 2 * run + 1] * 2)
+            words[place : place + gap] = inserts[chance.integers(3)]
+        cases.append((item, f"{prose(item, 9)} {' '.join(words)} {prose(len(words), 9)}"))
+
+    found = found_items(frame(spark, enumerate(text for _, text in cases)), benchmark, threshold=threshold)
+    similarities = brute_force(benchmark)
+    for n, (item, text) in enumerate(cases):
+        scores = similarities(ITEMS[item], text)
+        best = max(scores.values())
+        matches = [(scores[leak[1:3]], leak[3]) for leak in found.get(n, []) if leak[0] == item]
+        assert matches == ([(best, best)] if best >= threshold else [])
+    assert 0 < len(found) < len(cases)
+
+
 def test_an_items_words_in_another_order_or_split_over_two_texts_are_no_leak(spark, benchmark):
     words = ITEMS[4].split()
     texts = [" ".join(sorted(words)), " ".join(words[:20]), " ".join(words[20:]), *map(prose, range(200))]

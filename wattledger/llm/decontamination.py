@@ -116,6 +116,15 @@ def _filter_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - FILTER_BITS)).view(np.int64)
 
 
+def _previous_places(values: np.ndarray) -> np.ndarray:
+    """For each value, the place where it last occurred before, or -1."""
+    order = np.argsort(values, kind="stable")
+    repeated = values[order[1:]] == values[order[:-1]]
+    previous = np.full(len(values), -1)
+    previous[order[1:][repeated]] = order[:-1][repeated]
+    return previous
+
+
 class _ShingleIndex:
     """Lists under each shingle of ``width`` words all items that have it, given their distinct shingles and weights."""
 
@@ -198,18 +207,27 @@ class _Scanner:
         return distinct, weights[places]
 
     def _best_match(self, item: np.ndarray, text: np.ndarray) -> tuple[int, int, float]:
-        """The first word, the length and the similarity of the item-sized passage that is most like the item."""
+        """The first word, the length and the similarity of the passage, of any length, that is most like the item.
+
+        A shared shingle never lowers the similarity and no other raises it, so only passages that begin
+        a run of shared shingles are scored. The result is the best one wherever that reaches the threshold.
+        """
         verbatim = text.tobytes().find(item.tobytes())
         if verbatim >= 0 and verbatim % item.itemsize == 0:
             return verbatim // item.itemsize, len(item), 1.0
 
         ours, our_weights = self._distinct_shingles(item)
-        shared = np.isin(shingle_hashes(text, self._width(item)), ours)
-        best = (0, 0, 0.0)
-        for end in np.flatnonzero(np.convolve(shared, np.ones(len(item)))) + 1:
-            first = max(0, end - len(item))
-            theirs, weights = self._distinct_shingles(text[first:end])
-            common = weights[np.isin(theirs, ours)].sum()
-            if (similarity := common / (our_weights.sum() + weights.sum() - common)) > best[-1]:
-                best = (first, len(text[first:end]), similarity)
-        return best
+        shingles, weights = self._shingles(text, self._width(item))
+        shared, previous, total = np.isin(shingles, ours), _previous_places(shingles), our_weights.sum()
+        best, ahead, end = (0.0, 0, 0), np.zeros(0, np.int64), len(shingles)
+        for first in np.flatnonzero(shared & ~np.append(False, shared[:-1]))[::-1]:
+            # Where each shingle first occurs from here on. Going backwards, a repetitive text is read only once.
+            ahead = np.append(np.arange(first, end), ahead)
+            ahead = ahead[previous[ahead] < first]
+            common = np.cumsum(weights[ahead] * shared[ahead])
+            union = total + np.cumsum(weights[ahead]) - common
+            last = np.argmax(common / union)
+            best = min(best, (-common[last] / union[last], ahead[last] + self._width(item) - first, first))
+            ahead, end = ahead[total / union >= self.search.threshold], first
+        negated, length, first = best
+        return first, length, -negated
