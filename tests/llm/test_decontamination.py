@@ -138,6 +138,23 @@ def test_the_match_is_the_best_of_all_passages_of_any_length(spark, benchmark, t
     assert 0 < len(found) < len(cases)
 
 
+def test_long_items_of_few_words_are_found_and_the_short_ones_counted(spark, caplog):
+    # Questions and answers made up for the test.
+    items = [
+        "小镇的图书馆每天借出四十本书，那么一周一共借出多少本？",
+        "赤い箱の中にりんごはいくつ入っていますか",
+        "Kraftfahrzeughaftpflichtversicherung ohne jede Selbstbeteiligung",
+        "none of the above",
+        "以上都不正确",
+    ]
+    texts = [f"请回答{items[0]}谢谢", f"問題{items[1]}答え", f"Thema: {items[2].upper()}!"]
+    texts += [items[0].replace("四", "五"), items[2].replace("Selbstbeteiligung", "Frist"), *items[3:]]
+    found = found_items(frame(spark, enumerate(texts)), frame(spark, enumerate(items), "item_id long, text string"))
+    assert [leak[:3] for leak in found.pop(3, [])] == [(0, 0, 25)]
+    assert found == {0: [(0, 3, 25, 1.0)], 1: [(1, 2, 20, 1.0)], 2: [(2, 1, 4, 1.0)]}
+    assert "2 of 5 distinct benchmark items are too short" in caplog.text
+
+
 def test_an_items_words_in_another_order_or_split_over_two_texts_are_no_leak(spark, benchmark):
     words = ITEMS[4].split()
     texts = [" ".join(sorted(words)), " ".join(words[:20]), " ".join(words[20:]), *map(prose, range(200))]

@@ -5,6 +5,7 @@ only if its document holds that share of the item's shingle weight, so verifying
 overlooks no leak. Documents are searched where they lie.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -22,14 +23,23 @@ from wattledger.llm.frames import add_from, keep_where
 from wattledger.llm.words import NOT_ALPHANUMERIC, Words, balanced_slices, expand, shingle_hashes, text_function
 from wattledger.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 WEIGHT_BITS = 18
 MAX_WEIGHT = 8
 FILTER_BITS = 21
 WINDOWS_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 18
 
-# Latin-1, general and CJK punctuation and spaces.
-WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Latin-1, general, CJK and full-width punctuation and spaces.
+WIDE_PUNCTUATION = (
+    r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# A character of a script that is written without spaces, and the number of letters that it counts for.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+UNSPACED_LETTERS = 3
+LETTER = r"[0-9a-z\x{80}-\x{10FFFF}]"
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,11 @@ class LeakSearch:
     """What counts as a leak.
 
     A passage is a leak if the weighted Jaccard similarity of its ``shingle_words``-word shingles and
-    an item's reaches ``threshold``. Items of under ``min_item_words`` words occur by chance and are no
+    an item's reaches ``threshold``. In a script without spaces, each character stands for a word. An
+    item of under ``min_item_words`` words must occur word for word.
+
+    An item with under ``min_item_words`` runs between spaces or punctuation and also under
+    ``min_item_letters`` letters, or a third as many unspaced characters, occurs by chance and is no
     evidence. A benchmark of more than ``index_bytes`` is searched for in slices of that size, one pass
     each, with the same result.
     """
@@ -45,6 +59,7 @@ class LeakSearch:
     shingle_words: int = 3
     threshold: float = 0.5
     min_item_words: int = 5
+    min_item_letters: int = 30
     index_bytes: int = 1 << 20
 
 
@@ -56,11 +71,15 @@ def find_leaks(
     ``leaks`` lists the best match of each item found: ``item_id``, ``first_word``, ``n_words`` and
     ``similarity``. Case, punctuation and spacing are ignored. A word weighs more the fewer items
     use it. Null and empty texts match nothing, and items with equal texts count as the one with the
-    least id.
+    least id. A warning gives the number of items that are too short to be searched for.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("text", F.make_valid_utf8("text"))
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    is_evidence = text_function(lambda texts: _is_evidence(texts, search), pa.bool_())("text")
+    sized = items.select(F.octet_length("text").alias("size"), is_evidence.alias("is_evidence"))
+    count, size, left_out = sized.agg(F.count("*"), F.sum("size"), F.count_if(~F.col("is_evidence"))).first()
+    if left_out:
+        log.warning("%d of %d distinct benchmark items are too short to be evidence and are left out", left_out, count)
     weights = _word_weights(items, count)
     item_id = to_arrow_type(items.schema["item_id"].dataType)
     leak = pa.struct({"item_id": item_id, "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
@@ -88,12 +107,23 @@ def drop_contaminated(
     return keep_where(docs, text_column, lambda rows: find_leaks(rows, benchmark, search).where("not contaminated"))
 
 
-def _plain_words(texts: Sequence[bytes]) -> Words:
+def _folded(texts: Sequence[bytes]) -> pa.Array:
     folded = pa.array([text.decode().casefold() for text in texts], pa.large_string())
-    spaced = pc.replace_substring_regex(folded, WIDE_PUNCTUATION, " ")
+    return pc.replace_substring_regex(folded, WIDE_PUNCTUATION, " ")
+
+
+def _plain_words(texts: Sequence[bytes]) -> Words:
+    spaced = pc.replace_substring_regex(_folded(texts), UNSPACED, r" \0 ")
     return Words.split(spaced.cast(pa.large_binary()).to_pylist(), NOT_ALPHANUMERIC)
 
 
+def _is_evidence(texts: Sequence[bytes], search: LeakSearch) -> np.ndarray:
+    """Whether each item is long enough, in words or in letters, not to occur by chance."""
+    spelled = pc.replace_substring_regex(_folded(texts), UNSPACED, "x" * UNSPACED_LETTERS)
+    words, letters = (pc.count_substring_regex(spelled, pattern).to_numpy() for pattern in (f"{LETTER}+", LETTER))
+    return (words > 0) & ((words >= search.min_item_words) | (letters >= search.min_item_letters))
+
+
 def _weight_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - WEIGHT_BITS)).view(np.int64)
 
@@ -177,9 +207,9 @@ class _Scanner:
     @cached_property
     def indexes(self) -> list[_ShingleIndex]:
         by_width = defaultdict(dict)
-        for number, item in enumerate(self.items):
-            if len(item) >= max(1, self.search.min_item_words):
-                by_width[self._width(item)][number] = self._distinct_shingles(item)
+        for number in np.flatnonzero(_is_evidence(self.texts, self.search)):
+            item = self.items[number]
+            by_width[self._width(item)][number] = self._distinct_shingles(item)
         return [_ShingleIndex(items, width) for width, items in by_width.items()]
 
     def scan(self, texts: list[bytes]) -> list[list[tuple]]:
@@ -194,7 +224,8 @@ class _Scanner:
         return leaks
 
     def _width(self, item: np.ndarray) -> int:
-        return min(self.search.shingle_words, len(item))
+        """An item of few words is a single shingle, which only an exact copy shares."""
+        return len(item) if len(item) < self.search.min_item_words else min(self.search.shingle_words, len(item))
 
     def _shingles(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each shingle in turn, and the summed weight of its words."""
