@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, keeps_extra_columns, prose
-from wattledger.llm import queries
+from wattledger.llm import quality, queries
 from wattledger.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel
+from wattledger.llm.linear_scorer import hashed_features
 from wattledger.llm.quality import QualityClassifier, _least_hashes, drop_low_quality
 
 # Ways of deliberately spoiling a text, made up for the tests.
@@ -67,6 +68,18 @@ def test_the_training_sample_keeps_its_bound_despite_a_huge_group_of_copies(spar
     assert [_least_hashes(texts, bound).count() for bound in (50, 500)] == [50, 101]
 
 
+def test_by_default_the_scorer_learns_from_twenty_thousand_texts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "_train", lambda sample: sizes.append(sample.count()))
+    QualityClassifier.fit(spark.range(21_000).selectExpr("concat('text ', id) as text"))
+    assert sizes == [20_000]
+
+
+def test_most_words_of_a_large_vocabulary_have_a_feature_of_their_own():
+    ((features, _),) = hashed_features([" ".join(f"w{number}" for number in range(10_000)).encode()])
+    assert len(features) > 9_000
+
+
 def test_the_sample_corpus_is_judged_as_its_unseen_labels_say(spark, sample):
     labels = spark.read.parquet(f"{sample.folder}/labels.parquet")
     judged = queries.quality_scores(spark, sample.folder).join(labels, "doc_id")

@@ -8,7 +8,7 @@ import numpy as np
 from wattledger.llm.words import WHITE_SPACE, Words
 
 # Words and their shapes have this many buckets each. One more feature counts immediate repeats.
-BUCKETS = 1 << 12
+BUCKETS = 1 << 16
 FEATURES = 2 * BUCKETS + 1
 
 # In a shape, every run of small or non-ASCII letters becomes "a", of capitals "b", and of digits "0".
