@@ -23,9 +23,9 @@ from wattledger.functions.clock import (
     whole_units_between,
 )
 from wattledger.functions.values import finite, freshness_status
-from wattledger.operators.sequences import compare_with_previous
+from wattledger.operators.sequences import DAY, compare_with_previous, gather_days
 from wattledger.operators.versions import select_series
-from wattledger.session import broadcast_if_small, checkpointed
+from wattledger.session import checkpointed
 
 # 2^14 sketch registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -54,29 +54,24 @@ def check_freshness(
 def find_grain_duplicates(observations: DataFrame) -> DataFrame:
     """Readings that one fetch stored several times: retries if they agree, conflicts if not.
 
-    Distinct values are counted only where the least and the greatest differ, which is rare.
+    Copies are counted for each value first. Both steps share one shuffle of whole days.
     """
-    grain = [*FEED, "series_id", "ts_utc", "ingested_at"]
-    rows = observations.select(*grain, finite("value").alias("value"))
-    repeated = checkpointed(
-        rows.groupBy(grain)
+    series = [*FEED, "series_id"]
+    grain = [*series, "ts_utc", "ingested_at"]
+    return (
+        gather_days(observations.select(*grain, finite("value").alias("value")), series)
+        .groupBy(*grain, DAY, "value")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*grain, DAY)
         .agg(
-            F.count("*").alias("copies"),
-            F.expr("max(int(value is null)) as nulls"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
         .where("copies > 1")
-    )
-    disagreeing = broadcast_if_small(repeated.where("min_value < max_value").select(grain))
-    numbers = rows.dropna().join(disagreeing, grain, "left_semi").distinct().groupBy(grain).count()
-    return repeated.join(numbers, grain, "left").selectExpr(
-        *grain,
-        "copies",
-        "nvl(count, int(min_value is not null)) + nulls as distinct_values",
-        "min_value",
-        "max_value",
-        "distinct_values > 1 as is_conflict",
+        .drop(DAY)
+        .withColumn("is_conflict", F.col("distinct_values") > 1)
     )
 
 
