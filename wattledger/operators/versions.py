@@ -72,11 +72,11 @@ def latest_load(observations: DataFrame) -> DataFrame:
 
 def latest_values(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The latest value of each reading of any series, with that version's ``carry`` columns."""
-    keys = ("country", "source", "series_id", "ts_utc")
+    series = ("country", "source", "series_id")
     order = [*VERSION_ORDER, *carry] if carry else VALUE_ORDER
     order = ["value" if column == "load_mw" else column for column in order]
     versions = observations.withColumn("value", finite("value"))
-    return latest_version(versions, keys, order).select(*keys, "value", *carry)
+    return latest_by_day(versions, series, order).select(*series, "ts_utc", "value", *carry)
 
 
 def add_observation_key(readings: DataFrame) -> DataFrame:
