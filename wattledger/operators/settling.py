@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wattledger.domain import (
     COUNTRY,
     DEFAULT_ZONE,
-    READING,
     REVISION_TOLERANCE_MW,
     SERIES,
 )
@@ -23,7 +22,7 @@ from wattledger.functions.clock import (
     utc_date,
 )
 from wattledger.functions.metrics import approx_quantiles, bias, mae
-from wattledger.operators.versions import VALUE_ORDER, latest_load_where
+from wattledger.operators.versions import VALUE_ORDER, aggregate_readings, latest_load_where
 from wattledger.session import lookup_table
 
 # Each band holds the delays below its limit, in hours, that no earlier band holds.
@@ -129,8 +128,7 @@ def score_first_release(versions: DataFrame, tolerance: float = REVISION_TOLERAN
     """The operator's error against the first published actuals, beside that against the latest."""
     first = F.min(F.when(F.isnotnull("load_mw"), F.struct(*VALUE_ORDER)))["load_mw"]
     hours = (
-        versions.groupBy(*READING)
-        .agg(first.alias("first"), latest_load_where().alias("latest"))
+        aggregate_readings(versions, first.alias("first"), latest_load_where().alias("latest"))
         .groupBy(*COUNTRY, hour_start("ts_utc"))
         .agg(
             F.expr("avg(first) filter (where series_type = 'actual') as first_mw"),

@@ -92,6 +92,11 @@ def staged_load(observations: DataFrame, by_day: bool = False) -> DataFrame:
     return add_observation_key(latest(load_versions(observations))).select(*schemas.STAGED_LOAD)
 
 
+def aggregate_readings(versions: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row for each reading, with aggregates over its versions."""
+    return gather_days(versions, SERIES).groupBy(*READING, DAY).agg(*aggregates).drop(DAY)
+
+
 def latest_load_where(condition: Column | None = None) -> Column:
     """Aggregate: the load of a reading's latest version among those that meet ``condition``."""
     version = F.struct(*VALUE_ORDER)
