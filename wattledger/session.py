@@ -44,6 +44,8 @@ def tune(spark: SparkSession) -> SparkSession:
         # Sorted series compress to a few bytes a row, so a megabyte is already worth a task.
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # A split of Spark's 128 MB would hold tens of millions of readings, too many to sort or group in memory.
+        "spark.sql.files.maxPartitionBytes": "8m",
         # Shuffled rows grow tenfold when a task unpacks them, so Spark's 64 MB would spill in every sort.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
