@@ -20,7 +20,7 @@ from wattledger.functions.clock import HOUR, epoch_period, hours_between, instan
 from wattledger.functions.values import freshness_status
 from wattledger.operators.components import COMPONENTS, INSTANT, identity_violations, pivot_components
 from wattledger.operators.sequences import merge_spans
-from wattledger.operators.versions import VALUE_ORDER, latest_version, load_versions
+from wattledger.operators.versions import VALUE_ORDER, load_versions
 from wattledger.session import run_together
 from wattledger.sources.tables import Table
 from wattledger.sources.warehouse import Warehouse
@@ -70,15 +70,14 @@ class SettledHours:
     def __call__(self, observations: DataFrame, batch_id: int) -> None:
         versions = load_versions(observations).where("series_type = 'actual'")
         is_late = F.col("ingested_at") > plus_hours("ts_utc", self.settling_hours)
-        on_time, late = run_together(
+        run_together(
             self.spark,
-            lambda: self.on_time.merge(versions.where(~is_late), INSTANT, self._latest),
-            lambda: self.late.merge(versions.where(is_late), list(FETCHED_INSTANT), DataFrame.distinct),
+            lambda: self.on_time.merge_versions(versions.where(~is_late), INSTANT, VALUE_ORDER),
+            lambda: self.late.merge_versions(versions.where(is_late), list(self.late.columns)),
         )
-        touched = on_time.unionByName(late)
-        late_fetches = read_hours(self.late, touched).selectExpr(*INSTANT, "hour_utc", "ingested_at as late_at")
+        late_fetches = read_hours(self.late, versions).selectExpr(*INSTANT, "hour_utc", "ingested_at as late_at")
         hours = (
-            read_hours(self.on_time, touched)
+            read_hours(self.on_time, versions)
             .unionByName(late_fetches.distinct(), allowMissingColumns=True)
             .groupBy(*COUNTRY_HOUR)
             .agg(
@@ -87,11 +86,7 @@ class SettledHours:
                 F.count("late_at").alias("late_versions"),
             )
         )
-        self.hours.update(hours_of(touched), lambda _: hours)
-
-    @staticmethod
-    def _latest(versions: DataFrame) -> DataFrame:
-        return latest_version(versions, INSTANT, VALUE_ORDER)
+        self.hours.update(hours_of(versions), lambda _: hours, report=False)
 
     def read(self) -> DataFrame:
         return self.hours.read()
