@@ -13,7 +13,7 @@ from wattledger.functions.clock import day_ahead_cutoff, epoch_period, hour_star
 from wattledger.operators.calendars import GERMANY, SPECIAL_DAY_FLAGS, Holidays, flag_special_days
 from wattledger.operators.hourly import LOCAL_CALENDAR
 from wattledger.operators.sequences import blocks_as_segments, into_segments
-from wattledger.operators.versions import latest_load_where
+from wattledger.operators.versions import aggregate_readings, latest_load_where
 
 LAG_DAYS = (1, 2, 7, 14)
 LAG_COLUMNS = tuple(f"lag_{days}d" for days in LAG_DAYS)
@@ -144,10 +144,9 @@ def lags_known_at_cutoff(
     known = {f"known_{days}d": 24 * days for days in (1, 2, 7)}
     shown = {"actual_mw": ("final", 0), **{c: (c, h) for c, h in known.items()}, "final_2d": ("final", 48)}
 
+    loads = (latest_load_where().alias("final"), *(known_for(h).alias(c) for c, h in known.items()))
     hours = (
-        versions.where("series_type = 'actual'")
-        .groupBy(*COUNTRY, "ts_utc")
-        .agg(latest_load_where().alias("final"), *(known_for(h).alias(c) for c, h in known.items()))
+        aggregate_readings(versions.where("series_type = 'actual'"), *loads)
         .groupBy(*COUNTRY, hour_start("ts_utc").alias("own_hour"))
         .agg(*(F.avg(column).alias(column) for column in ("final", *known)))
     )

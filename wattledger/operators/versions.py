@@ -156,8 +156,8 @@ def known_at(
     was_known = F.col("ingested_at") <= instant(moment)
     moved = f"abs(known_mw - current_mw) > double({tolerance})"
     return (
-        versions.groupBy(*READING)
-        .agg(
+        aggregate_readings(
+            versions,
             latest_load_where(was_known).alias("known_mw"),
             F.max(F.when(was_known, F.col("ingested_at"))).alias("known_since"),
             latest_load_where().alias("current_mw"),
