@@ -19,7 +19,6 @@ from wattledger.operators.sequences import (
     compare_with_previous,
     gather_days,
     has_crowded_day,
-    has_crowded_key,
     top_rows,
 )
 
@@ -170,22 +169,21 @@ def known_at(
 def version_history(versions: DataFrame, is_crowded: bool | None = None) -> DataFrame:
     """One row for each period in which a reading held one value; ``valid_to`` is exclusive.
 
-    This normally takes one shuffle. If some reading is crowded with versions, runs are found within
+    This normally takes one shuffle. If some day is crowded with versions, runs are found within
     even blocks first, so that only runs meet in one task.
     """
     if is_crowded is None:
-        is_crowded = has_crowded_key(versions, READING)
-    versions = versions.select(*READING, *VALUE_ORDER)
-    if not is_crowded:
-        versions = versions.repartition(*READING)
-    runs = latest_version(versions, (*READING, "ingested_at"), VALUE_ORDER[1:]).selectExpr(
-        *READING, "load_mw", "ingested_at as valid_from", "1L as fetches"
+        is_crowded = has_crowded_day(versions, SERIES)
+    versions = gather_days(versions.select(*READING, *VALUE_ORDER), SERIES, is_crowded=is_crowded)
+    reading = (*READING, DAY)
+    runs = latest_version(versions, (*reading, "ingested_at"), VALUE_ORDER[1:]).selectExpr(
+        *reading, "load_mw", "ingested_at as valid_from", "1L as fetches"
     )
     if is_crowded:
-        runs = _join_runs(add_even_blocks(runs, (*READING, "valid_from")), (*READING, "block"))
-    in_order = Window.partitionBy(*READING).orderBy("version_no")
+        runs = _join_runs(add_even_blocks(runs, (*reading, "valid_from")), (*reading, "block"))
+    in_order = Window.partitionBy(*reading).orderBy("version_no")
     return (
-        _join_runs(runs, READING)
+        _join_runs(runs, reading)
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
         .select(*schemas.VERSION_HISTORY)
     )
