@@ -39,6 +39,9 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Named for Parquet alone, since text formats share the writer and lack this codec.
+PARQUET_CODEC = {"parquet.compression": "zstd"}
+
 # Data files, partition folders, and the markers and working folders of a commit.
 SPARK_OUTPUT = re.compile(r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*")
 
@@ -49,7 +52,7 @@ def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     Writes to one path normally share it, so the next one would commit the finished tasks of a killed one.
     """
     own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-    return rows.write.mode(mode).options(compression="zstd", **NO_CHECKSUM_FILES, **own_attempt)
+    return rows.write.mode(mode).options(**PARQUET_CODEC, **NO_CHECKSUM_FILES, **own_attempt)
 
 
 def _refuse_foreign_folder(spark: SparkSession, path: str) -> None:
