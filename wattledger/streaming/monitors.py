@@ -24,7 +24,7 @@ from wattledger.operators.versions import VALUE_ORDER, load_versions
 from wattledger.session import run_together
 from wattledger.sources.tables import Table
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.load import VERSION_COLUMNS, hours_of, read_hours
+from wattledger.streaming.load import VERSION_COLUMNS, hours_of, read_hours, touched_days
 
 SETTLING_HOURS = 120
 
@@ -75,9 +75,10 @@ class SettledHours:
             lambda: self.on_time.merge_versions(versions.where(~is_late), INSTANT, VALUE_ORDER),
             lambda: self.late.merge_versions(versions.where(is_late), list(self.late.columns)),
         )
-        late_fetches = read_hours(self.late, versions).selectExpr(*INSTANT, "hour_utc", "ingested_at as late_at")
+        touched = touched_days(versions)
+        late_fetches = read_hours(self.late, touched).selectExpr(*INSTANT, "hour_utc", "ingested_at as late_at")
         hours = (
-            read_hours(self.on_time, versions)
+            read_hours(self.on_time, touched)
             .unionByName(late_fetches.distinct(), allowMissingColumns=True)
             .groupBy(*COUNTRY_HOUR)
             .agg(
@@ -86,7 +87,7 @@ class SettledHours:
                 F.count("late_at").alias("late_versions"),
             )
         )
-        self.hours.update(hours_of(versions), lambda _: hours, report=False)
+        self.hours.update(hours_of(touched), lambda _: hours, report=False)
 
     def read(self) -> DataFrame:
         return self.hours.read()
