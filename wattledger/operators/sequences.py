@@ -4,7 +4,9 @@ A plain window sends a whole series to one task. These operators cut it into blo
 inside each block, and pass only what crosses a block's edge on to the next.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,26 +19,43 @@ DAY = "series_day"
 CROWDED_KEY_ROWS = 200_000
 CROWDED_DAY_ROWS = 2_000_000
 PROBE_ROWS_PER_CROWDED_KEY = 100
+# About 250 MB of versions, once a task has unpacked them.
+SORTED_ROWS_PER_TASK = 1_000_000
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_KEY_ROWS) -> bool:
-    """Whether some key seems to hold about ``limit`` rows or more.
+class Probe(NamedTuple):
+    is_crowded: bool
+    row_count: int
+
+
+def probe_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Probe:
+    """Whether some key seems to hold about ``limit`` rows or more, and about how many rows there are.
 
-    This probes the key columns alone. It chooses between two plans with the same result, so a wrong
+    This probes the key columns alone. It chooses between plans with the same result, so a wrong
     guess can cost time but never a row.
     """
     expected = min(PROBE_ROWS_PER_CROWDED_KEY, limit)
     probe = rows.select(*keys).sample(fraction=expected / limit, seed=0)
-    return not probe.groupBy(*keys).count().where(F.col("count") >= expected).isEmpty()
+    most, total = probe.groupBy(*keys).count().selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+    return Probe(most >= expected, total * limit // expected)
+
+
+def probe_days(rows: DataFrame, series: Sequence[str], ts: str = "ts_utc") -> Probe:
+    return probe_keys(rows.withColumn(DAY, utc_date(ts)), (*series, DAY), CROWDED_DAY_ROWS)
+
+
+def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_KEY_ROWS) -> bool:
+    """Whether some key seems to hold about ``limit`` rows or more."""
+    return probe_keys(rows, keys, limit).is_crowded
 
 
 def has_crowded_day(rows: DataFrame, series: Sequence[str], ts: str = "ts_utc") -> bool:
     """Whether one UTC day of some series seems to hold more rows than one task should sort."""
-    return has_crowded_key(rows.withColumn(DAY, utc_date(ts)), (*series, DAY), CROWDED_DAY_ROWS)
+    return probe_days(rows, series, ts).is_crowded
 
 
 def gather_days(
-    rows: DataFrame, series: Sequence[str], ts: str = "ts_utc", is_crowded: bool | None = None
+    rows: DataFrame, series: Sequence[str], ts: str = "ts_utc", is_crowded: bool | None = None, row_count: int = 0
 ) -> DataFrame:
     """Add the UTC day as ``DAY``, and bring each day of a series into one task.
 
@@ -44,11 +63,17 @@ def gather_days(
     almost nothing, while a shuffle by reading pays for them in every row. Groups and windows whose keys
     include ``series`` and ``DAY`` need no further shuffle. If some day is crowded, which a probe finds
     out unless the caller knows, the rows stay where they are, for those finer keys to spread.
+
+    The probe also estimates ``row_count``. If the session's tasks are too few to sort that many rows in
+    memory, more are used, since a sort that spills writes every row to disk a second time.
     """
     if is_crowded is None:
-        is_crowded = has_crowded_day(rows, series, ts)
-    rows = rows.withColumn(DAY, utc_date(ts))
-    return rows if is_crowded else rows.repartition(*series, DAY)
+        is_crowded, row_count = probe_days(rows, series, ts)
+    day, tasks = utc_date(ts), math.ceil(row_count / SORTED_ROWS_PER_TASK)
+    if not is_crowded:
+        needs_more = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(tasks, *series, day) if needs_more else rows.repartition(*series, day)
+    return rows.withColumn(DAY, day)
 
 
 def rows_with_keys(

@@ -18,7 +18,7 @@ from wattledger.operators.sequences import (
     add_even_blocks,
     compare_with_previous,
     gather_days,
-    has_crowded_day,
+    probe_days,
     top_rows,
 )
 
@@ -124,6 +124,13 @@ def add_revision_measures(restated: DataFrame) -> DataFrame:
     return restated.withColumns(measures).select(*schemas.LOAD_REVISIONS)
 
 
+def _gather_values(versions: DataFrame, is_crowded: bool | None) -> tuple[DataFrame, bool]:
+    """The columns that decide a reading's values after ``gather_days``, and whether some day is crowded."""
+    is_crowded, row_count = probe_days(versions, SERIES) if is_crowded is None else (is_crowded, 0)
+    values = versions.select(*READING, *VALUE_ORDER)
+    return gather_days(values, SERIES, is_crowded=is_crowded, row_count=row_count), is_crowded
+
+
 def find_revisions(
     versions: DataFrame, tolerance: float = REVISION_TOLERANCE_MW, is_crowded: bool | None = None
 ) -> DataFrame:
@@ -132,9 +139,8 @@ def find_revisions(
     This normally takes one shuffle. If some day is crowded with versions, which a probe finds out
     unless the caller knows, copies are collapsed on the map side and the rest is cut into even blocks.
     """
-    if is_crowded is None:
-        is_crowded = has_crowded_day(versions, SERIES)
-    versions, block = gather_days(versions.select(*READING, *VALUE_ORDER), SERIES, is_crowded=is_crowded), None
+    versions, is_crowded = _gather_values(versions, is_crowded)
+    block = None
     if is_crowded:
         versions, block = add_even_blocks(versions.distinct(), versions.columns), F.col("block")
     restated = compare_with_previous(
@@ -172,9 +178,7 @@ def version_history(versions: DataFrame, is_crowded: bool | None = None) -> Data
     This normally takes one shuffle. If some day is crowded with versions, runs are found within
     even blocks first, so that only runs meet in one task.
     """
-    if is_crowded is None:
-        is_crowded = has_crowded_day(versions, SERIES)
-    versions = gather_days(versions.select(*READING, *VALUE_ORDER), SERIES, is_crowded=is_crowded)
+    versions, is_crowded = _gather_values(versions, is_crowded)
     reading = (*READING, DAY)
     runs = latest_version(versions, (*reading, "ingested_at"), VALUE_ORDER[1:]).selectExpr(
         *reading, "load_mw", "ingested_at as valid_from", "1L as fetches"
