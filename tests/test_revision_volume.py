@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from wattledger.operators import sequences
+from wattledger.operators import sequences, settling
 from wattledger.operators.versions import find_revisions, latest_by_day
 from wattledger.session import checkpointed
 
@@ -35,3 +35,9 @@ def test_more_versions_get_more_tasks_rather_than_longer_sorts(spark, monkeypatc
             (shuffle,) = shuffles_of(result)
             assert 1600 < 192 * days / int(re.search(r"(\d+)\), REPARTITION", shuffle)[1]) < 2400
         assert find_revisions(versions).count() == 48 * days
+
+
+def test_a_profile_counts_readings_without_shuffling_them_again(spark):
+    profile = settling.profile_revisions(find_revisions(fetched_twice(spark, 3)))
+    assert len(shuffles_of(profile)) == 2
+    assert profile.selectExpr("sum(revisions)", "sum(readings)", "max(mean_revision_mw)").first() == (144, 144, 1)

@@ -22,6 +22,7 @@ from wattledger.functions.clock import (
     utc_date,
 )
 from wattledger.functions.metrics import approx_quantiles, bias, mae
+from wattledger.operators.sequences import DAY
 from wattledger.operators.versions import VALUE_ORDER, aggregate_readings, latest_load_where
 from wattledger.session import lookup_table
 
@@ -61,16 +62,27 @@ def estimate_monthly_settlement(revisions: DataFrame) -> DataFrame:
 
 
 def profile_revisions(revisions: DataFrame) -> DataFrame:
-    """The number and size of revisions, by how late they came."""
+    """The number and size of revisions, by how late they came.
+
+    A reading lies in one day, so distinct readings are counted day by day, where revisions are found, and added up.
+    """
     bands = " ".join(f"when hours_after_observation < {h} then '{b}'" for b, h in DELAY_BANDS.items())
-    return revisions.groupBy(*SERIES, F.expr(f"case {bands} else 'later' end as delay_band")).agg(
+    band = F.expr(f"case {bands} else 'later' end as delay_band")
+    days = revisions.groupBy(*SERIES, utc_date("ts_utc").alias(DAY), band).agg(
         F.count("*").alias("revisions"),
         F.count_distinct("ts_utc").alias("readings"),
         F.count_if(F.isnull("previous_mw")).alias("filled"),
         F.count_if(F.isnull("revised_mw")).alias("withdrawn"),
-        F.avg("revision_mw").alias("mean_revision_mw"),
-        F.avg(F.abs("revision_mw")).alias("mean_abs_revision_mw"),
-        F.max(F.abs("revision_mw")).alias("max_abs_revision_mw"),
+        F.count("revision_mw").alias("sized"),
+        F.sum("revision_mw").alias("total_mw"),
+        F.sum(F.abs("revision_mw")).alias("total_abs_mw"),
+        F.max(F.abs("revision_mw")).alias("max_abs_mw"),
+    )
+    return days.groupBy(*SERIES, "delay_band").agg(
+        *(F.sum(name).alias(name) for name in ("revisions", "readings", "filled", "withdrawn")),
+        F.try_divide(F.sum("total_mw"), F.sum("sized")).alias("mean_revision_mw"),
+        F.try_divide(F.sum("total_abs_mw"), F.sum("sized")).alias("mean_abs_revision_mw"),
+        F.max("max_abs_mw").alias("max_abs_revision_mw"),
     )
 
 
