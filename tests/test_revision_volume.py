@@ -1,6 +1,7 @@
 """Revisions cost the same for each version, however many versions there are."""
 
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -41,3 +42,21 @@ def test_a_profile_counts_readings_without_shuffling_them_again(spark):
     profile = settling.profile_revisions(find_revisions(fetched_twice(spark, 3)))
     assert len(shuffles_of(profile)) == 2
     assert profile.selectExpr("sum(revisions)", "sum(readings)", "max(mean_revision_mw)").first() == (144, 144, 1)
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """The size of the shuffle files that collecting ``df`` leaves."""
+    disk = df.sparkSession.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {file for folder in disk.localDirsString() for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = files()
+    df.collect()
+    return sum(file.stat().st_size for file in files() - earlier)
+
+
+def test_settling_times_shuffle_few_bytes_for_each_version(spark):
+    times = settling.settlement_percentiles(find_revisions(fetched_twice(spark, 200)))
+    assert 0 < shuffled_bytes(times) / (192 * 200) < 13.5
+    assert times.first().revisions == 48 * 200

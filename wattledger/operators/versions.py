@@ -63,9 +63,17 @@ def latest_by_day(
     return latest_version(gather_days(versions, series), (*series, "ts_utc", DAY), order).drop(DAY)
 
 
+def _packed(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The reading and the ``order`` columns, with those that a whole fetch shares first.
+
+    A shuffled row then differs from the one before it in a single stretch, which compresses better than two.
+    """
+    return versions.select(*SERIES, *(name for name in order if name != "load_mw"), "load_mw", "ts_utc")
+
+
 def latest_load(observations: DataFrame) -> DataFrame:
     """The latest load of each reading, without the text columns that hourly work never reads."""
-    versions = load_versions(observations).select(*READING, *INTERVAL_ORDER)
+    versions = _packed(load_versions(observations), INTERVAL_ORDER)
     return latest_by_day(versions, order=INTERVAL_ORDER).drop("payload_sha256")
 
 
@@ -127,7 +135,7 @@ def add_revision_measures(restated: DataFrame) -> DataFrame:
 def _gather_values(versions: DataFrame, is_crowded: bool | None) -> tuple[DataFrame, bool]:
     """The columns that decide a reading's values after ``gather_days``, and whether some day is crowded."""
     is_crowded, row_count = probe_days(versions, SERIES) if is_crowded is None else (is_crowded, 0)
-    values = versions.select(*READING, *VALUE_ORDER)
+    values = _packed(versions, VALUE_ORDER)
     return gather_days(values, SERIES, is_crowded=is_crowded, row_count=row_count), is_crowded
 
 
