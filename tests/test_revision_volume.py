@@ -60,3 +60,10 @@ def test_settling_times_shuffle_few_bytes_for_each_version(spark):
     times = settling.settlement_percentiles(find_revisions(fetched_twice(spark, 200)))
     assert 0 < shuffled_bytes(times) / (192 * 200) < 13.5
     assert times.first().revisions == 48 * 200
+
+
+def test_estimated_settling_times_shuffle_few_bytes_for_each_version(spark):
+    for days in (100, 1000):
+        times = settling.estimate_monthly_settlement(find_revisions(fetched_twice(spark, days)))
+        assert 0 < shuffled_bytes(times) / (192 * days) < 13.5
+        assert sum(month.revisions for month in times.collect()) == 48 * days
